@@ -182,3 +182,262 @@ w AS (
 SELECT DISTINCT w.login, CAST(w.pos AS INTEGER) AS pos, d.phrase, CAST(d.n_tokens AS INTEGER) AS n_tokens, d.country
 FROM w JOIN d ON w.phrase = d.phrase AND w.n_tokens = d.n_tokens
 """
+
+
+# ---- composed statements: sectors, countries, merge and report ---------------------------------
+
+SECTOR_NAMES = ["academic", "business", "government", "nonprofit"]
+_US_PATTERN = "new jersey|new mexico|(^|[^\\p{L}\\p{N}_])(usa|nyc|sfo|hou|atl)([^\\p{L}\\p{N}_]|$)"
+_PLACEHOLDER = "^(NA|\\|)+\\n?\\z"
+
+
+def _phrase_matches(dict_name: str, dict_select: str, text_sql: str) -> str:
+    """CTEs <dict_name>_d (normalized dictionary) and <dict_name>_m (matches of text_sql rows)."""
+    return f"""
+{dict_name}_d AS (
+  SELECT DISTINCT array_to_string(toks, ' ') AS phrase, len(toks) AS n_tokens, * EXCLUDE (toks)
+  FROM (SELECT {tokens_sql('phrase')} AS toks, {dict_select}) WHERE len(toks) > 0),
+{dict_name}_t AS (SELECT * EXCLUDE (text), {tokens_sql('text')} AS toks FROM ({text_sql}) WHERE text IS NOT NULL),
+{dict_name}_w AS (
+  SELECT * EXCLUDE (toks, n_tokens), l.n_tokens, array_to_string(toks[pos + 1 : pos + l.n_tokens], ' ') AS phrase
+  FROM (SELECT *, unnest(range(len(toks))) AS pos FROM {dict_name}_t)
+  JOIN (SELECT DISTINCT n_tokens FROM {dict_name}_d) l ON pos + l.n_tokens <= len(toks)),
+{dict_name}_m AS (
+  SELECT w.* EXCLUDE (phrase, n_tokens), d.* FROM {dict_name}_w w
+  JOIN {dict_name}_d d ON w.phrase = d.phrase AND w.n_tokens = d.n_tokens)"""
+
+
+_DOMAIN_MATCHES = """
+dd AS (
+  SELECT DISTINCT regexp_replace(lower(trim(domain, ' \t\n\r')), '\\.$', '') AS domain, organization, sector, country
+  FROM email_domains),
+de AS (SELECT login, trim(author_email, ' \t\n\r') AS e FROM profiles WHERE author_email IS NOT NULL),
+ddom AS (
+  SELECT login, regexp_replace(lower(split_part(e, '@', -1)), '\\.$', '') AS domain FROM de
+  WHERE contains(e, '@') AND split_part(e, '@', -1) <> ''),
+dhits AS (SELECT ddom.login, dd.* FROM ddom JOIN dd ON ddom.domain = dd.domain OR ddom.domain LIKE '%.' || dd.domain),
+dbest AS (SELECT login, max(length(domain)) AS l FROM dhits GROUP BY login),
+dm AS (SELECT DISTINCT h.login, h.domain, h.organization, h.sector, h.country
+       FROM dhits h JOIN dbest b ON h.login = b.login AND length(h.domain) = b.l)"""
+
+
+def sector_sql(sectors: list[str] = SECTOR_NAMES) -> str:
+    """attribute_sectors (or a subset of sectors) as one statement."""
+    parts = [
+        "WITH" + _phrase_matches("org", "organization, sector, country FROM organizations",
+                                 "SELECT login, company AS text FROM profiles") + ",",
+        _DOMAIN_MATCHES + ",",
+        """
+co AS (SELECT login, sector, string_agg(organization, '|' ORDER BY p, organization) AS cell
+       FROM (SELECT login, sector, organization, min(pos) AS p FROM org_m GROUP BY ALL) GROUP BY login, sector),
+eo AS (SELECT login, sector, string_agg(DISTINCT organization, '|' ORDER BY organization) AS cell
+       FROM dm WHERE organization IS NOT NULL AND sector IS NOT NULL GROUP BY login, sector),
+cc AS (SELECT login, sector, string_agg(DISTINCT country, '|' ORDER BY country) AS cell
+       FROM (SELECT login, sector, country FROM org_m
+             UNION ALL SELECT login, sector, country FROM dm WHERE organization IS NOT NULL AND sector IS NOT NULL)
+       WHERE country IS NOT NULL GROUP BY login, sector)""",
+    ]
+    cols, joins = [], []
+    for s in sectors:
+        cols.append(f"CASE WHEN co_{s}.cell IS NOT NULL OR eo_{s}.cell IS NOT NULL THEN 1 ELSE 0 END AS {s}")
+        cols.append(f"co_{s}.cell AS organization_company_{s}")
+        cols.append(f"eo_{s}.cell AS organization_email_{s}")
+        cols.append(f"cc_{s}.cell AS country_{s}")
+        for t in ("co", "eo", "cc"):
+            joins.append(f"LEFT JOIN {t} {t}_{s} ON {t}_{s}.login = p.login AND {t}_{s}.sector = '{s}'")
+    parts.append("SELECT p.login, " + ", ".join(cols) + " FROM profiles p " + " ".join(joins))
+    return "\n".join(parts)
+
+
+ATTRIBUTED_SECTORS_SQL = sector_sql()
+ACADEMIC_SECTOR_SQL = sector_sql(["academic"])
+BUSINESS_SECTOR_SQL = sector_sql(["business"])
+GOVERNMENT_SECTOR_SQL = sector_sql(["government"])
+NONPROFIT_SECTOR_SQL = sector_sql(["nonprofit"])
+
+_PLACE_LONG_CTES = (
+    "WITH"
+    + _phrase_matches(
+        "pl", "country FROM places",
+        "SELECT login, 'location' AS source, location AS text FROM profiles "
+        "UNION ALL SELECT login, 'bio', bio FROM profiles "
+        "UNION ALL SELECT login, 'socialaccounts', array_to_string(socialaccounts, ' ') FROM profiles",
+    )
+    + ","
+    + _DOMAIN_MATCHES
+    + """,
+long AS (
+  SELECT login, source, country, CAST(min(pos) AS INTEGER) AS first_pos,
+         CAST(count(DISTINCT pos) AS INTEGER) AS n_matches
+  FROM (SELECT login, source, country, pos FROM pl_m
+        UNION ALL SELECT login, 'email', country, 0 FROM dm WHERE country IS NOT NULL)
+  GROUP BY login, source, country),
+supp AS (
+  SELECT login, source, country, first_pos, false AS supplemented FROM long
+  UNION ALL
+  SELECT p.login, 'location', 'United States', CAST(NULL AS INTEGER), true FROM profiles p
+  WHERE regexp_matches(lower(p.location), '""" + _US_PATTERN + """')
+    AND NOT EXISTS (SELECT 1 FROM long l WHERE l.login = p.login AND l.source = 'location'
+                    AND l.country = 'United States'))"""
+)
+
+PLACES_LONG_SQL = _PLACE_LONG_CTES + "\nSELECT * FROM long"
+COUNTRY_ROWS_SQL = _PLACE_LONG_CTES + "\nSELECT * FROM supp"
+PLACES_WIDE_SQL = _PLACE_LONG_CTES + """
+, firsts AS (SELECT login, source, country, min(supplemented::INT) AS s, min(first_pos) AS f FROM supp GROUP BY ALL)
+SELECT p.login,
+""" + ",\n".join(
+    f"  (SELECT string_agg(country, ' | ' ORDER BY s, f NULLS LAST, country) FROM firsts x "
+    f"WHERE x.login = p.login AND x.source = '{s}') AS country_{s}"
+    for s in ["location", "bio", "socialaccounts", "email"]
+) + "\nFROM profiles p"
+
+_SECTOR_COLUMNS = ["isemployee"] + [
+    c for s in SECTOR_NAMES for c in (s, f"organization_company_{s}", f"organization_email_{s}", f"country_{s}")
+]
+
+
+def _clean(c: str) -> str:
+    if c == "isemployee" or c in SECTOR_NAMES:
+        inner = c
+    else:
+        inner = f"CASE WHEN regexp_matches({c}, '{_PLACEHOLDER}') THEN NULL ELSE {c} END"
+    override = {"business": "1", "organization_company_business": "'GitHub'", "country_business": "'United States'"}
+    if c in override:
+        return f"CASE WHEN isemployee THEN {override[c]} WHEN NOT isemployee THEN {inner} END AS {c}"
+    return f"{inner} AS {c}"
+
+
+def _recode(c: str) -> str:
+    return f"CASE {c} WHEN 'Czech Republic' THEN 'Czechia' WHEN 'Hong Kong' THEN 'China' ELSE {c} END"
+
+
+_GEO = ["country_location", "country_bio", "country_socialaccounts", "country_email"]
+_MERGED_CTES = (
+    "WITH s0 AS (SELECT login, " + ", ".join(_clean(c) for c in _SECTOR_COLUMNS) + " FROM sector_assignments),\n"
+    "s1 AS (SELECT * FROM s0 QUALIFY row_number() OVER (PARTITION BY login ORDER BY "
+    + ", ".join(f"{c} NULLS FIRST" for c in _SECTOR_COLUMNS)
+    + ") = 1),\n"
+    "g AS (SELECT login, "
+    + ", ".join(
+        f"coalesce(string_agg(DISTINCT {c}, ' | ' ORDER BY {c}) FILTER (WHERE {c} <> 'NA'), '') AS {c}" for c in _GEO
+    )
+    + " FROM geo_assignments WHERE login IS NOT NULL GROUP BY login),\n"
+    "m AS (SELECT p.* EXCLUDE (isemployee), "
+    + ", ".join(_recode(f"s1.{c}") + f" AS {c}" if c.startswith("country_") else f"s1.{c}" for c in _SECTOR_COLUMNS)
+    + ", "
+    + ", ".join(
+        _recode(f"g.{c}") + f" AS {c}" for c in ["country_location", "country_email", "country_bio", "country_socialaccounts"]
+    )
+    + " FROM profiles p LEFT JOIN s1 ON s1.login = p.login LEFT JOIN g ON g.login = p.login)"
+)
+
+MERGED_SQL = _MERGED_CTES + "\nSELECT * FROM m"
+
+_US = "coalesce(contains(country_location, 'United States') OR contains(country_email, 'United States') " \
+      "OR contains(country_academic, 'United States') OR contains(country_government, 'United States'), false)"
+
+
+def _metric_rows() -> list[tuple[str, str]]:
+    n = "count(*)"
+    cl, ce, ca, cg = "country_location", "country_email", "country_academic", "country_government"
+    wf = [f"{cl} IS NOT NULL", f"{cl} IS NULL AND {ce} IS NOT NULL",
+          f"{cl} IS NULL AND {ce} IS NULL AND {ca} IS NOT NULL",
+          f"{cl} IS NULL AND {ce} IS NULL AND {ca} IS NULL AND {cg} IS NOT NULL"]
+    us = [f"contains({cl}, 'United States')", f"{cl} IS NULL AND contains({ce}, 'United States')",
+          f"{cl} IS NULL AND {ce} IS NULL AND contains({ca}, 'United States')",
+          f"{cl} IS NULL AND {ce} IS NULL AND {ca} IS NULL AND contains({cg}, 'United States')"]
+    steps = ["location", "email", "academic", "government"]
+
+    def pct(cond: str, denom: str = n) -> str:
+        return f"100.0 * count(*) FILTER (WHERE {cond}) / nullif({denom}, 0)"
+
+    def cum(conds: list[str], i: int) -> str:
+        return pct(" OR ".join(f"({c})" for c in conds[: i + 1]))
+
+    rows = [("any_country", pct(f"coalesce({cl}, {ce}, {ca}, {cg}) IS NOT NULL"))]
+    rows += [(f"waterfall_{s}", cum(wf, i)) for i, s in enumerate(steps)]
+    rows += [(f"added_{s}", pct(wf[i])) for i, s in enumerate(steps) if i > 0]
+    rows.append(("no_company", pct("company IS NULL OR company = '' OR lower(company) = 'nothing'")))
+    rows += [(f"sector_{s}", pct(f"{s} = 1")) for s in SECTOR_NAMES]
+    rows += [(f"country_from_{s}", pct(f"country_{s} IS NOT NULL"))
+             for s in ["location", "email", "bio", "socialaccounts"] + SECTOR_NAMES]
+    rows += [(f"us_cumulative_{s}", cum(us, i)) for i, s in enumerate(steps)]
+    rows += [(f"us_added_{s}", pct(us[i])) for i, s in enumerate(steps) if i > 0]
+    rows.append(("us_users", pct(_US)))
+    rows += [(f"us_sector_{s}", pct(f"{_US} AND {s} = 1", f"count(*) FILTER (WHERE {_US})")) for s in SECTOR_NAMES]
+    rows.append(("no_location", pct("location IS NULL OR location = '' OR lower(location) = 'nothing'")))
+    return rows
+
+
+def metrics_sql(names: list[str] | None = None) -> str:
+    rows = [(m, e) for m, e in _metric_rows() if names is None or m in names]
+    body = "\nUNION ALL ".join(f"SELECT '{m}' AS metric, CAST({e} AS DOUBLE) AS value FROM m" for m, e in rows)
+    return _MERGED_CTES + "\n" + body
+
+
+def waterfall_sql(us: bool) -> str:
+    cl, ce, ca, cg = "country_location", "country_email", "country_academic", "country_government"
+    test = (lambda c: f"contains({c}, 'United States')") if us else (lambda c: f"{c} IS NOT NULL")
+    conds = [test(cl), f"{cl} IS NULL AND {test(ce)}", f"{cl} IS NULL AND {ce} IS NULL AND {test(ca)}",
+             f"{cl} IS NULL AND {ce} IS NULL AND {ca} IS NULL AND {test(cg)}"]
+    steps = ["location", "email", "academic", "government"]
+    return _MERGED_CTES + "\n" + "\nUNION ALL ".join(
+        f"SELECT '{s}' AS step, count(*) FILTER (WHERE {c}) AS n_users FROM m" for s, c in zip(steps, conds)
+    )
+
+
+FLAGGED_US_SQL = _MERGED_CTES + f"\nSELECT login, {_US} AS is_us FROM m"
+FIRST_SIX_MERGED_SQL = _MERGED_CTES + (
+    "\nSELECT login, company, location, country_location, academic, business FROM m ORDER BY login LIMIT 6"
+)
+TOP_US_GOVERNMENT_ORGS_SQL = _MERGED_CTES + """
+SELECT organization_company_government, count(*) AS n_users,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, organization_company_government ASC NULLS LAST) AS INTEGER) AS rank
+FROM m WHERE country_location = 'United States' GROUP BY organization_company_government
+"""
+USERS_BY_COUNTRY_SQL = _MERGED_CTES + """
+, c AS (SELECT DISTINCT login, unnest(string_split(country_location, ' | ')) AS country FROM m
+        WHERE country_location IS NOT NULL AND country_location <> '')
+SELECT country, count(*) AS n_users, 100.0 * count(*) / (SELECT count(*) FROM m) AS share FROM c GROUP BY country
+"""
+COUNTRY_SECTOR_MATRIX_SQL = _MERGED_CTES + """
+, c AS (SELECT DISTINCT login, academic, business, government, nonprofit,
+          unnest(CASE WHEN country_location IS NULL OR country_location = '' THEN [NULL]
+                      ELSE string_split(country_location, ' | ') END) AS country FROM m),
+l AS (SELECT country, 'academic' AS sector FROM c WHERE academic = 1
+      UNION ALL SELECT country, 'business' FROM c WHERE business = 1
+      UNION ALL SELECT country, 'government' FROM c WHERE government = 1
+      UNION ALL SELECT country, 'nonprofit' FROM c WHERE nonprofit = 1
+      UNION ALL SELECT country, 'none' FROM c WHERE coalesce(academic = 1, false) = false
+        AND coalesce(business = 1, false) = false AND coalesce(government = 1, false) = false
+        AND coalesce(nonprofit = 1, false) = false)
+SELECT country, sector, count(*) AS n_users FROM l GROUP BY country, sector
+"""
+ROW_COUNT_CHECK_SQL = _MERGED_CTES + """
+SELECT (SELECT count(*) FROM profiles) AS n_profiles, (SELECT count(*) FROM m) AS n_merged,
+       (SELECT count(*) FROM profiles) = (SELECT count(*) FROM m) AS ok
+"""
+
+_MERGE_FULL_CTES = (
+    "WITH s0 AS (SELECT login, " + ", ".join(_clean(c) for c in _SECTOR_COLUMNS) + " FROM sector_assignments),\n"
+    "s1 AS (SELECT * FROM s0 QUALIFY row_number() OVER (PARTITION BY login ORDER BY "
+    + ", ".join(f"{c} NULLS FIRST" for c in _SECTOR_COLUMNS)
+    + ") = 1),\n"
+    "gc AS (SELECT login, "
+    + ", ".join(
+        f"coalesce(string_agg(DISTINCT {c}, ' | ' ORDER BY {c}) FILTER (WHERE {c} <> 'NA'), '') AS {c}" for c in _GEO
+    )
+    + " FROM geo_assignments GROUP BY login),\n"
+    "mf AS (SELECT coalesce(s1.login, gc.login) AS login, s1.* EXCLUDE (login), "
+    "gc.country_location, gc.country_email, gc.country_bio, gc.country_socialaccounts "
+    "FROM s1 FULL OUTER JOIN gc ON s1.login IS NOT DISTINCT FROM gc.login)"
+)
+MERGE_FULL_SQL = _MERGE_FULL_CTES + """
+SELECT login, isemployee, academic, business, government, nonprofit, country_business,
+       country_location, country_email, country_bio, country_socialaccounts FROM mf
+"""
+MERGE_LEFT_SQL = _MERGE_FULL_CTES + """
+SELECT p.login, p.company, p.location, mf.isemployee, mf.academic, mf.country_location, mf.country_email
+FROM profiles p LEFT JOIN mf ON mf.login = p.login
+"""
