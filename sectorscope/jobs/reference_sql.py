@@ -23,6 +23,11 @@ SELECT 'geo_assignments', count(*), count(DISTINCT login) + max(CASE WHEN login
 FROM geo_assignments
 """
 
+SECTOR_ROWS_SQL = """
+SELECT login, isemployee, academic, organization_company_academic, country_academic, business, country_business,
+       government, country_government, nonprofit, country_nonprofit FROM sector_assignments
+"""
+
 SELECTED_COUNTRY_COLUMNS_SQL = """
 SELECT login, country_location, country_bio, country_socialaccounts, country_email FROM geo_assignments
 """
