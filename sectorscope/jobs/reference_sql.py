@@ -446,3 +446,157 @@ MERGE_LEFT_SQL = _MERGE_FULL_CTES + """
 SELECT p.login, p.company, p.location, mf.isemployee, mf.academic, mf.country_location, mf.country_email
 FROM profiles p LEFT JOIN mf ON mf.login = p.login
 """
+
+
+# ---- change feed ------------------------------------------------------------------------------
+
+
+def applied_profiles_cte(as_of: str | None = None) -> str:
+    """CTE ``applied``: profiles after the change feed (revisions up to ``as_of`` when given)."""
+    cond = f"WHERE changed_at <= TIMESTAMPTZ '{as_of}'" if as_of else ""
+    return f"""applied AS (
+  WITH r AS (SELECT DISTINCT * FROM profile_revisions {cond}),
+  w AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY login ORDER BY changed_at DESC, revision_id DESC) = 1),
+  f AS (SELECT login, min(changed_at) AS first_at FROM r GROUP BY login)
+  SELECT coalesce(p.login, w.login) AS login,
+    CASE WHEN p.login IS NOT NULL THEN p.user_id ELSE w.user_id END AS user_id,
+    p.name,
+    CASE WHEN w.login IS NOT NULL THEN w.company ELSE p.company END AS company,
+    CASE WHEN w.login IS NOT NULL THEN w.location ELSE p.location END AS location,
+    CASE WHEN w.login IS NOT NULL THEN w.bio ELSE p.bio END AS bio,
+    p.socialaccounts,
+    CASE WHEN w.login IS NOT NULL THEN w.author_email ELSE p.author_email END AS author_email,
+    CASE WHEN w.login IS NOT NULL THEN w.isemployee ELSE p.isemployee END AS isemployee,
+    CASE WHEN p.login IS NOT NULL THEN p.followers ELSE 0 END AS followers,
+    CASE WHEN p.login IS NOT NULL THEN p.public_repos ELSE 0 END AS public_repos,
+    CASE WHEN p.login IS NOT NULL THEN p.created_at ELSE f.first_at END AS created_at,
+    CASE WHEN w.login IS NOT NULL THEN w.changed_at ELSE p.updated_at END AS updated_at
+  FROM profiles p FULL OUTER JOIN w ON p.login = w.login LEFT JOIN f ON f.login = w.login
+  WHERE w.change IS DISTINCT FROM 'delete')"""
+
+
+APPLIED_PROFILES_SQL = "WITH " + applied_profiles_cte() + "\nSELECT * FROM applied"
+PROFILES_AS_OF_SQL = (
+    "WITH " + applied_profiles_cte("2026-06-01 00:00:00+00")
+    + "\nSELECT login, company, location, bio, author_email, isemployee, updated_at FROM applied"
+)
+DEDUPED_REVISIONS_SQL = """
+SELECT revision_id, any_value(login) AS login, any_value(user_id) AS user_id, any_value(change) AS change,
+  any_value(changed_at) AS changed_at, any_value(received_at) AS received_at, any_value(company) AS company,
+  any_value(location) AS location, any_value(bio) AS bio, any_value(author_email) AS author_email,
+  any_value(isemployee) AS isemployee, CAST(count(*) AS INTEGER) AS n_copies
+FROM profile_revisions GROUP BY revision_id
+"""
+LATE_REVISIONS_BY_DAY_SQL = """
+WITH r AS (SELECT DISTINCT revision_id, changed_at, received_at FROM profile_revisions),
+d AS (SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day,
+             epoch_us(received_at) - epoch_us(changed_at) AS us FROM r)
+SELECT day, count(*) AS n_revisions, count(*) FILTER (WHERE us > 3600000000) AS n_late,
+  CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_seconds,
+  count(*) FILTER (WHERE us > 3600000000) / count(*) AS share_late
+FROM d GROUP BY day
+"""
+
+
+def sector_sql_on(source_cte: str, sectors: list[str] = SECTOR_NAMES) -> str:
+    """attribute_sectors over the rows of CTE ``applied`` instead of the profiles table."""
+    body = sector_sql(sectors).replace("FROM profiles", "FROM applied")
+    return "WITH " + source_cte + ",\n" + body[len("WITH"):]
+
+
+REATTRIBUTED_SECTORS_SQL = sector_sql_on(applied_profiles_cte())
+
+SECTOR_DRIFT_SQL = (
+    "WITH old AS (" + ATTRIBUTED_SECTORS_SQL + "),\nnew AS (" + REATTRIBUTED_SECTORS_SQL + """),
+o AS (SELECT login, concat_ws(',', CASE WHEN academic = 1 THEN 'academic' END, CASE WHEN business = 1 THEN 'business' END,
+        CASE WHEN government = 1 THEN 'government' END, CASE WHEN nonprofit = 1 THEN 'nonprofit' END) AS s FROM old),
+n AS (SELECT login, concat_ws(',', CASE WHEN academic = 1 THEN 'academic' END, CASE WHEN business = 1 THEN 'business' END,
+        CASE WHEN government = 1 THEN 'government' END, CASE WHEN nonprofit = 1 THEN 'nonprofit' END) AS s FROM new)
+SELECT o.login, o.s AS old_sectors, n.s AS new_sectors FROM o JOIN n ON o.login = n.login WHERE o.s <> n.s
+"""
+)
+
+# ---- quality and review -------------------------------------------------------------------------
+
+REVIEWER_DISAGREEMENT_SQL = """
+SELECT login, count(*) AS n_reviews, string_agg(DISTINCT sector, ',' ORDER BY sector) AS sectors,
+  arg_max(sector, (reviewed_at, review_id)) AS latest_sector
+FROM review_labels GROUP BY login HAVING count(DISTINCT sector) >= 2
+"""
+
+ATTRIBUTION_VS_REVIEW_SQL = (
+    "WITH s AS (" + ATTRIBUTED_SECTORS_SQL + """),
+l AS (SELECT login, arg_max(sector, (reviewed_at, review_id)) AS label FROM review_labels
+      WHERE login IN (SELECT login FROM profiles) GROUP BY login),
+b AS (SELECT * FROM l JOIN s USING (login)),
+x AS (SELECT 'academic' AS sector, academic = 1 AS pred, label = 'academic' AS lab FROM b
+      UNION ALL SELECT 'business', business = 1, label = 'business' FROM b
+      UNION ALL SELECT 'government', government = 1, label = 'government' FROM b
+      UNION ALL SELECT 'nonprofit', nonprofit = 1, label = 'nonprofit' FROM b),
+c AS (SELECT sector, count(*) FILTER (WHERE pred AND lab) AS tp, count(*) FILTER (WHERE pred AND NOT lab) AS fp,
+        count(*) FILTER (WHERE NOT pred AND lab) AS fn FROM x GROUP BY sector)
+SELECT n.sector, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn,
+  CAST(coalesce(tp, 0) AS DOUBLE) / nullif(coalesce(tp, 0) + coalesce(fp, 0), 0) AS precision,
+  CAST(coalesce(tp, 0) AS DOUBLE) / nullif(coalesce(tp, 0) + coalesce(fn, 0), 0) AS recall
+FROM (VALUES ('academic'), ('business'), ('government'), ('nonprofit')) n(sector) LEFT JOIN c USING (sector)
+"""
+)
+
+TOP_ORGANIZATIONS_BY_SECTOR_SQL = (
+    "WITH s AS (" + ATTRIBUTED_SECTORS_SQL + "),\nu AS ("
+    + "\nUNION ".join(
+        f"SELECT DISTINCT '{x}' AS sector, unnest(string_split(organization_company_{x}, '|')) AS organization, login "
+        f"FROM s WHERE organization_company_{x} IS NOT NULL "
+        f"UNION SELECT DISTINCT '{x}', unnest(string_split(organization_email_{x}, '|')), login "
+        f"FROM s WHERE organization_email_{x} IS NOT NULL"
+        for x in SECTOR_NAMES
+    )
+    + """),
+c AS (SELECT sector, organization, count(*) AS n_users FROM u GROUP BY ALL)
+SELECT sector, organization, n_users, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY sector ORDER BY n_users DESC, organization) AS rank FROM c)
+WHERE rank <= 20
+"""
+)
+
+QUARANTINED_EMAILS_SQL = """
+WITH t AS (SELECT login, author_email, trim(author_email, ' \t\n\r') AS e FROM profiles WHERE author_email IS NOT NULL),
+r AS (SELECT login, author_email,
+  CASE WHEN e = '' THEN 'empty'
+       WHEN NOT contains(e, '@') THEN 'no_at'
+       WHEN split_part(e, '@', -1) = '' THEN 'no_domain'
+       WHEN split_part(e, '@', 1) = '' THEN 'no_local_part'
+       WHEN length(e) - length(replace(e, '@', '')) > 1 THEN 'several_at' END AS reason FROM t)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+UNMATCHED_LOCATION_TERMS_SQL = (
+    "WITH" + _phrase_matches("pl", "country FROM places", "SELECT login, location AS text FROM profiles") + """,
+t AS (SELECT regexp_replace(lower(trim(location, ' \t\n\r')), '\\s+', ' ', 'g') AS term FROM profiles
+      WHERE location IS NOT NULL AND trim(location, ' \t\n\r') <> '' AND login NOT IN (SELECT login FROM pl_m)),
+c AS (SELECT term, count(*) AS n_profiles FROM t GROUP BY term)
+SELECT term, n_profiles, CAST(row_number() OVER (ORDER BY n_profiles DESC, term) AS INTEGER) AS rank FROM c
+ORDER BY n_profiles DESC, term LIMIT 100
+"""
+)
+
+
+def _dictionary_check_sql(table: str, entry: str, payload: str, tidy: str) -> str:
+    return f"""
+SELECT '{table}' AS dictionary, e.entry, e.problem, (SELECT count(*) FROM {table} x WHERE x.{entry} = e.entry) AS n_rows
+FROM (
+  SELECT DISTINCT {entry} AS entry, 'untidy' AS problem FROM {table} WHERE {entry} <> {tidy.format(c=entry)}
+  UNION SELECT DISTINCT {entry}, 'repeated' FROM (SELECT *, count(*) AS k FROM {table} GROUP BY ALL) WHERE k > 1
+  UNION SELECT DISTINCT {entry}, 'ambiguous' FROM {table} WHERE {tidy.format(c=entry)} IN (
+        SELECT {tidy.format(c=entry)} FROM {table} GROUP BY 1 HAVING count(DISTINCT ({payload})) > 1)
+) e"""
+
+
+DICTIONARY_CHECKS_SQL = "\nUNION ALL ".join(
+    [
+        _dictionary_check_sql("organizations", "phrase", "organization, sector, country", "lower(trim({c}, ' \t\n\r'))"),
+        _dictionary_check_sql("places", "phrase", "country, country", "lower(trim({c}, ' \t\n\r'))"),
+        _dictionary_check_sql("email_domains", "domain", "organization, sector, country",
+                              "regexp_replace(lower(trim({c}, ' \t\n\r')), '\\.$', '')"),
+    ]
+)
