@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.text import as_col
@@ -40,17 +40,18 @@ def first_per_key(df: DataFrame, key: str, order_by: list[str | Column] | None =
     """One whole, unchanged row per ``key``: the first by ``order_by``.
 
     Without ``order_by`` rows are compared column by column in table order, nulls first, text by
-    code point, and the smallest is kept.  Either way this is a hash aggregation of ``min`` over a
-    struct, combined map-side, so a hot key never gathers its rows in one task.
+    code point, and the smallest is kept: an aggregation of ``min`` over the row as a struct,
+    combined map-side, so a hot key never gathers its rows in one task.  With ``order_by`` (sort
+    expressions such as ``F.col("x").desc()``; the whole row breaks ties) it is a rank filter,
+    which Catalyst plans with a partial per-partition limit before the shuffle.
     """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
     if order_by:
-        order = F.struct(*[as_col(c) for c in order_by], row)
-        picked = F.min_by(row, order)
-    else:
-        picked = F.min(row)
-    return df.groupBy(F.col(key).alias("_key")).agg(picked.alias("_row")).select("_row.*")
+        order = [as_col(c) for c in order_by] + [F.col(c).asc_nulls_first() for c in cols]
+        rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    row = F.struct(*[F.col(c) for c in cols])
+    return df.groupBy(F.col(key).alias("_key")).agg(F.min(row).alias("_row")).select("_row.*")
 
 
 def count_distinct_with_null(c: str | Column) -> Column:
