@@ -194,3 +194,13 @@ def reviewer_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.where(F.size("_s") >= 2).select("login", "n_reviews", F.array_join("_s", ",").alias("sectors"), "latest_sector")
 
 
+
+
+def detector_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of rebuilt sector and country attribution with the stored detector outputs."""
+    from sectorscope.plans.parity import detector_parity as parity
+
+    t = Tables(spark, tables_dir)
+    return parity(
+        t.profiles(), t.organizations(), t.places(), t.email_domains(), t.sector_assignments(), t.geo_assignments()
+    )
