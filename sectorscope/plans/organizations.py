@@ -96,16 +96,18 @@ def organization_mentions(profiles: DataFrame) -> DataFrame:
     """``(login, raw, text, dotted)``: each organization named in a company field.
 
     A company field may name several organizations joined by ',' or a spaced '|', '&' or '/'; each
-    piece is a mention.  ``raw`` is the piece as written, ``text`` its normalized phrase (lower-case
-    word tokens joined by one space) without a leading career word, ``dotted`` the lower-cased
+    piece is a mention.  ``raw`` is the piece as written (trimmed, without a leading career word
+    such as "Ex-" or "now"), ``text`` its normalized phrase (lower-case
+    word tokens joined by one space) ``dotted`` the lower-cased
     words written with a full stop after them ("Univ."), i.e. marked as shortened.  Mentions without
     any token are dropped.
     """
     pieces = profiles.select("login", F.explode(F.split(F.col("company"), ORGANIZATION_SEPARATOR)).alias("raw"))
-    lowered = F.regexp_replace(F.lower(trim_space("raw")), CAREER_PREFIX, "")
+    written = F.regexp_replace(trim_space("raw"), "(?i)" + CAREER_PREFIX, "")
+    lowered = F.lower(written)
     return pieces.select(
         "login",
-        trim_space("raw").alias("raw"),
+        written.alias("raw"),
         normalized_phrase(lowered).alias("text"),
         F.regexp_extract_all(lowered, F.lit(r"([\p{L}\p{N}_]+)\."), 1).alias("dotted"),
     ).where(F.col("text") != "")
@@ -170,7 +172,7 @@ def near_duplicate_companies(profiles: DataFrame) -> DataFrame:
 
     raw_counts = mentions.groupBy("raw", "text").agg(F.count(F.lit(1)).alias("n"))
     raw_hub = raw_counts.groupBy("text").agg(
-        F.max_by("raw", F.struct(F.col("n"), F.col("raw"))).alias("hub"), F.max("n").alias("n_hub")
+        F.min_by("raw", F.struct(F.lit(0) - F.col("n"), F.col("raw"))).alias("hub"), F.max("n").alias("n_hub")
     )
     case_pairs = raw_counts.join(raw_hub, "text").where(F.col("raw") != F.col("hub")).select(
         F.col("hub").alias("company"),
