@@ -600,3 +600,50 @@ DICTIONARY_CHECKS_SQL = "\nUNION ALL ".join(
                               "regexp_replace(lower(trim({c}, ' \t\n\r')), '\\.$', '')"),
     ]
 )
+
+
+# Alias groups: connected components of logins linked by an equal company key or an equal email
+# domain outside the 20 most common, by reachability over the graph of distinct keys.
+ALIAS_GROUPS_SQL = r"""
+WITH base AS (
+    SELECT login,
+           regexp_replace(regexp_replace(lower(company), '^\s+|\s+$', '', 'g'), '^@', '') AS k,
+           regexp_replace(author_email, '^\s+|\s+$', '', 'g') AS e
+    FROM profiles
+), parsed AS (
+    SELECT login,
+           CASE WHEN k <> '' AND k <> 'nothing' THEN k END AS company_key,
+           CASE WHEN strpos(e, '@') > 0 AND regexp_extract(e, '@([^@]*)$', 1) <> ''
+                THEN regexp_replace(lower(regexp_extract(e, '@([^@]*)$', 1)), '\.$', '') END AS domain
+    FROM base
+), common AS (
+    SELECT domain FROM (
+        SELECT domain, count(*) AS n FROM parsed WHERE domain IS NOT NULL GROUP BY domain
+        ORDER BY n DESC, domain LIMIT 20
+    )
+), keyed AS (
+    SELECT login, 'c:' || company_key AS ckey,
+           CASE WHEN domain NOT IN (SELECT domain FROM common) THEN 'd:' || domain END AS dkey
+    FROM parsed
+), edges AS (
+    SELECT DISTINCT coalesce(ckey, dkey) AS a, coalesce(dkey, ckey) AS b
+    FROM keyed WHERE ckey IS NOT NULL OR dkey IS NOT NULL
+), und AS (
+    SELECT a, b FROM edges UNION SELECT b, a FROM edges
+), reach AS (
+    WITH RECURSIVE r(node, other) AS (
+        SELECT a, a FROM und
+        UNION
+        SELECT r.node, und.b FROM r JOIN und ON r.other = und.a
+    )
+    SELECT node, min(other) AS component FROM r GROUP BY node
+), login_component AS (
+    SELECT keyed.login, reach.component
+    FROM keyed JOIN reach ON reach.node = coalesce(keyed.ckey, keyed.dkey)
+), stats AS (
+    SELECT component, min(login) AS group_id, count(*) AS group_size FROM login_component GROUP BY component
+)
+SELECT login, group_id, group_size FROM login_component JOIN stats USING (component)
+UNION ALL
+SELECT login, login AS group_id, 1 AS group_size FROM keyed WHERE ckey IS NULL AND dkey IS NULL
+"""

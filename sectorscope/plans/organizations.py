@@ -56,10 +56,17 @@ def alias_groups(profiles: DataFrame, top_domains: int = COMMON_DOMAINS) -> Data
         common_domains(base.where(F.col("domain").isNotNull()).select("domain"), top_domains)
         .withColumn("common", F.lit(True))
     )
-    keyed = base.join(common, "domain", "left").select(
-        "login",
-        F.concat(F.lit("c:"), "company_key").alias("ckey"),
-        F.when(F.col("common").isNull(), F.concat(F.lit("d:"), "domain")).alias("dkey"),
+    # One pass over the profiles; the narrow keyed table feeds the graph, the memberships and the
+    # logins without keys, so it is checkpointed rather than recomputed three times.
+    ensure_checkpoint_dir(profiles.sparkSession)
+    keyed = (
+        base.join(common, "domain", "left")
+        .select(
+            "login",
+            F.concat(F.lit("c:"), "company_key").alias("ckey"),
+            F.when(F.col("common").isNull(), F.concat(F.lit("d:"), "domain")).alias("dkey"),
+        )
+        .checkpoint(eager=True)
     )
     linkable = keyed.where(F.col("ckey").isNotNull() | F.col("dkey").isNotNull())
     # Key graph: a self-loop for every key, an edge for every (company, domain) pair of one login.
@@ -71,7 +78,9 @@ def alias_groups(profiles: DataFrame, top_domains: int = COMMON_DOMAINS) -> Data
     stats = login_component.groupBy("component").agg(
         F.min("login").alias("group_id"), F.count(F.lit(1)).alias("group_size")
     )
-    linked = login_component.join(stats, "component").select("login", "group_id", "group_size")
+    # A component holding a third of all logins is one row here: broadcast when the number of
+    # components is proven small, else AQE splits the skewed side of the shuffled join.
+    linked = login_component.join(broadcast_if_small(stats), "component").select("login", "group_id", "group_size")
     alone = keyed.where(F.col("ckey").isNull() & F.col("dkey").isNull()).select(
         "login", F.col("login").alias("group_id"), F.lit(1).cast("bigint").alias("group_size")
     )
