@@ -647,3 +647,21 @@ SELECT login, group_id, group_size FROM login_component JOIN stats USING (compon
 UNION ALL
 SELECT login, login AS group_id, 1 AS group_size FROM keyed WHERE ckey IS NULL AND dkey IS NULL
 """
+
+
+# Place and organization phrases in company text, without matches whose span lies inside a strictly
+# longer match of the same login.
+LONGEST_COMPANY_MATCHES_SQL = f"""
+WITH {_phrase_matches(
+    "lm",
+    "kind, value FROM (SELECT phrase, 'place' AS kind, country AS value FROM places "
+    "UNION ALL SELECT phrase, 'organization' AS kind, organization AS value FROM organizations)",
+    "SELECT login, company AS text FROM profiles",
+)}
+SELECT DISTINCT m.login, CAST(m.pos AS INTEGER) AS pos, CAST(m.n_tokens AS INTEGER) AS n_tokens, m.phrase, m.kind, m.value
+FROM lm_m m
+WHERE NOT EXISTS (
+  SELECT 1 FROM lm_m o
+  WHERE o.login = m.login AND o.n_tokens > m.n_tokens
+    AND o.pos <= m.pos AND o.pos + o.n_tokens >= m.pos + m.n_tokens)
+"""
