@@ -1,13 +1,15 @@
 """Structured Streaming jobs over the profile change feed.
 
-Both jobs read revision files dropped into a folder, a few files per micro-batch, and keep their
-result in a versioned table that every micro-batch replaces by one atomic commit.  Progress is in
-the stream's checkpoint; each commit is tagged with its batch id, so a batch replayed after a
-restart is recognised and not applied twice (and the state fold is idempotent besides).
+Both jobs read revision files dropped into a folder, a few files per micro-batch.  The profile
+state lives in the stream's state store (one entry per login); each micro-batch appends only the
+logins it changed.  The hourly counts are small (one row per hour and change type) and are kept in
+a versioned table that each micro-batch replaces by one atomic commit tagged with its batch id, so
+a batch replayed after a restart is recognised and not applied twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,36 +30,41 @@ def revision_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 def start_profile_state_stream(
     spark: SparkSession,
     source_dir: str,
-    initial_profiles: DataFrame,
     state_root: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> tuple[StreamingQuery, VersionedTable]:
-    """Keep the profile state current: each micro-batch is folded into the state by upsert."""
-    table = VersionedTable(spark, state_root)
-    if table.current_version() == 0:
-        table.commit(ch.initial_state(initial_profiles, REVISION_SCHEMA), tag="initial")
+) -> StreamingQuery:
+    """Keep every login's winning revision current in the stream's state store.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_tag(tag):
-            return
-        rows = table.read().unionByName(ch.revision_state_rows(batch, PROFILE_SCHEMA))
-        table.commit(ch.fold_state(rows), tag=tag)
+    The per-login fold (latest ``changed_at``, ties by larger ``revision_id``; earliest change) is
+    a streaming aggregation in update mode: a micro-batch touches only the state of its own logins
+    and emits only those logins, which are appended below ``state_root``.  A replayed batch appends
+    the same rows again, which the idempotent fold ignores, so no batch can be applied twice.
+    """
+    winners = ch.fold_state(ch.revision_state_rows(revision_stream(spark, source_dir, files_per_batch), PROFILE_SCHEMA))
 
-    query = (
-        revision_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(upsert)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.drop("_p").write.mode("append").parquet(f"{state_root}/winners")
+
+    return (
+        winners.writeStream.outputMode("update")
+        .foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    return query, table
 
 
-def current_profiles(table: VersionedTable) -> DataFrame:
-    """The profile rows of the state table's current version."""
-    return ch.finalize_state(table.read(), PROFILE_SCHEMA)
+def current_profiles(spark: SparkSession, initial_profiles: DataFrame, state_root: str) -> DataFrame:
+    """Profiles with every winning revision appended so far applied (one fold by login)."""
+    rows = ch.initial_state(initial_profiles, REVISION_SCHEMA)
+    try:
+        updates = spark.read.parquet(f"{state_root}/winners")
+    except AnalysisException:
+        return ch.finalize_state(ch.fold_state(rows), PROFILE_SCHEMA)
+    p_type = rows.schema["_p"].dataType
+    updates = updates.select("login", F.lit(None).cast(p_type).alias("_p"), "_w", "_o", "_first")
+    return ch.finalize_state(ch.fold_state(rows.unionByName(updates)), PROFILE_SCHEMA)
 
 
 COUNT_SCHEMA = T.StructType(
