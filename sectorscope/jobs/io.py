@@ -60,7 +60,7 @@ def combine_parts(spark: SparkSession, parts_root: str, out_path: str) -> DataFr
 
 
 def assign_parts(spark: SparkSession, tables_dir: str, num_parts: int = 100) -> DataFrame:
-    """Contiguous slices of profiles by login order, as the original part loop cuts them."""
+    """Contiguous slices of profiles by login order: ceil(rows / num_parts) logins per part."""
     p = Tables(spark, tables_dir).profiles().select("login")
     return assign_parts_op(p, "login", num_parts).select("login", "rank", "part")
 
