@@ -76,3 +76,22 @@ def test_dictionary_normalization_dedupes(spark):
     )
     assert [tuple(r) for r in d.collect()] == [("acme corp", 2, "Acme")]
     assert d.where(F.col("n_tokens") == 0).count() == 0
+
+
+def test_broadcast_only_below_both_bounds(spark):
+    from sectorscope.operators.sizing import broadcast_if_small
+
+    small = spark.createDataFrame([("a" * 10, 1)] * 10, "k string, v int")
+    wide = spark.createDataFrame([("a" * 1000, 1)] * 10, "k string, v int")
+    probe = spark.createDataFrame([("a" * 10,)], "k string")
+
+    def plan(side):
+        return probe.join(side, "k")._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(broadcast_if_small(small, max_rows=100, max_bytes=10_000))
+        assert "BroadcastHashJoin" not in plan(broadcast_if_small(small, max_rows=5))
+        assert "BroadcastHashJoin" not in plan(broadcast_if_small(wide, max_rows=100, max_bytes=5_000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
