@@ -3,13 +3,13 @@ company names, and fuzzy resolution of unmatched company texts to dictionary org
 
 None of these emits all pairs of a group.  Alias groups are connected components over the small
 graph of distinct company keys and email domains; spelling variants pair texts only through keys
-whose group size is bounded by the text length; fuzzy resolution probes a trigram index of the
-(fixed-size) dictionary, so a hot trigram costs at most one dictionary's worth of candidates.
+whose group size is bounded by the text length; fuzzy resolution joins only the rarest trigrams of
+each text to those of the dictionary phrases (exact prefix filtering), then scores the candidates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.text import BLANK_WORD, as_col, email_domain, normalized_phrase, trim_space
@@ -284,35 +284,55 @@ def char_grams(text: str | Column, n: int = GRAM) -> Column:
     )
 
 
+def _prefix(grams: DataFrame, key: str, size: str, alpha: float) -> DataFrame:
+    """The first grams of each set in the global order (rarest first): as many as prefix filtering
+    needs so that two sets reaching the overlap bound ``alpha * size`` share one of them.
+
+    ``grams`` holds ``key``, ``size``, ``gram`` and ``df`` (the gram's dictionary frequency).  The
+    bound is rounded down by a hair, so floating point can only make a prefix longer, never shorter.
+    """
+    keep = F.col(size) - F.ceil(F.lit(alpha) * F.col(size) - F.lit(1e-9)) + 1
+    order = Window.partitionBy(key).orderBy(F.col("df"), F.col("gram"))
+    return grams.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= keep).drop("_r")
+
+
 def fuzzy_resolve(texts: DataFrame, dictionary: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Closest dictionary phrase of each text by Dice similarity of character trigram sets.
 
     ``texts`` holds ``text`` (normalized) and any other columns to keep; ``dictionary`` is a
-    normalized dictionary (``phrase`` plus value columns).  Candidates come from a trigram index of
-    the dictionary joined on the trigram, so every phrase sharing at least one trigram is scored,
-    and nothing else can reach a positive similarity: the search is exact, without a cross join.
-    One row per text whose best similarity is at least ``min_similarity``: the text's columns,
-    ``phrase``, the value columns and ``similarity``; ties go to the smaller phrase, then values.
+    normalized dictionary (``phrase`` plus value columns).  The search is exact for every pair at
+    or above ``min_similarity`` and has no cross join: by prefix filtering, two trigram sets with
+    Dice similarity t or more share a trigram among the first |x| - ceil(t / (2 - t) * |x|) + 1 of
+    each set, trigrams ordered rarest first by their dictionary frequency.  So only prefix trigrams
+    are joined (rare ones, with short posting lists), and each candidate pair is then scored on its
+    whole sets.  One row per text whose best similarity is at least ``min_similarity``: the text's
+    columns, ``phrase``, the value columns and ``similarity``; ties go to the smaller phrase.
     """
+    alpha = min_similarity / (2.0 - min_similarity)
     values = [c for c in dictionary.columns if c not in ("phrase", "n_tokens")]
-    phrases = dictionary.select("phrase").distinct().select("phrase", char_grams("phrase").alias("_g"))
-    index = phrases.select("phrase", F.size("_g").alias("n_phrase"), F.explode("_g").alias("gram"))
-    probe = texts.select("text", char_grams("text").alias("_g")).distinct()
-    grams = probe.select("text", F.size("_g").alias("n_text"), F.explode("_g").alias("gram"))
-    shared = (
-        grams.join(broadcast_if_small(index), "gram")
-        .groupBy("text", "phrase", "n_text", "n_phrase")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .select("text", "phrase", (2.0 * F.col("shared") / (F.col("n_text") + F.col("n_phrase"))).alias("similarity"))
-    )
-    best = (
-        shared.groupBy("text")
-        .agg(
-            F.min_by("phrase", F.struct(F.lit(0.0) - F.col("similarity"), F.col("phrase"))).alias("phrase"),
-            F.max("similarity").alias("similarity"),
-        )
+    phrases = dictionary.select("phrase").distinct().select("phrase", char_grams("phrase").alias("_pg"))
+    phrase_grams = phrases.select("phrase", F.size("_pg").alias("n_phrase"), F.explode("_pg").alias("gram"))
+    frequency = phrase_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    phrase_prefix = _prefix(phrase_grams.join(frequency, "gram"), "phrase", "n_phrase", alpha).select("gram", "phrase")
+
+    probe = texts.select("text").distinct().select("text", char_grams("text").alias("_g"))
+    text_grams = probe.select("text", F.size("_g").alias("n_text"), F.explode("_g").alias("gram")).join(
+        broadcast_if_small(frequency), "gram", "left"
+    ).withColumn("df", F.coalesce("df", F.lit(0)))
+    text_prefix = _prefix(text_grams, "text", "n_text", alpha).select("text", "gram")
+
+    candidates = text_prefix.join(broadcast_if_small(phrase_prefix), "gram").select("text", "phrase").distinct()
+    shared = F.size(F.array_intersect("_g", "_pg"))
+    scored = (
+        candidates.join(probe, "text")
+        .join(broadcast_if_small(phrases), "phrase")
+        .select("text", "phrase", (2.0 * shared / (F.size("_g") + F.size("_pg"))).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
+    best = scored.groupBy("text").agg(
+        F.min_by("phrase", F.struct(F.lit(0.0) - F.col("similarity"), F.col("phrase"))).alias("phrase"),
+        F.max("similarity").alias("similarity"),
+    )
     entry = dictionary.groupBy("phrase").agg(F.min(F.struct(*values)).alias("_v"))
     return (
         texts.join(best, "text")

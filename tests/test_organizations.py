@@ -12,6 +12,7 @@ from sectorscope.plans.organizations import (
     char_grams,
     fuzzy_resolve,
     near_duplicate_companies,
+    organization_mentions,
 )
 from sectorscope.sources.tables import read_profiles, read_table
 
@@ -161,19 +162,23 @@ def test_char_grams_match_python(spark):
     assert [set(r["g"]) for r in got] == [trigram_set(t) for t in texts]
 
 
-def test_fuzzy_resolution_equals_brute_force(spark, tiny):
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.6, 0.8])
+def test_fuzzy_resolution_equals_brute_force(spark, tiny, threshold):
     orgs = normalize_dictionary(read_table(spark, tiny, "organizations"), values=["organization", "sector"])
     phrases = sorted({r["phrase"] for r in orgs.select("phrase").collect()})
-    # Made-up misspellings plus a text that resembles nothing.
+    mentions = sorted({r["text"] for r in organization_mentions(read_profiles(spark, tiny)).select("text").collect()})
+    # Made-up misspellings plus a text that resembles nothing, next to every mention of the table.
     texts = ["univ of gozedyor", "zedgo inst of technology", "qqqq", "kelorimar work"] + [p[:-1] for p in phrases[:40]]
-    df = spark.createDataFrame([(t,) for t in texts], "text string").distinct()
-    got = {r["text"]: (r["phrase"], round(r["similarity"], 9)) for r in fuzzy_resolve(df, orgs, 0.5).collect()}
+    texts = sorted(set(texts + mentions))
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r["text"]: (r["phrase"], round(r["similarity"], 9)) for r in fuzzy_resolve(df, orgs, threshold).collect()}
+    grams = {p: trigram_set(p) for p in phrases}
     expected = {}
-    for t in set(texts):
+    for t in texts:
         a = trigram_set(t)
-        scored = [(2 * len(a & trigram_set(p)) / (len(a) + len(trigram_set(p))), p) for p in phrases]
+        scored = [(2 * len(a & g) / (len(a) + len(g)), p) for p, g in grams.items()]
         best = max(s for s, _ in scored)
-        if best >= 0.5:
+        if best >= threshold:
             expected[t] = (min(p for s, p in scored if s == best), round(best, 9))
     assert got == expected
     assert "qqqq" not in got
