@@ -310,10 +310,17 @@ def fuzzy_resolve(texts: DataFrame, dictionary: DataFrame, min_similarity: float
     """
     alpha = min_similarity / (2.0 - min_similarity)
     values = [c for c in dictionary.columns if c not in ("phrase", "n_tokens")]
-    phrases = dictionary.select("phrase").distinct().select("phrase", char_grams("phrase").alias("_pg"))
+    # The dictionary side is small and used several times: materialized once, in the checkpoint folder.
+    ensure_checkpoint_dir(dictionary.sparkSession)
+    phrases = (
+        dictionary.select("phrase").distinct().select("phrase", char_grams("phrase").alias("_pg")).checkpoint(eager=True)
+    )
     phrase_grams = phrases.select("phrase", F.size("_pg").alias("n_phrase"), F.explode("_pg").alias("gram"))
-    frequency = phrase_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    phrase_prefix = _prefix(phrase_grams.join(frequency, "gram"), "phrase", "n_phrase", alpha).select("gram", "phrase")
+    frequency = phrase_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).checkpoint(eager=True)
+    phrase_prefix = (
+        _prefix(phrase_grams.join(frequency, "gram"), "phrase", "n_phrase", alpha).select("gram", "phrase")
+        .checkpoint(eager=True)
+    )
 
     probe = texts.select("text").distinct().select("text", char_grams("text").alias("_g"))
     text_grams = probe.select("text", F.size("_g").alias("n_text"), F.explode("_g").alias("gram")).join(
