@@ -665,3 +665,43 @@ WHERE NOT EXISTS (
   WHERE o.login = m.login AND o.n_tokens > m.n_tokens
     AND o.pos <= m.pos AND o.pos + o.n_tokens >= m.pos + m.n_tokens)
 """
+
+
+# Fuzzy resolution by brute force: every unmatched organization mention against every dictionary
+# phrase, Dice similarity of padded character trigram sets, best phrase at or above 0.6.
+FUZZY_ORGANIZATIONS_SQL = f"""
+WITH pieces AS (
+  SELECT unnest(regexp_split_to_array(company, '\\s*,\\s*|\\s+[|&/]\\s+')) AS raw FROM profiles
+  WHERE company IS NOT NULL),
+mentions AS (
+  SELECT array_to_string({tokens_sql("lower(regexp_replace(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), "
+                                     "'(?i)^(?:ex-|ex |now |formerly |former )', ''))")}, ' ') AS text
+  FROM pieces),
+counts AS (SELECT text, count(*) AS n_profiles FROM mentions WHERE text <> '' GROUP BY text),
+{_phrase_matches("fz", "organization, sector FROM organizations", "SELECT text AS t0, text FROM counts")},
+unmatched AS (SELECT * FROM counts WHERE text NOT IN (SELECT t0 FROM fz_m)),
+grams AS (
+  SELECT phrase, list_distinct([substr(' ' || phrase || ' ', i, 3)
+                                for i in range(1, greatest(length(phrase), 1) + 1)]) AS g
+  FROM (SELECT DISTINCT phrase FROM fz_d)),
+tgrams AS (
+  SELECT text, n_profiles, list_distinct([substr(' ' || text || ' ', i, 3)
+                                          for i in range(1, greatest(length(text), 1) + 1)]) AS g
+  FROM unmatched),
+scored AS (
+  SELECT t.text, t.n_profiles, p.phrase,
+         2.0 * len(list_intersect(t.g, p.g)) / (len(t.g) + len(p.g)) AS similarity
+  FROM tgrams t, grams p),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY text ORDER BY similarity DESC, phrase) AS r FROM scored
+    WHERE similarity >= 0.6)
+  WHERE r = 1),
+entry AS (
+  SELECT phrase, organization, sector FROM (
+    SELECT phrase, organization, sector,
+           row_number() OVER (PARTITION BY phrase ORDER BY organization, sector) AS r FROM fz_d)
+  WHERE r = 1)
+SELECT best.text AS company, best.n_profiles, best.phrase, entry.organization, entry.sector, best.similarity
+FROM best JOIN entry USING (phrase)
+"""
