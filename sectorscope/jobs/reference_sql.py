@@ -705,3 +705,70 @@ entry AS (
 SELECT best.text AS company, best.n_profiles, best.phrase, entry.organization, entry.sector, best.similarity
 FROM best JOIN entry USING (phrase)
 """
+
+
+def _value_set(c: str) -> str:
+    return (
+        f"list_sort(list_distinct(list_filter(list_transform(string_split(coalesce({c}, ''), '|'), lambda x: trim(x)), "
+        f"lambda x: x <> '' AND x <> 'NA' AND NOT regexp_matches(x, '{_PLACEHOLDER}'))))"
+    )
+
+
+def _detector_parity_sql() -> str:
+    stored_cols = list(_SECTOR_COLUMNS)
+    out_cols = [c for s in SECTOR_NAMES for c in (s, f"organization_company_{s}", f"organization_email_{s}", f"country_{s}")]
+    cleaned = ", ".join(
+        c if c == "isemployee" or c in SECTOR_NAMES else f"CASE WHEN regexp_matches({c}, '{_PLACEHOLDER}') THEN NULL ELSE {c} END AS {c}"
+        for c in stored_cols
+    )
+    same = []
+    for c in out_cols:
+        if c in SECTOR_NAMES:
+            cond = f"CAST(r.{c} AS INTEGER) IS NOT DISTINCT FROM CAST(s.{c} AS INTEGER)"
+        else:
+            cond = f"{_value_set('r.' + c)} = {_value_set('s.' + c)}"
+        same.append(f"count(*) FILTER (WHERE r.login IS NOT NULL AND s.login IS NOT NULL AND {cond}) AS \"{c}\"")
+    unpivot = " UNION ALL ".join(
+        f"SELECT 'sector' AS output, '{c}' AS \"column\", n, \"{c}\" AS n_equal, ms, mr FROM sc" for c in out_cols
+    )
+    geo_unpivot = " UNION ALL ".join(
+        f"SELECT login, '{src}' AS source, trim(country_{src}) AS country FROM geo_assignments WHERE login IS NOT NULL"
+        for src in ["location", "bio", "socialaccounts", "email"]
+    )
+    return f"""
+WITH rs AS ({ATTRIBUTED_SECTORS_SQL}),
+rc AS ({COUNTRY_ROWS_SQL}),
+s0 AS (SELECT login, {cleaned} FROM sector_assignments),
+s1 AS (SELECT * FROM s0 QUALIFY row_number() OVER (PARTITION BY login ORDER BY
+       {", ".join(f"{c} NULLS FIRST" for c in stored_cols)}) = 1),
+sc AS (SELECT count(*) FILTER (WHERE r.login IS NOT NULL AND s.login IS NOT NULL) AS n,
+              count(*) FILTER (WHERE s.login IS NULL) AS ms, count(*) FILTER (WHERE r.login IS NULL) AS mr,
+              {", ".join(same)}
+       FROM (SELECT * FROM rs WHERE login IN (SELECT login FROM profiles)) r FULL OUTER JOIN s1 s ON r.login = s.login),
+sector_rows AS ({unpivot}),
+stored_logins AS (SELECT DISTINCT login FROM geo_assignments WHERE login IS NOT NULL),
+presence AS (SELECT p.login AS pl, g.login AS gl FROM profiles p FULL OUTER JOIN stored_logins g ON p.login = g.login),
+compared AS (SELECT pl AS login FROM presence WHERE pl IS NOT NULL AND gl IS NOT NULL),
+stored_long AS (SELECT DISTINCT * FROM ({geo_unpivot}) WHERE country IS NOT NULL AND country <> '' AND country <> 'NA'),
+rebuilt_long AS (SELECT DISTINCT login, source, country FROM rc),
+differing AS (
+  SELECT DISTINCT coalesce(a.login, b.login) AS login, coalesce(a.source, b.source) AS source
+  FROM (SELECT * FROM rebuilt_long WHERE login IN (SELECT login FROM compared)) a
+  FULL OUTER JOIN (SELECT * FROM stored_long WHERE login IN (SELECT login FROM compared)) b
+    ON a.login = b.login AND a.source = b.source AND a.country = b.country
+  WHERE a.login IS NULL OR b.login IS NULL),
+gcounts AS (SELECT count(*) FILTER (WHERE pl IS NOT NULL AND gl IS NOT NULL) AS n,
+                   count(*) FILTER (WHERE gl IS NULL) AS ms, count(*) FILTER (WHERE pl IS NULL) AS mr FROM presence),
+country_rows AS (
+  SELECT 'country' AS output, 'country_' || s.source AS "column", g.n,
+         g.n - coalesce((SELECT count(*) FROM differing d WHERE d.source = s.source), 0) AS n_equal, g.ms, g.mr
+  FROM (SELECT unnest(['location', 'bio', 'socialaccounts', 'email']) AS source) s, gcounts g)
+SELECT output, "column", CAST(n AS BIGINT) AS n_compared, CAST(n_equal AS BIGINT) AS n_equal,
+       CASE WHEN n = 0 THEN NULL ELSE n_equal / n END AS agreement,
+       CAST(ms AS BIGINT) AS n_missing_stored, CAST(mr AS BIGINT) AS n_missing_rebuilt
+FROM (SELECT * FROM sector_rows UNION ALL SELECT * FROM country_rows)
+"""
+
+
+# Agreement of rebuilt sector and country attribution with the stored outputs, per column.
+DETECTOR_PARITY_SQL = _detector_parity_sql()
