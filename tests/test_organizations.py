@@ -197,3 +197,78 @@ def test_alias_groups_cover_every_profile_once(spark, tiny):
     out = alias_groups(profiles)
     assert out.count() == profiles.count() == out.select("login").distinct().count()
     assert out.where(F.col("group_id") > F.col("login")).count() == 0
+
+
+def levenshtein(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def brute_force_variants(counts):
+    """All-pairs form of the variant rules over normalized texts: {text: (n, dotted)}."""
+    from itertools import combinations
+
+    from sectorscope.plans.organizations import INITIALS_STOPWORDS
+
+    kinds = ["spacing", "typo", "short_word", "first_word", "initials"]
+    found = {}
+
+    def add(x, y, kind):
+        key = (min(x, y), max(x, y))
+        if key not in found or kinds.index(kind) < kinds.index(found[key]):
+            found[key] = kind
+
+    groups = collections.defaultdict(list)
+    for t in counts:
+        groups[t.replace(" ", "")].append(t)
+    for members in groups.values():
+        hub = max(members, key=lambda t: (counts[t][0], -len(t), t))
+        for t in members:
+            if t != hub:
+                add(hub, t, "spacing")
+    for a, b in combinations(sorted(counts), 2):
+        sa, sb = a.replace(" ", ""), b.replace(" ", "")
+        if sa != sb and len(sa) >= 6 and len(sb) >= 6 and levenshtein(sa, sb) <= 1:
+            add(a, b, "typo")
+        wa, wb = a.split(" "), b.split(" ")
+        if len(wa) == len(wb) >= 2:
+            diff = [i for i in range(len(wa)) if wa[i] != wb[i]]
+            if len(diff) == 1:
+                i = diff[0]
+                for short, full, st, ft in ((wa[i], wb[i], a, b), (wb[i], wa[i], b, a)):
+                    if 3 <= len(short) < len(full) and full.startswith(short) and short in counts[st][1]:
+                        add(ft, st, "short_word")
+    multi = [t for t in counts if len(t.split(" ")) >= 2]
+    single = {t for t in counts if len(t.split(" ")) == 1}
+    leads = collections.Counter(t.split(" ")[0] for t in multi)
+    for t in multi:
+        words = t.split(" ")
+        if leads[words[0]] == 1 and words[0] in single:
+            add(t, words[0], "first_word")
+        kept = [w for i, w in enumerate(words) if w not in words[:i] and w not in INITIALS_STOPWORDS]
+        initials = "".join(w[0] for w in kept)
+        if len(initials) >= 2 and initials in single:
+            add(t, initials, "initials")
+    out = set()
+    for (x, y), kind in found.items():
+        first = counts[x][0] > counts[y][0] or (counts[x][0] == counts[y][0] and x < y)
+        company, variant = (x, y) if first else (y, x)
+        out.add((company, variant, kind, levenshtein(company, variant), counts[company][0], counts[variant][0]))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_near_duplicates_equal_all_pairs_brute_force(spark, data_root, folder):
+    profiles = read_profiles(spark, os.path.join(data_root, folder))
+    mentions = organization_mentions(profiles).collect()
+    counts = {}
+    for m in mentions:
+        n, dotted = counts.get(m["text"], (0, set()))
+        counts[m["text"]] = (n + 1, dotted | set(m["dotted"]))
+    got = {tuple(r) for r in near_duplicate_companies(profiles).where(F.col("kind") != "same_normalized").collect()}
+    assert got == brute_force_variants(counts)
