@@ -51,9 +51,15 @@ def place_matches(profiles: DataFrame, place_dict: DataFrame, domain_dict: DataF
     return text.unionByName(email)
 
 
-def places_long(profiles: DataFrame, places: DataFrame, email_domains: DataFrame) -> DataFrame:
-    """One row per distinct (login, source, country): first_pos and number of match positions."""
-    matches = place_matches(profiles, place_dictionary(places), normalize_domains(email_domains))
+def places_long(profiles: DataFrame, places: DataFrame, email_domains: DataFrame, normalized: bool = False) -> DataFrame:
+    """One row per distinct (login, source, country): first_pos and number of match positions.
+
+    With ``normalized`` the dictionaries are taken as already normalized (``place_dictionary``,
+    ``normalize_domains``), as a job running many batches prepares them once.
+    """
+    if not normalized:
+        places, email_domains = place_dictionary(places), normalize_domains(email_domains)
+    matches = place_matches(profiles, places, email_domains)
     return (
         matches.repartition("login")
         .groupBy("login", "source", "country")
@@ -80,9 +86,11 @@ def supplement_us_long(long_rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return base.unionByName(added)
 
 
-def attribute_countries(profiles: DataFrame, places: DataFrame, email_domains: DataFrame) -> DataFrame:
+def attribute_countries(
+    profiles: DataFrame, places: DataFrame, email_domains: DataFrame, normalized: bool = False
+) -> DataFrame:
     """``(login, source, country, first_pos, supplemented)`` with the US supplement applied."""
-    return supplement_us_long(places_long(profiles, places, email_domains), profiles)
+    return supplement_us_long(places_long(profiles, places, email_domains, normalized), profiles)
 
 
 def _is_source(source: str):
