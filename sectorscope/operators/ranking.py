@@ -11,19 +11,25 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.session import scratch_path
 
 
-def global_rank(df: DataFrame, order_col: str, num_ranges: int | None = None) -> DataFrame:
-    """``df`` plus ``rank`` (1-based, by ``order_col`` ascending, unique ties broken by value)."""
+def global_rank(df: DataFrame, order: str | Column | list, num_ranges: int | None = None) -> DataFrame:
+    """``df`` plus ``rank``: the 1-based row number in ``order``.
+
+    ``order`` is a column name or sort expression, or a list of them (``F.desc(...)`` etc.); rows
+    equal in the whole order get consecutive ranks in no fixed order, so give a unique order for a
+    repeatable result.
+    """
     spark = df.sparkSession
+    orders = [F.col(o) if isinstance(o, str) else o for o in (order if isinstance(order, list) else [order])]
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "ranked")
     (
-        df.repartitionByRange(n_ranges, F.col(order_col))
+        df.repartitionByRange(n_ranges, *orders)
         .withColumn("_range", F.spark_partition_id())
         .write.mode("overwrite")
         .parquet(path)
@@ -35,7 +41,7 @@ def global_rank(df: DataFrame, order_col: str, num_ranges: int | None = None) ->
         offsets[rng] = total
         total += n
     offset_map = F.create_map(*[x for rng, off in offsets.items() for x in (F.lit(rng), F.lit(off))]) if offsets else None
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*orders))
     if offset_map is None:
         return ranged.drop("_range").withColumn("rank", F.lit(None).cast("long"))
     return ranged.withColumn("rank", (offset_map[F.col("_range")] + local).cast("long")).drop("_range")

@@ -8,9 +8,10 @@ aggregation: one scan of the merged table, one (single-row) result, then unpivot
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorscope.operators.ranking import global_rank
 from sectorscope.functions.text import UNITED_STATES, contains_any, is_blank, split_cell
 from sectorscope.plans.sectors import SECTORS
 
@@ -125,11 +126,11 @@ def flag_us(merged: DataFrame) -> DataFrame:
 def top_groups(df: DataFrame, key: str, count_name: str = "n_users") -> DataFrame:
     """Rows per ``key`` value (null is a group), largest first, ties by key with null last, ranked.
 
-    The rank is a window over the (small) grouped result, one row per distinct value.
+    The groups are counted with a map-side partial aggregate, then ranked by range partitions, so
+    no task has to hold every group however many distinct values the key has.
     """
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    order = Window.orderBy(F.col(count_name).desc(), F.col(key).asc_nulls_last())
-    return counted.withColumn("rank", F.row_number().over(order))
+    return global_rank(counted, [F.col(count_name).desc(), F.col(key).asc_nulls_last()])
 
 
 def top_us_government_orgs(merged: DataFrame) -> DataFrame:
@@ -149,20 +150,12 @@ def location_countries(merged: DataFrame) -> DataFrame:
 def users_by_country(merged: DataFrame) -> DataFrame:
     """Rows per location country with its share of all merged rows.
 
-    The total is a one-row aggregate folded in through a union, not a join, and both counts come
-    from one pass that is partially aggregated before the shuffle.
+    The total is a scalar subquery (one partially aggregated count, evaluated once and used as a
+    constant), so the per-country rows need neither a join nor a window over all of them.
     """
     per_country = location_countries(merged).groupBy("country").agg(F.count(F.lit(1)).alias("n_users"))
-    total = merged.agg(F.count(F.lit(1)).alias("_n"))
-    rows = per_country.select("country", "n_users", F.lit(None).cast("long").alias("_n")).unionByName(
-        total.select(F.lit(None).cast("string").alias("country"), F.lit(None).cast("long").alias("n_users"), "_n")
-    )
-    n_all = F.max("_n").over(Window.partitionBy())
-    return (
-        rows.withColumn("_total", n_all)
-        .where(F.col("n_users").isNotNull())
-        .select("country", "n_users", _pct(F.col("n_users"), F.col("_total")).alias("share"))
-    )
+    total = merged.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    return per_country.select("country", "n_users", _pct(F.col("n_users"), total).alias("share"))
 
 
 def country_sector_matrix(merged: DataFrame) -> DataFrame:

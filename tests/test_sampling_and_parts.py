@@ -97,3 +97,17 @@ def test_combine_refuses_when_nothing_committed(spark):
     root = tempfile.mkdtemp(prefix="parts-test-")
     with pytest.raises(NoPartsFound):
         PartRun(spark, root, 10).combine()
+
+
+@pytest.mark.parametrize("num_ranges", [1, 3, 7])
+def test_global_rank_by_several_keys_equals_sorted_positions(spark, num_ranges):
+    from sectorscope.operators.ranking import global_rank
+
+    # Made-up groups: repeated counts, a null key, and more groups than ranges.
+    rows = [(f"org{i % 13:02d}" if i % 17 else None, (i * 7) % 5) for i in range(60)]
+    rows = list({k: (k, n) for k, n in rows}.values())
+    df = spark.createDataFrame(rows, "key string, n int")
+    ranked = global_rank(df, [F.col("n").desc(), F.col("key").asc_nulls_last()], num_ranges=num_ranges)
+    got = [(r["key"], r["n"], r["rank"]) for r in ranked.orderBy("rank").collect()]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert got == [(k, n, i + 1) for i, (k, n) in enumerate(expected)]
