@@ -30,6 +30,20 @@ def hash_part(key: str | Column, num_parts: int) -> Column:
     return (F.pmod(F.xxhash64(key_col), F.lit(num_parts)) + 1).cast("int")
 
 
+def cluster_by_part(df: DataFrame, num_parts: int) -> DataFrame:
+    """``df`` shuffled so that each part's rows sit in a few tasks before a ``partitionBy("part")`` write.
+
+    Written as they come, every task would hold rows of every part and write one file per part:
+    tasks x parts files.  Here each part is spread over ``shuffle.partitions / num_parts`` tasks by a
+    hash of the whole row (deterministic, so a retried task gets the same rows), which caps the
+    files near ``spark.sql.shuffle.partitions`` while no part has to fit into one task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(1, n // num_parts)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != "part"]), F.lit(spread))
+    return df.repartition(max(n, num_parts), F.col("part"), salt)
+
+
 class PartRun:
     """Folder layout of one resumable job below ``root``.
 
@@ -64,7 +78,8 @@ class PartRun:
         if rows:
             return self.spark.read.parquet(rows[0]["path"])
         path = f"{self.root}/input/{uuid.uuid4().hex[:12]}"
-        df.withColumn("part", part_col).write.mode("overwrite").partitionBy("part").parquet(path)
+        staged = cluster_by_part(df.withColumn("part", part_col), self.num_parts)
+        staged.write.mode("overwrite").partitionBy("part").parquet(path)
         self.log.append([("input", None, path, None, 0)])
         return self.spark.read.parquet(path)
 
@@ -99,6 +114,7 @@ class PartRun:
             batch = todo[start : start + parts_per_batch]
             batch_id = "b" + uuid.uuid4().hex[:12]  # non-numeric, so partition discovery keeps it text
             out = transform(staged.where(F.col("part").isin(batch)))
+            out = cluster_by_part(out, len(batch))
             out.write.mode("overwrite").partitionBy("part").parquet(f"{self.parts_root}/batch={batch_id}")
             self.log.append([("part", p, None, batch_id, len(done) + len(newly) + i) for i, p in enumerate(batch)])
             newly.extend(batch)
