@@ -111,3 +111,20 @@ def test_global_rank_by_several_keys_equals_sorted_positions(spark, num_ranges):
     got = [(r["key"], r["n"], r["rank"]) for r in ranked.orderBy("rank").collect()]
     expected = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
     assert got == [(k, n, i + 1) for i, (k, n) in enumerate(expected)]
+
+
+def test_part_files_stay_near_shuffle_partitions(spark):
+    import glob
+
+    # Made-up keys spread over many input tasks: unclustered, every task would write every part.
+    df = spark.range(0, 4000, numPartitions=32).select(F.format_string("user%05d", "id").alias("login"), "id")
+    root = tempfile.mkdtemp(prefix="parts-test-")
+    run = PartRun(spark, root, 10)
+    run.run(df, lambda rows: rows, key="login", parts_per_batch=10)
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for folder in ("input", "parts"):
+        files = glob.glob(os.path.join(root, folder, "*", "part=*", "*.parquet"))
+        assert 10 <= len(files) <= max(shuffle_partitions, 10)
+    combined = run.combine()
+    assert combined.count() == 4000
+    assert combined.select("login").distinct().count() == 4000
