@@ -91,19 +91,23 @@ class PartRun:
         part_col: Column | None = None,
         parts_per_batch: int = 10,
         stop_after: int | None = None,
+        start_at: int = 1,
     ) -> list[int]:
-        """Process every uncommitted part; return the parts committed by this call.
+        """Process every uncommitted part from ``start_at`` on; return the parts committed by this call.
 
         ``transform`` maps the rows of some parts (with their ``part`` column) to output rows that
         keep ``part``.  ``stop_after`` ends the run once that many parts are committed in total,
-        which is how an interrupted run is reproduced.
+        which is how an interrupted run is reproduced.  ``start_at`` leaves the parts below it for
+        another call, e.g. to restart by hand from the part where a failed run stopped.
         """
         if part_col is None:
             if key is None:
                 raise ValueError("give key or part_col")
             part_col = hash_part(key, self.num_parts)
         done = self.committed()
-        todo = [p for p in range(1, self.num_parts + 1) if p not in done]
+        if not 1 <= start_at <= self.num_parts:
+            raise ValueError(f"start_at must be within 1..{self.num_parts}")
+        todo = [p for p in range(start_at, self.num_parts + 1) if p not in done]
         if stop_after is not None:
             todo = todo[: max(0, stop_after - len(done))]
         if not todo:

@@ -128,3 +128,20 @@ def test_part_files_stay_near_shuffle_partitions(spark):
     combined = run.combine()
     assert combined.count() == 4000
     assert combined.select("login").distinct().count() == 4000
+
+
+def test_parts_started_at_a_given_part_then_completed_equal_one_shot(spark, tiny):
+    root = tempfile.mkdtemp(prefix="parts-test-")
+    attribution.run_country_parts(spark, tiny, root, num_parts=10, parts_per_batch=3, start_at=6)
+    assert sorted(PartRun(spark, root, 10).committed()) == [6, 7, 8, 9, 10]
+    run = attribution.run_country_parts(spark, tiny, root, num_parts=10, parts_per_batch=3)
+    assert sorted(run.committed()) == list(range(1, 11))
+    got = sorted(tuple(r) for r in run.combine().select(*ROW_COLUMNS).collect())
+    assert got == one_shot_rows(spark, tiny)
+
+
+def test_start_at_outside_the_parts_is_refused(spark):
+    root = tempfile.mkdtemp(prefix="parts-test-")
+    df = spark.range(10).select(F.col("id").cast("string").alias("login"))
+    with pytest.raises(ValueError):
+        PartRun(spark, root, 5).run(df, lambda rows: rows, key="login", start_at=6)
