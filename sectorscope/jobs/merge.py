@@ -147,8 +147,16 @@ def run_merge(spark: SparkSession, tables_dir: str, out_root: str) -> tuple[Data
     return result, report
 
 
-def merge_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated merge of profiles, sector rows and country rows, written and read back."""
+def merge_attributions(spark: SparkSession, tables_dir: str, validate: bool = True) -> DataFrame:
+    """Merge of profiles, sector rows and country rows into one row per profile.
+
+    With ``validate`` (the default) the merge is checked and written: key counts are logged,
+    null-login country rows are quarantined, and an orphan login or a row-count mismatch raises.
+    Without it the result is the same rows as a lazy plan that runs no check, for callers that
+    compose it into a larger job over inputs they already trust.
+    """
+    if not validate:
+        return merged(spark, tables_dir)
     result, _ = run_merge(spark, tables_dir, scratch_path(spark, "merge"))
     return result
 

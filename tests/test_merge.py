@@ -78,3 +78,14 @@ def test_validated_merge_refuses_orphan_logins(spark):
     rows = mp.cogrouped(profiles, sectors, geo)
     with pytest.raises(CheckFailed):
         assert_empty(rows.where(~F.col("_in_profiles")), "orphans")
+
+
+def test_unvalidated_merge_is_lazy_and_equal_to_validated(spark, tiny):
+    from sectorscope.jobs.merge import merge_attributions
+
+    lazy = merge_attributions(spark, tiny, validate=False)
+    checked = merge_attributions(spark, tiny)
+    assert sorted(lazy.columns) == sorted(checked.columns)
+    cols = sorted(checked.columns)
+    assert lazy.select(*cols).exceptAll(checked.select(*cols)).count() == 0
+    assert checked.select(*cols).exceptAll(lazy.select(*cols)).count() == 0
