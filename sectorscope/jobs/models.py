@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorscope.jobs.common import Tables
 from sectorscope.plans import classifiers, countries
-from sectorscope.session import scratch_path
+from sectorscope.session import ensure_checkpoint_dir, scratch_path
 
 QUALITY_SCHEMA = (
     "model string, model_path string, n_train bigint, n_test bigint, held_out_accuracy double, "
@@ -48,7 +48,9 @@ def sector_classifier_quality(spark: SparkSession, tables_dir: str) -> DataFrame
 def _train_bio(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
     profiles = t.profiles()
-    rows = countries.attribute_countries(profiles, t.places(), t.email_domains())
+    # The rule countries teach the model and pick the profiles to predict: computed once.
+    ensure_checkpoint_dir(spark)
+    rows = countries.attribute_countries(profiles, t.places(), t.email_domains()).checkpoint(eager=True)
     model, classes, ev = classifiers.train_bio_country_classifier(profiles, rows)
     path = scratch_path(spark, "bio-country-classifier")
     model.write().overwrite().save(path)

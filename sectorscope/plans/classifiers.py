@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.text import as_col, email_domain, tokens
+from sectorscope.session import ensure_checkpoint_dir
 
 SECTOR_LABELS = ["academic", "business", "government", "nonprofit", "none"]
 SEED = 42
@@ -117,7 +118,10 @@ def _evaluate(predictions: DataFrame, label_names: Column) -> tuple[float | None
 
 def train_sector_classifier(profiles: DataFrame, reviews: DataFrame, seed: int = SEED) -> tuple[PipelineModel, Evaluation]:
     """Fit on four fifths of the labelled profiles; evaluate on the held-out fifth."""
-    labelled = latest_review_labels(reviews, profiles).join(sector_features(profiles), "login")
+    # Written once to the shared checkpoint folder: the fit, the held-out score and the count all
+    # read it, instead of each repeating the review window and the profile join.
+    ensure_checkpoint_dir(profiles.sparkSession)
+    labelled = latest_review_labels(reviews, profiles).join(sector_features(profiles), "login").checkpoint(eager=True)
     test_flag = held_out("login", seed)
     train, test = labelled.where(~test_flag), labelled.where(test_flag)
     model = sector_pipeline().fit(train)
@@ -176,7 +180,8 @@ def train_bio_country_classifier(
     known = rule_countries(country_rows).where(F.size("countries") == 1).select(
         "login", F.element_at("countries", 1).alias("country")
     )
-    labelled = known.join(bio_features(profiles), "login")
+    ensure_checkpoint_dir(profiles.sparkSession)
+    labelled = known.join(bio_features(profiles), "login").checkpoint(eager=True)
     classes = [r["country"] for r in labelled.select("country").distinct().orderBy("country").collect()]
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("country")) - 1
     labelled = labelled.withColumn("label", index.cast("double"))
