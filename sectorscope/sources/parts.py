@@ -30,18 +30,19 @@ def hash_part(key: str | Column, num_parts: int) -> Column:
     return (F.pmod(F.xxhash64(key_col), F.lit(num_parts)) + 1).cast("int")
 
 
-def cluster_by_part(df: DataFrame, num_parts: int) -> DataFrame:
+def cluster_by_part(df: DataFrame, num_parts: int, key: str | None = None) -> DataFrame:
     """``df`` shuffled so that each part's rows sit in a few tasks before a ``partitionBy("part")`` write.
 
     Written as they come, every task would hold rows of every part and write one file per part:
-    tasks x parts files.  Here each part is spread over ``shuffle.partitions / num_parts`` tasks by a
-    hash of the whole row (deterministic, so a retried task gets the same rows), which caps the
-    files near ``spark.sql.shuffle.partitions`` while no part has to fit into one task.
+    tasks x parts files.  Here each part is spread over ``shuffle.partitions / num_parts`` tasks by
+    a salt, which caps the files near ``spark.sql.shuffle.partitions`` while no part has to fit into
+    one task.  The salt is a hash of ``key`` when the rows carry it, else the input task's partition
+    id; both give a retried task the same rows, and neither depends on the column types.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = max(1, n // num_parts)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != "part"]), F.lit(spread))
-    return df.repartition(max(n, num_parts), F.col("part"), salt)
+    seed = F.xxhash64(F.col(key)) if key is not None and key in df.columns else F.spark_partition_id()
+    return df.repartition(max(n, num_parts), F.col("part"), F.pmod(seed, F.lit(spread)))
 
 
 class PartRun:
@@ -72,13 +73,13 @@ class PartRun:
                 done[row["part"]] = (row["version"], row["tag"])
         return {part: tag for part, (_, tag) in done.items()}
 
-    def staged_input(self, df: DataFrame, part_col: Column) -> DataFrame:
+    def staged_input(self, df: DataFrame, part_col: Column, key: str | None = None) -> DataFrame:
         """The input partitioned by part, staged on the first run and reused by every restart."""
         rows = self.log.entries().where(F.col("kind") == "input").limit(1).collect()
         if rows:
             return self.spark.read.parquet(rows[0]["path"])
         path = f"{self.root}/input/{uuid.uuid4().hex[:12]}"
-        staged = cluster_by_part(df.withColumn("part", part_col), self.num_parts)
+        staged = cluster_by_part(df.withColumn("part", part_col), self.num_parts, key)
         staged.write.mode("overwrite").partitionBy("part").parquet(path)
         self.log.append([("input", None, path, None, 0)])
         return self.spark.read.parquet(path)
@@ -112,13 +113,13 @@ class PartRun:
             todo = todo[: max(0, stop_after - len(done))]
         if not todo:
             return []
-        staged = self.staged_input(df, part_col)
+        staged = self.staged_input(df, part_col, key)
         newly = []
         for start in range(0, len(todo), parts_per_batch):
             batch = todo[start : start + parts_per_batch]
             batch_id = "b" + uuid.uuid4().hex[:12]  # non-numeric, so partition discovery keeps it text
             out = transform(staged.where(F.col("part").isin(batch)))
-            out = cluster_by_part(out, len(batch))
+            out = cluster_by_part(out, len(batch), key)
             out.write.mode("overwrite").partitionBy("part").parquet(f"{self.parts_root}/batch={batch_id}")
             self.log.append([("part", p, None, batch_id, len(done) + len(newly) + i) for i, p in enumerate(batch)])
             newly.extend(batch)

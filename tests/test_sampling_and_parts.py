@@ -145,3 +145,15 @@ def test_start_at_outside_the_parts_is_refused(spark):
     df = spark.range(10).select(F.col("id").cast("string").alias("login"))
     with pytest.raises(ValueError):
         PartRun(spark, root, 5).run(df, lambda rows: rows, key="login", start_at=6)
+
+
+def test_parts_of_rows_with_a_map_column_given_only_a_part_column(spark):
+    df = spark.range(0, 500, numPartitions=16).select(
+        F.col("id").cast("string").alias("login"), F.create_map(F.lit("k"), F.col("id")).alias("attrs")
+    )
+    root = tempfile.mkdtemp(prefix="parts-test-")
+    run = PartRun(spark, root, 7)
+    run.run(df, lambda rows: rows, part_col=F.pmod(F.crc32("login"), F.lit(7)) + 1)
+    got = run.combine()
+    assert got.count() == 500
+    assert got.where(F.col("attrs")["k"].cast("string") != F.col("login")).count() == 0
