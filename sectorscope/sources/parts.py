@@ -41,7 +41,8 @@ def cluster_by_part(df: DataFrame, num_parts: int, key: str | None = None) -> Da
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = max(1, n // num_parts)
-    seed = F.xxhash64(F.col(key)) if key is not None and key in df.columns else F.spark_partition_id()
+    # The key's hash is taken with another seed than the part's, so the salt is independent of it.
+    seed = F.xxhash64(F.lit("salt"), F.col(key)) if key is not None and key in df.columns else F.spark_partition_id()
     return df.repartition(max(n, num_parts), F.col("part"), F.pmod(seed, F.lit(spread)))
 
 
