@@ -22,10 +22,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from sectorscope.llm.arrow import only
+from sectorscope.llm.arrow import in_slices, only
 from sectorscope.llm.tokens import MAX_PIECES, SPLIT
 
-MAX_STATES = 200_000
+MAX_STATES = 100_000
 NEVER = 1 << 40
 START = (-1, b"", ())
 ENCODED_SCHEMA = "doc_id long, ids array<int>"
@@ -148,7 +148,7 @@ def encoding(ranks_file: str, split: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer, pieces_of = MergeTransducer(read_ranks(ranks_file)), regex.compile(split).findall
         known: dict[str, bytes] = {}
-        for batch in batches:
+        for batch in in_slices(batches):
             cells = []
             for text in batch.column("text").to_pylist():
                 pieces = pieces_of(text or "")
@@ -182,7 +182,7 @@ class StreamDecoder:
 def decoding(ranks_file: str, block: int = 65536):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: token for token, rank in read_ranks(ranks_file).items()}
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, ids = [], batch.column("ids")
             flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
             for start, end in zip(ends, ends[1:]):

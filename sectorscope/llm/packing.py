@@ -23,7 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorscope.llm.arrow import in_slices
 from sectorscope.llm.tokens import BytePairFile
+from sectorscope.operators.sizing import broadcast_if_small
 from sectorscope.session import scratch_path
 from sectorscope.sources.tables import write_and_reload
 
@@ -40,7 +42,7 @@ def tokenizing(tokenizer_file: str, end_id: int):
         encoder = BytePairFile(tokenizer_file)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, before = TaskContext.get().partitionId(), np.zeros(MAX_QUEUES, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [encoder.encode(t or "") + end for t in batch.column("text").to_pylist()]
             queues = batch.column("queue").to_pylist()
             counts = [len(i) // encoder.dtype.itemsize for i in ids]
@@ -73,7 +75,7 @@ def cutting(totals: list[int], filler: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = [q for q in range(len(totals)) if q != filler] + [filler]  # the filler lies last, before any padding
-        for batch in batches:
+        for batch in in_slices(batches):
             rows: list[tuple] = []
             queue, at = batch.column("queue").to_numpy(), batch.column("at").to_numpy()
             sizes, docs = batch.column("n_tokens").to_numpy(), batch.column("doc_id").to_pylist()
@@ -141,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = WINDOW, e
         totals[row["queue"]] = row["n"]
     filler = max(range(MAX_QUEUES), key=lambda q: totals[q])
     totals[filler] += -sum(totals) % length  # padding: stands in the largest queue behind its last document
-    placed = tokens.join(bases, ["queue", "part"]).select(
+    placed = tokens.join(broadcast_if_small(bases), ["queue", "part"]).select(
         "doc_id", "queue", (F.col("base") + F.col("before")).alias("at"), "n_tokens", "ids"
     )
     return placed.mapInArrow(cutting(totals, filler, length), PIECE_SCHEMA)
