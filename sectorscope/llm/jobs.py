@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm import bpe, chat, exact_dedup, packing
+from sectorscope.llm import bpe, chat, exact_dedup, language_id, packing, personal_data, quality_rules, secret_scan
 from sectorscope.sources.tables import read_table
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -51,3 +51,31 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Formatted conversations, summed up by what can be read back from them: the turns, and the text to be learned."""
     return chat.read_back(chat.format_conversations(turns, tokenizer_file(BYTE_PAIR_FILE)))
+
+
+def is_held_out(doc_id: str = "doc_id"):
+    """A quarter of all documents, by a checksum of their id, is never learned from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    net = language_id.learn(docs.where(~is_held_out()).select("doc_id", "text", "lang"))
+    found = language_id.identify(docs, net)
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets."""
+    return secret_scan.summed_up(secret_scan.find_secrets(read_table(spark, tables_dir, "documents")))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.summed_up(personal_data.find_personal_data(read_table(spark, tables_dir, "documents")))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition counts, distances from the language's usual text, and the verdict for every document."""
+    return quality_rules.judge(read_table(spark, tables_dir, "documents"))
