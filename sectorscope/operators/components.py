@@ -1,14 +1,13 @@
 """Connected components of an edge list, as rounds of joins and aggregations.
 
-Each node starts labelled by itself.  A round gives every node the smallest label among itself and
-its neighbours (a join on the edge list and a partial ``min`` aggregation, so a node with millions
-of edges is combined map-side and never collected into one task), then lets every node jump to the
-label of its label (pointer jumping, one more join), which shortens long chains geometrically.
-Labels only decrease and always name a node of the same component; the fixed point, where no label
-changes, gives every node of a component the same label: the component's smallest node.
-
-Each round's labels are checkpointed into the session's checkpoint folder, so the lineage stays one
-round deep and a lost executor recomputes at most one round.
+Each node starts labelled by itself.  In a round every node takes the smallest label among itself and its
+neighbours, hands it on to the node that its old label names, and then takes the label of its label.  The
+second step lets whole trees move at once, so the rounds grow with the logarithm of the longest path, in
+whatever order its nodes are numbered.  Labels only decrease and always name a node of the same component;
+when none changes, each node has its component's smallest node.
+
+All minima are partial aggregations, so a node with millions of edges is combined where it is read.  Each
+round's labels are checkpointed into the session's checkpoint folder: the lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -18,51 +17,32 @@ from pyspark.sql import functions as F
 
 from sectorscope.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
-
-class NotConverged(RuntimeError):
-    """Labels still changed after the allowed number of rounds."""
 
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node named in ``edges``; component = smallest node in it.
 
     ``edges`` are undirected; self-loops are allowed and are the way to add an isolated node.  Node
     ids may be of any orderable type.  Null endpoints are ignored.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    # Both directions plus a self-loop per node, so that a node's own label takes part in its min.
-    both = (
-        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .unionByName(pairs.select(F.col("a"), F.col("a").alias("b")))
-        .unionByName(pairs.select(F.col("b").alias("a"), F.col("b")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    # Both directions plus a self-loop per node, so that a node's own label takes part in its minimum.
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+                   F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))
+    both = pairs.select(F.inline(ends)).distinct().checkpoint(eager=True)
     labels = both.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "node").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("label"))
-            .withColumnRenamed("a", "node")
+    while True:
+        smallest = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("new"))
+        told = smallest.join(labels, smallest["a"] == labels["node"]).select(
+            F.inline(F.array(F.struct(F.col("node"), F.col("new").alias("label")), F.struct(F.col("label").alias("node"), F.col("new").alias("label"))))
         )
+        told = told.groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
-            neighbour_min.alias("n")
-            .join(neighbour_min.alias("p"), F.col("n.label") == F.col("p.node"))
-            .select(F.col("n.node").alias("node"), F.col("p.label").alias("label"))
+            told.alias("n")
+            .join(told.alias("p"), F.col("n.label") == F.col("p.node"))
+            .join(labels.alias("old"), F.col("n.node") == F.col("old.node"))
+            .select(F.col("n.node").alias("node"), F.col("p.label").alias("label"), (F.col("p.label") != F.col("old.label")).alias("moved"))
         ).checkpoint(eager=True)
-        changed = (
-            jumped.alias("new")
-            .join(labels.alias("old"), "node")
-            .where(F.col("new.label") != F.col("old.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where("moved").isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise NotConverged(f"labels still changing after {max_rounds} rounds")
