@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm import bpe, chat, exact_dedup, language_id, packing, personal_data, quality_rules, secret_scan
+from sectorscope.llm import (
+    bpe, chat, exact_dedup, language_id, ngram_join, packing, personal_data, quality_model, quality_rules, secret_scan,
+)
 from sectorscope.sources.tables import read_table
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +81,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts, distances from the language's usual text, and the verdict for every document."""
     return quality_rules.judge(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.75 or more."""
+    return ngram_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled good, and whether it is kept."""
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
+    return quality_model.classify(read_table(spark, tables_dir, "documents"), trusted)
