@@ -169,10 +169,14 @@ def verifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The linked pairs among ``pairs`` (``a, b``).  Sets move once, to the other side of their pair."""
-    ours = broadcast_if_small(pairs).join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("other")), "b")
-    both = ours.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("one")), "a")
+def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The linked pairs among ``pairs`` (``a, b``).  Whole sets are made again from one text of each class in a pair."""
+    classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sketches.select("class", "doc_id"), "class")
+    chosen = docs.join(broadcast_if_small(classes), "doc_id").select("class", "text")
+    sets = write_and_reload(chosen.mapInArrow(whole_sets, "class long, shingles binary"), scratch_path(docs.sparkSession, "sets"))
+    heads = sets.join(broadcast_if_small(pairs.select(F.col("a").alias("class")).distinct()), "class", "left_semi")
+    ours = sets.select(F.col("class").alias("b"), F.col("shingles").alias("other")).join(broadcast_if_small(pairs), "b")
+    both = ours.join(heads.select(F.col("class").alias("a"), F.col("shingles").alias("one")), "a")
     return both.select("a", "b", "one", "other").mapInArrow(verifying, "a long, b long")
 
 
@@ -199,31 +203,28 @@ def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .where(F.col("hub") < F.col("last")).select("subset", "class", "hub").distinct(),
         scratch_path(spark, "subsets"),
     )
-    # One document of each class that may have a link; its whole set is made again from its text.
     sketches = classes.groupBy("class").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in classes.columns[2:]])
     sketches = write_and_reload(sketches.join(shared.select("class").distinct(), "class"), scratch_path(spark, "sketches"))
-    chosen = docs.join(broadcast_if_small(sketches.select("class", "doc_id")), "doc_id").select("class", "text")
-    sets = write_and_reload(chosen.mapInArrow(whole_sets, "class long, shingles binary"), scratch_path(spark, "sets"))
 
     # First each class with the one that heads most of its groups.
     votes = shared.where(F.col("class") != F.col("hub")).groupBy("class", "hub").count()
     stars = votes.groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
     stars = possible(stars.select(F.col("hub").alias("a"), F.col("class").alias("b")), sketches)
-    first = write_and_reload(verified(stars, sets), scratch_path(spark, "links"))
-    labels = connected_components(first, "a", "b")
+    first = write_and_reload(verified(stars, docs, sketches), scratch_path(spark, "links"))
     # Then all classes of a group that are still apart: those outside its largest component with all others.
-    placed = shared.join(labels, shared["class"] == labels["node"], "left").select(
-        "subset", "class", F.coalesce("component", "class").alias("component")
-    )
+    labels = sketches.select("class", "n_shingles").join(connected_components(first, "a", "b"), F.col("class") == F.col("node"), "left")
+    labels = labels.select("class", "n_shingles", F.coalesce("component", "class").alias("component"))
+    placed = shared.select("subset", "class").join(broadcast_if_small(labels), "class").repartition("subset")
     parts = placed.groupBy("subset", "component").count().groupBy("subset").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
     )
-    mixed_groups = placed.join(parts.where(F.col("parts") > 1), "subset").select("subset", "class", "component", "largest")
-    apart = mixed_groups.where(F.col("component") != F.col("largest")).alias("x").join(mixed_groups.alias("y"), "subset").where(
-        F.col("x.component") != F.col("y.component")
+    outside = placed.join(parts.where(F.col("parts") > 1), "subset").where(F.col("component") != F.col("largest"))
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    apart = outside.alias("x").join(placed.alias("y"), "subset").where(
+        (F.col("x.component") != F.col("y.component")) & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
     )
     pairs = apart.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-    return first.unionByName(verified(possible(pairs, sketches), sets))
+    return first.unionByName(verified(possible(pairs, sketches), docs, sketches))
 
 
 def possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
