@@ -150,13 +150,37 @@ def indexing(common: np.ndarray, counts: np.ndarray):
     return run
 
 
+def parities(found: np.ndarray) -> bytes:
+    """A parity sketch with two to four bits a shingle: 1/32 of the set's own size."""
+    size = max(8, 1 << int(2 * len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch as it would be with ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, size), axis=0)
+
+
 def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, sets in sets_in(batches):
         yield pa.RecordBatch.from_arrays(
-            [batch.column("class"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["class", "shingles"]
+            [batch.column("class"), *[pa.array(c, pa.binary()) for c in ([parities(s) for s in sets], [s.tobytes() for s in sets])]],
+            names=["class", "parities", "shingles"],
         )
 
 
+def sifting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs with their sketches -> those whose sketches differ in no more bits than linked sets may in shingles."""
+    for batch in batches:
+        near = []
+        for one, other, total in zip(*[batch.column(c).to_pylist() for c in ("one", "other", "total")]):
+            size = min(len(one), len(other))
+            differing = int(np.bitwise_count(folded(one, size) ^ folded(other, size)).sum())
+            near.append(differing * (100 + PERCENT) <= total * (100 - PERCENT))
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
 def verifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of whole sets -> those linked."""
     for batch in in_slices(batches, 200):
@@ -174,10 +198,16 @@ def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFram
     classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sketches.select("class", "doc_id"), "class")
     chosen = docs.join(broadcast_if_small(classes), "doc_id").select("class", "text")
     sets = write_and_reload(chosen.mapInArrow(whole_sets, "class long, shingles binary"), scratch_path(docs.sparkSession, "sets"))
+    near = with_both(pairs, sets, "parities", F.octet_length("shingles") / 8).mapInArrow(sifting, "a long, b long").checkpoint(eager=True)
+    return with_both(near, sets, "shingles", F.lit(0)).mapInArrow(verifying, "a long, b long")
+
+
+def with_both(pairs: DataFrame, sets: DataFrame, column: str, size: Column) -> DataFrame:
+    """``a, b`` with the column of both classes (``one, other``) and their sizes' sum; only heads of pairs are shuffled twice."""
     heads = sets.join(broadcast_if_small(pairs.select(F.col("a").alias("class")).distinct()), "class", "left_semi")
-    ours = sets.select(F.col("class").alias("b"), F.col("shingles").alias("other")).join(broadcast_if_small(pairs), "b")
-    both = ours.join(heads.select(F.col("class").alias("a"), F.col("shingles").alias("one")), "a")
-    return both.select("a", "b", "one", "other").mapInArrow(verifying, "a long, b long")
+    ours = sets.select(F.col("class").alias("b"), F.col(column).alias("other"), size.alias("m")).join(broadcast_if_small(pairs), "b")
+    both = ours.join(heads.select(F.col("class").alias("a"), F.col(column).alias("one"), size.alias("n")), "a")
+    return both.select("a", "b", "one", "other", (F.col("n") + F.col("m")).cast("long").alias("total"))
 
 
 def may_link(a: str, b: str) -> Column:
