@@ -49,6 +49,8 @@ MAX_COMMON = 2**20  # the most frequent ones that tasks know; it affects speed,
 SKETCH = 8  # 64-bit words
 CLASS_SCHEMA = f"doc_id long, class long, n_shingles long, {', '.join(f's{i} long' for i in range(SKETCH))}"
 
+SET_SCHEMA = "class long, size long, parities binary, shingles binary"
+
 
 def sets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in in_slices(batches):
@@ -165,8 +167,9 @@ def folded(sketch: bytes, size: int) -> np.ndarray:
 def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, sets in sets_in(batches):
         yield pa.RecordBatch.from_arrays(
-            [batch.column("class"), *[pa.array(c, pa.binary()) for c in ([parities(s) for s in sets], [s.tobytes() for s in sets])]],
-            names=["class", "parities", "shingles"],
+            [batch.column("class"), pa.array([len(s) for s in sets], pa.int64()), pa.array([parities(s) for s in sets], pa.binary()),
+             pa.array([s.tobytes() for s in sets], pa.binary())],
+            names=["class", "size", "parities", "shingles"],
         )
 
 
@@ -197,17 +200,17 @@ def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFram
     """The linked pairs among ``pairs`` (``a, b``).  Whole sets are made again from one text of each class in a pair."""
     classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sketches.select("class", "doc_id"), "class")
     chosen = docs.join(broadcast_if_small(classes), "doc_id").select("class", "text")
-    sets = write_and_reload(chosen.mapInArrow(whole_sets, "class long, shingles binary"), scratch_path(docs.sparkSession, "sets"))
-    near = with_both(pairs, sets, "parities", F.octet_length("shingles") / 8).mapInArrow(sifting, "a long, b long").checkpoint(eager=True)
-    return with_both(near, sets, "shingles", F.lit(0)).mapInArrow(verifying, "a long, b long")
+    sets = write_and_reload(chosen.mapInArrow(whole_sets, SET_SCHEMA), scratch_path(docs.sparkSession, "sets"))
+    near = with_both(pairs, sets, "parities").mapInArrow(sifting, "a long, b long").checkpoint(eager=True)
+    return with_both(near, sets, "shingles").mapInArrow(verifying, "a long, b long")
 
 
-def with_both(pairs: DataFrame, sets: DataFrame, column: str, size: Column) -> DataFrame:
+def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """``a, b`` with the column of both classes (``one, other``) and their sizes' sum; only heads of pairs are shuffled twice."""
     heads = sets.join(broadcast_if_small(pairs.select(F.col("a").alias("class")).distinct()), "class", "left_semi")
-    ours = sets.select(F.col("class").alias("b"), F.col(column).alias("other"), size.alias("m")).join(broadcast_if_small(pairs), "b")
-    both = ours.join(heads.select(F.col("class").alias("a"), F.col(column).alias("one"), size.alias("n")), "a")
-    return both.select("a", "b", "one", "other", (F.col("n") + F.col("m")).cast("long").alias("total"))
+    ours = sets.select(F.col("class").alias("b"), F.col(column).alias("other"), F.col("size").alias("m")).join(broadcast_if_small(pairs), "b")
+    both = ours.join(heads.select(F.col("class").alias("a"), F.col(column).alias("one"), F.col("size").alias("n")), "a")
+    return both.select("a", "b", "one", "other", (F.col("n") + F.col("m")).alias("total"))
 
 
 def may_link(a: str, b: str) -> Column:
