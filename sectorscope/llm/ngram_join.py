@@ -43,9 +43,7 @@ PERCENT = 75
 SMALL_BANDS = {3: 1, 6: 2, 12: 3}
 FIRST_LARGE = 18
 BANDS = [*SMALL_BANDS, *(FIRST_LARGE * 4**k for k in range(24))]
-LOCALLY_COMMON = 3  # documents of a batch that share a shingle, from which on it is counted
-COMMON = 50  # documents that share a shingle, from which on it costs something
-MAX_COMMON = 2**20  # the most frequent ones that tasks know; it affects speed, never the result
+BUCKETS = 2**18  # shingles are counted by bucket; what many documents share stands out of its bucket's usual load
 SKETCH = 8  # 64-bit words
 CLASS_SCHEMA = f"doc_id long, class long, n_shingles long, {', '.join(f's{i} long' for i in range(SKETCH))}"
 
@@ -80,27 +78,26 @@ def describing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several documents of a batch share, with their number."""
-    for batch in batches:
-        sets = list(shingle_sets(text_bytes(batch.column("text"))))
-        found, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= LOCALLY_COMMON
-        yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
+    """How many shingles of all documents fall into each bucket."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for _, sets in sets_in(batches):
+        counts += np.bincount((np.concatenate(sets) & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["bucket", "n"])
+
+
+def costs_of(counts: np.ndarray) -> np.ndarray:
+    """0 for buckets with a usual load, otherwise the logarithm of the excess.  It affects speed, never the result."""
+    usual = np.median(counts)
+    excess = np.maximum(counts - usual, 0) / max(np.sqrt(usual), 1)
+    return np.where(excess < 4, 0, np.minimum(np.log2(np.maximum(excess, 1)), 60)).astype(np.uint64)
 
 
 class Index:
     """Which subsets of a set are indexed, given the shingles that very many documents share."""
 
-    def __init__(self, common: np.ndarray, counts: np.ndarray):
-        self.common = common
-        self.costs = np.append(np.log2(np.maximum(counts, 2)).astype(np.uint64), np.uint64(0))
-
-    def cost(self, found: np.ndarray) -> np.ndarray:
-        """0 for a rare shingle, otherwise the logarithm of its documents."""
-        if not len(self.common):
-            return np.zeros(len(found), np.uint64)
-        place = np.minimum(np.searchsorted(self.common, found), len(self.common) - 1)
-        return self.costs[np.where(self.common[place] == found, place, len(self.common))]
+    def __init__(self, costs: np.ndarray):
+        self.costs = costs
 
     def keys(self, found: np.ndarray) -> np.ndarray:
         size = len(found)
@@ -108,7 +105,7 @@ class Index:
             return np.zeros(0, np.uint64)
         band = int(np.searchsorted(BANDS, size, "right")) - 1
         bands = [band, band + 1] if 100 * size >= PERCENT * BANDS[band + 1] else [band]
-        costs = self.cost(found)
+        costs = self.costs[(found & np.uint64(BUCKETS - 1)).astype(np.int64)]
         return np.concatenate([self.band_keys(found, costs, b) for b in bands])
 
     def band_keys(self, found: np.ndarray, costs: np.ndarray, band: int) -> np.ndarray:
@@ -135,9 +132,9 @@ class Index:
         return np.concatenate([keys, mixed(found[np.argsort(order)[:needed]] ^ np.uint64(band + 64))])
 
 
-def indexing(common: np.ndarray, counts: np.ndarray):
+def indexing(costs: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, seen = Index(common, counts), set()
+        index, seen = Index(costs), set()
         for _, sets in sets_in(batches):
             keys, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for found in sets:
@@ -223,13 +220,10 @@ def may_link(a: str, b: str) -> Column:
 def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of classes (``a, b``) whose connected components are those of all links."""
     spark = docs.sparkSession
-    rows = (
-        docs.mapInArrow(counting, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= COMMON).orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).toPandas()
-    )
-    common, counts = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(common)
-    indexed = docs.mapInArrow(indexing(common[order], counts[order]), "subset long, class long")
+    rows = docs.mapInArrow(counting, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"]
+    indexed = docs.mapInArrow(indexing(costs_of(counts)), "subset long, class long")
     alike = Window.partitionBy("subset")
     shared = write_and_reload(
         indexed.select("subset", "class", F.min("class").over(alike).alias("hub"), F.max("class").over(alike).alias("last"))
