@@ -47,7 +47,7 @@ BUCKETS = 2**18  # shingles are counted by bucket; what many documents share sta
 SKETCH = 8  # 64-bit words
 CLASS_SCHEMA = f"doc_id long, class long, n_shingles long, {', '.join(f's{i} long' for i in range(SKETCH))}"
 
-SET_SCHEMA = "class long, size long, parities binary, shingles binary"
+SET_SCHEMA = "class long, size long, content binary"
 
 
 def sets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -161,13 +161,17 @@ def folded(sketch: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, size), axis=0)
 
 
-def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, sets in sets_in(batches):
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("class"), pa.array([len(s) for s in sets], pa.int64()), pa.array([parities(s) for s in sets], pa.binary()),
-             pa.array([s.tobytes() for s in sets], pa.binary())],
-            names=["class", "size", "parities", "shingles"],
-        )
+def sets_as(content):
+    """Batches of ``class, text`` -> each class's set, in the form that ``content`` gives it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sets in sets_in(batches):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("class"), pa.array([len(s) for s in sets], pa.int64()), pa.array([content(s) for s in sets], pa.binary())],
+                names=["class", "size", "content"],
+            )
+
+    return run
 
 
 def sifting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,19 +198,19 @@ def verifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The linked pairs among ``pairs`` (``a, b``).  Whole sets are made again from one text of each class in a pair."""
-    classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sketches.select("class", "doc_id"), "class")
-    chosen = docs.join(broadcast_if_small(classes), "doc_id").select("class", "text")
-    sets = write_and_reload(chosen.mapInArrow(whole_sets, SET_SCHEMA), scratch_path(docs.sparkSession, "sets"))
-    near = with_both(pairs, sets, "parities").mapInArrow(sifting, "a long, b long").checkpoint(eager=True)
-    return with_both(near, sets, "shingles").mapInArrow(verifying, "a long, b long")
+    """The linked pairs among ``pairs`` (``a, b``).  Only pairs that exact sketches leave open have their whole sets moved."""
+    near = with_both(pairs, docs, sketches, parities).mapInArrow(sifting, "a long, b long").checkpoint(eager=True)
+    return with_both(near, docs, sketches, np.ndarray.tobytes).mapInArrow(verifying, "a long, b long")
 
 
-def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """``a, b`` with the column of both classes (``one, other``) and their sizes' sum; only heads of pairs are shuffled twice."""
+def with_both(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, content) -> DataFrame:
+    """``a, b`` with both classes' sets (``one, other``), made again from one text of each, and their sizes' sum."""
+    classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sketches.select("class", "doc_id"), "class")
+    chosen = docs.join(broadcast_if_small(classes), "doc_id").select("class", "text")
+    sets = write_and_reload(chosen.mapInArrow(sets_as(content), SET_SCHEMA), scratch_path(docs.sparkSession, "sets"))
     heads = sets.join(broadcast_if_small(pairs.select(F.col("a").alias("class")).distinct()), "class", "left_semi")
-    ours = sets.select(F.col("class").alias("b"), F.col(column).alias("other"), F.col("size").alias("m")).join(broadcast_if_small(pairs), "b")
-    both = ours.join(heads.select(F.col("class").alias("a"), F.col(column).alias("one"), F.col("size").alias("n")), "a")
+    ours = sets.select(F.col("class").alias("b"), F.col("content").alias("other"), F.col("size").alias("m")).join(broadcast_if_small(pairs), "b")
+    both = ours.join(heads.select(F.col("class").alias("a"), F.col("content").alias("one"), F.col("size").alias("n")), "a")
     return both.select("a", "b", "one", "other", (F.col("n") + F.col("m")).alias("total"))
 
 
@@ -239,19 +243,16 @@ def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     stars = possible(stars.select(F.col("hub").alias("a"), F.col("class").alias("b")), sketches)
     first = write_and_reload(verified(stars, docs, sketches), scratch_path(spark, "links"))
     # Then all classes of a group that are still apart: those outside its largest component with all others.
-    labels = sketches.select("class", "n_shingles").join(connected_components(first, "a", "b"), F.col("class") == F.col("node"), "left")
-    labels = labels.select("class", "n_shingles", F.coalesce("component", "class").alias("component"))
-    placed = shared.select("subset", "class").join(broadcast_if_small(labels), "class").repartition("subset")
+    labels = sketches.join(connected_components(first, "a", "b"), F.col("class") == F.col("node"), "left")
+    labels = broadcast_if_small(labels.withColumn("component", F.coalesce("component", "class")).drop("node", "doc_id"))
+    placed = shared.select("subset", "class").repartition("subset").join(labels, "class")
     parts = placed.groupBy("subset", "component").count().groupBy("subset").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
     )
     outside = placed.join(parts.where(F.col("parts") > 1), "subset").where(F.col("component") != F.col("largest"))
-    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    apart = outside.alias("x").join(placed.alias("y"), "subset").where(
-        (F.col("x.component") != F.col("y.component")) & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
-    )
+    apart = outside.alias("x").join(placed.alias("y"), "subset").where((F.col("x.component") != F.col("y.component")) & may_link("x", "y"))
     pairs = apart.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-    return first.unionByName(verified(possible(pairs, sketches), docs, sketches))
+    return first.unionByName(verified(pairs.checkpoint(eager=True), docs, sketches))
 
 
 def possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
