@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorscope.jobs.common import Tables
@@ -51,7 +52,9 @@ def combine_parts(spark: SparkSession, parts_root: str, out_path: str) -> DataFr
         raise ValueError("the combined table must be written outside the parts folder")
     try:
         rows = read_parts(spark, parts_root)
-    except Exception as exc:  # no file at all: the reader cannot infer a schema
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         raise CheckFailed(f"no part found below {parts_root}") from exc
     if rows.isEmpty():
         raise CheckFailed(f"no part rows found below {parts_root}")

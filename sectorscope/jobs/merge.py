@@ -68,14 +68,19 @@ def first_per_login(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logins occurring more than once in the sector rows."""
-    return checks.duplicate_keys(Tables(spark, tables_dir).sector_assignments(), "login")
+def duplicate_keys(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Logins occurring more than once in the sector rows; ``strict`` fails when there are any."""
+    sectors = Tables(spark, tables_dir).sector_assignments()
+    if strict:
+        checks.assert_unique(sectors, "login", "sector rows")
+    return checks.duplicate_keys(sectors, "login")
 
 
-def unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geo-row logins without a profile (null login included)."""
+def unmatched_keys(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Geo-row logins without a profile (null login included); ``strict`` fails when there are any."""
     t = Tables(spark, tables_dir)
+    if strict:
+        checks.assert_all_matched(t.geo_assignments(), t.profiles(), "login", "country rows")
     return checks.unmatched_keys(t.geo_assignments(), t.profiles(), "login")
 
 

@@ -2,28 +2,23 @@
 
 Spark's CSV writer quotes its null marker when every value is quoted, and its reader forgets
 whether a value was quoted, so a real text 'NA' and a null could not be told apart.  Lines are
-therefore built with Spark expressions (quoting, doubling of inner quotes) and written as text;
-each output file starts with the header.  Reading parses whole files in Arrow batches with a small
-tokenizer that keeps the quoted/unquoted distinction, then casts to the declared schema in Spark.
+therefore built and taken apart with Spark expressions.  Every task writes one file, which starts
+with the header and holds a bounded number of rows.
 """
 
 from __future__ import annotations
 
-import re
-import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The parse functions run in Python workers; ship them by value so workers need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 NULL_TEXT = "NA"
-_FIELD = re.compile(r'"((?:[^"]|"")*)"|([^,"\r\n]*)')
+QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+RECORD = rf'(?:{QUOTED}|[^"\r\n])++'
+CELL = rf'(?:^|,)({QUOTED}|[^,"]*+)'
 
 
 def _cell(c: Column, data_type: T.DataType) -> Column:
@@ -46,67 +41,38 @@ def _header(df: DataFrame) -> str:
     return ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, max_records_per_file: int = 1_000_000) -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, rows_per_file: int = 1_000_000) -> str:
     """Write ``df`` below ``path``; every file begins with the header line.
 
     ``single_file`` gathers the rows into one file (for report-sized outputs such as a review
-    sample); otherwise each task writes its own files of at most ``max_records_per_file`` rows.
+    sample); otherwise the rows are dealt out to files of about ``rows_per_file`` rows.
     """
     header = _header(df)
     lines = csv_lines(df)
-    if single_file:
-        lines = lines.coalesce(1)
+    lines = lines.coalesce(1) if single_file else lines.repartition(1 + df.count() // rows_per_file)
 
     def with_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"line": [header]})
         yield from batches
 
     out = lines.mapInPandas(with_header, "line string")
-    out.write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", max_records_per_file).text(path)
+    # A second file of the same task would have no header, so the session's own limit is switched off.
+    out.write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
     return path
 
 
-def parse_csv_text(text: str) -> list[list[str | None]]:
-    """Records of one file: quoted fields as text ('""' -> '"'), unquoted NA as None."""
-    rows: list[list[str | None]] = []
-    row: list[str | None] = []
-    pos, n = 0, len(text)
-    while pos < n:
-        m = _FIELD.match(text, pos)
-        if m.group(1) is not None:
-            row.append(m.group(1).replace('""', '"'))
-        else:
-            raw = m.group(2)
-            row.append(None if raw == NULL_TEXT else raw)
-        pos = m.end()
-        if pos >= n:
-            break
-        ch = text[pos]
-        if ch == ",":
-            pos += 1
-            continue
-        pos += 2 if text.startswith("\r\n", pos) else 1
-        rows.append(row)
-        row = []
-    if row:
-        rows.append(row)
-    return rows
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of every CSV file below ``path`` (header skipped), cast to ``schema``."""
-    names = [f.name for f in schema.fields]
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+    files = spark.read.text(path, wholetext=True)
+    records = files.select(F.posexplode(F.regexp_extract_all("value", F.lit(RECORD), F.lit(0)))).where("pos > 0")
+    cells = records.select(F.regexp_extract_all("col", F.lit(CELL), F.lit(1)).alias("cells"))
+    return cells.select(*[_typed(_text(F.get("cells", F.lit(i))), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text in batch["value"]:
-                records = parse_csv_text(text)[1:]
-                yield pd.DataFrame(records, columns=names, dtype=object)
 
-    files = spark.read.text(path, wholetext=True)
-    raw = files.mapInPandas(parse, text_schema)
-    return raw.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+def _text(cell: Column) -> Column:
+    """A cell without its quotes; null when it is an unquoted NA."""
+    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).when(cell != NULL_TEXT, cell)
 
 
 def _typed(c: Column, data_type: T.DataType) -> Column:

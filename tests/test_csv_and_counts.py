@@ -25,9 +25,9 @@ def test_csv_na_rules_and_round_trip(spark):
 
 
 def test_csv_many_files_each_with_header(spark):
-    df = spark.createDataFrame([(f"u{i}", "x", i) for i in range(50)], DDL).repartition(4)
+    df = spark.createDataFrame([(f"u{i}", "x", i) for i in range(50)], DDL).coalesce(1)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "out")
-    write_csv(df, path)
+    write_csv(df, path, rows_per_file=10)
     files = glob.glob(os.path.join(path, "part-*"))
     assert len(files) >= 2
     assert all(open(f, encoding="utf-8").readline().rstrip("\n") == '"login","note","n"' for f in files)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sectorscope.jobs import merge
 from sectorscope.operators.checks import CheckFailed, assert_same_count, duplicate_keys, unmatched_keys
 from sectorscope.operators.collapse import collapse_values, first_per_key, record_counts
 from sectorscope.plans import merge as mp
@@ -89,3 +90,10 @@ def test_unvalidated_merge_is_lazy_and_equal_to_validated(spark, tiny):
     cols = sorted(checked.columns)
     assert lazy.select(*cols).exceptAll(checked.select(*cols)).count() == 0
     assert checked.select(*cols).exceptAll(lazy.select(*cols)).count() == 0
+
+
+def test_strict_key_checks_refuse_repeated_and_unmatched_logins(spark, odd):
+    for job in (merge.duplicate_keys, merge.unmatched_keys):
+        assert job(spark, odd).count() > 0
+        with pytest.raises(CheckFailed):
+            job(spark, odd, strict=True)

@@ -272,3 +272,14 @@ def test_near_duplicates_equal_all_pairs_brute_force(spark, data_root, folder):
         counts[m["text"]] = (n + 1, dotted | set(m["dotted"]))
     got = {tuple(r) for r in near_duplicate_companies(profiles).where(F.col("kind") != "same_normalized").collect()}
     assert got == brute_force_variants(counts)
+
+
+def test_components_of_long_paths_in_any_order(spark):
+    import random
+
+    names = list(range(300))
+    random.Random(4).shuffle(names)
+    inward = [x for pair in zip(range(150), range(299, 149, -1)) for x in pair]
+    for path in (names, inward):
+        edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+        assert {r["component"] for r in connected_components(edges).collect()} == {0}
