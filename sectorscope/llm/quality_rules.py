@@ -73,17 +73,20 @@ def chars_of(text: Column, klass: str) -> Column:
 
 def measured(docs: DataFrame) -> DataFrame:
     """Counts and both histograms of every document."""
-    text = F.col("_text")
+    text = F.col("_rare")
     texts = docs.select("doc_id", "lang", F.coalesce(docs["text"], F.lit("")).alias("_text"))
     texts = texts.withColumn("_words", F.array_remove(F.split("_text", f"[{SPACE}]+"), ""))
     texts = texts.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")))
-    common = F.create_map(*[x for lang, words in COMMON_WORDS.items() for x in (F.lit(lang), F.array(*map(F.lit, words)))])
+    # Marks, capitals and digits are few: they are counted in what is left without all else.
+    texts = texts.withColumn("_rare", F.regexp_replace("_text", rf"[a-z{SPACE}\x{{80}}-\x{{10FFFF}}]+", ""))
+    hashes = lambda words: F.array(*[F.xxhash64(F.lit(w)) for w in words])
+    common = F.create_map(*[x for lang, words in COMMON_WORDS.items() for x in (F.lit(lang), hashes(words))])
     texts = texts.withColumn("_common", common[F.col("lang")])
     counts = with_repeated_words(texts).select(
         "doc_id",
         "lang",
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, f"[{SPACE}]+", "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         chars_of(text, "#*$%&|<>").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
@@ -91,7 +94,7 @@ def measured(docs: DataFrame) -> DataFrame:
         chars_of(text, "A-Z").alias("_capitals"),
         chars_of(text, r".,;:!?'\"()\[\]{}=_/\\@+-").alias("_marks"),
         *[
-            F.coalesce(F.size("_words") - F.size(F.array_remove("_words", F.get("_common", F.lit(k)))), F.lit(0)).alias(f"_w{k}")
+            F.coalesce(F.size("_one") - F.size(F.array_remove("_one", F.get("_common", F.lit(k)))), F.lit(0)).alias(f"_w{k}")
             for k in range(10)
         ],
     )
