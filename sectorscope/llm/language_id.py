@@ -12,6 +12,7 @@ A null text, or one without a letter, is ``und`` with score 0.  When nothing is
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -43,21 +44,29 @@ class Network(NamedTuple):
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """Written into ``x`` itself."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def read_forward(text: np.ndarray, inputs: np.ndarray, states: np.ndarray, keep: list | None = None) -> np.ndarray:
     """States after each byte of ``text`` (time, batch) -> (time, batch, units)."""
     units = len(states)
+    # A table for each gate, so that every step works on unbroken memory.
+    of_update, of_reset, of_new = [np.ascontiguousarray(w) for w in np.split(inputs, 3, axis=1)]
+    to_update, to_reset, to_new = [np.ascontiguousarray(w) for w in np.split(states, 3, axis=1)]
     h = np.zeros((text.shape[1], units), np.float32)
     out = np.empty((*text.shape, units), np.float32)
     for t, column in enumerate(text):
-        x, s = inputs[column], h @ states
-        gates = sigmoid(x[:, : 2 * units] + s[:, : 2 * units])
-        update, reset = gates[:, :units], gates[:, units:]
-        new = np.tanh(x[:, 2 * units :] + reset * s[:, 2 * units :])
+        update = sigmoid(of_update.take(column, axis=0) + h @ to_update)
+        reset = sigmoid(of_reset.take(column, axis=0) + h @ to_reset)
+        s = h @ to_new
+        new = np.tanh(of_new.take(column, axis=0) + reset * s)
         if keep is not None:
-            keep.append((column, h, update, reset, new, s[:, 2 * units :]))
+            keep.append((column, h, update, reset, new, s))
         h = new + update * (h - new)
         out[t] = h
     return out
@@ -86,8 +95,10 @@ def back_through_time(kept: list, wanted: np.ndarray, states: np.ndarray) -> tup
 
 def probabilities(both: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     scores = both @ outputs[:-1] + outputs[-1]
-    scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return scores / scores.sum(axis=-1, keepdims=True)
+    scores -= reduce(np.maximum, np.moveaxis(scores, -1, 0))[..., None]
+    np.exp(scores, out=scores)
+    scores /= (scores @ np.ones(scores.shape[-1], scores.dtype))[..., None]
+    return scores
 
 
 def states_of(text: np.ndarray, net: Network, keep: tuple[list, list] | None = None) -> np.ndarray:
@@ -126,7 +137,7 @@ def train(passages: list[bytes], labels: list[str], steps: int = STEPS, seed: in
     return Network(languages, *weights)
 
 
-def label(texts: list[bytes], net: Network, group: int = 8192) -> np.ndarray:
+def label(texts: list[bytes], net: Network, group: int = 2048) -> np.ndarray:
     """Mean probabilities of each text (none empty) over all its bytes."""
     sizes = np.array([len(t) for t in texts])
     counts = -(-sizes // WINDOW)
