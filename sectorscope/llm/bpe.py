@@ -3,9 +3,9 @@
 A byte string's BPE tokens are the one split in which every two neighbours are what BPE makes of their
 joined bytes.  So the last token of each prefix follows from the prefix before it, and reading a byte
 changes only a short tail.  A state of the transducer is that tail: the bytes read since the last token
-that no continuation can change, the token before them, and the last token of each prefix.  Reading a
-byte emits the tokens that every possible continuation shares; the wait is bounded by the longest token.
-States and transitions are made when first met and then looked up.
+emitted, the token before them, and the last token of each prefix.  Once a tail has ``LOOKAHEAD`` bytes,
+reading emits the tokens that every possible continuation shares; the wait is bounded by that and the
+longest token.  States and transitions are made when first met and then looked up.
 
 Decoding feeds the tokens' bytes through an incremental UTF-8 decoder, so a character may be spread over
 several tokens.  Null texts encode to no tokens.  Repeated rows are encoded once per row.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame
 from sectorscope.llm.arrow import in_slices, only
 from sectorscope.llm.tokens import MAX_PIECES, SPLIT
 
-MAX_STATES = 100_000
+MAX_STATES = 200_000
+LOOKAHEAD = 24  # bytes
 NEVER = 1 << 40
 START = (-1, b"", ())
 ENCODED_SCHEMA = "doc_id long, ids array<int>"
@@ -95,15 +97,15 @@ class MergeTransducer:
         """The state after one more byte, and the tokens that no continuation can change any more."""
         before, tail, lasts = state
         tail += bytes([byte])
-        for start in range(len(tail)):
-            token = self.ranks.get(tail[start:])
-            left = lasts[start - 1] if start else before
-            if token is not None and left is not None and (left < 0 or self.stand_together(left, token)):
+        for start, left in enumerate((before, *lasts)):
+            if left is not None and (token := self.ranks.get(tail[start:])) is not None and (left < 0 or self.stand_together(left, token)):
                 lasts += (token,)
                 break
         else:
             raise ValueError("the ranks hold no token for a single byte")
         size = len(tail)
+        if size < LOOKAHEAD:
+            return (before, tail, lasts), ()
         # Where a later token may still begin; every other prefix no longer matters.
         alive = [n for n in range(size + 1) if n == size or tail[n:] in self.openings]
         paths = [self.path(lasts, end) for end in alive]
@@ -155,7 +157,8 @@ def encoding(ranks_file: str, split: str):
                 if len(known) > MAX_PIECES:
                     known.clear()
                 for piece in set(pieces).difference(known):
-                    known[piece] = np.array(transducer.encode(piece.encode()), np.int32).tobytes()
+                    ids = transducer.encode(piece.encode())
+                    known[piece] = struct.pack(f"{len(ids)}i", *ids)
                 cells.append(b"".join([known[p] for p in pieces]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), id_lists(cells)], names=["doc_id", "ids"])
 

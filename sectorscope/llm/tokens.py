@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 # The split of text into pieces that byte-level BPE vocabularies are made for; merges never cross pieces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_PIECES = 100_000
+MAX_PIECES = 400_000
 
 
 class BytePairFile:
