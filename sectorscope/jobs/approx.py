@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +11,11 @@ from sectorscope.operators.sampling import bernoulli_fraction, key_sample
 from sectorscope.plans import merge as mp
 from sectorscope.plans.report import coverage_report
 
-# The per-partition summary runs in Python workers; ship it by value so workers need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # 2^12 retained hashes: exact below about 4,000 distinct values, about 1.6% relative standard
 # error above (so 5% is three standard errors).
 THETA_LG_NOM_ENTRIES = 12
-# Counters kept per partition for frequent items; the total undercount is at most N / (k + 1).
-FREQUENT_COUNTERS = 999
+# Values that a frequent-items sketch keeps: errors stay below 0.04% of all rows.
+TRACKED_VALUES = 10_000
 TOP_COMPANIES = 50
 REPORT_SAMPLE_ROWS = 100_000
 REPORT_SEED = 11
@@ -51,33 +43,14 @@ def approx_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def _summarize(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        for batch in batches:
-            for value, n in batch["value"].value_counts().items():
-                counts[value] = counts.get(value, 0) + int(n)
-        if not counts:
-            return
-        series = pd.Series(counts).sort_values(ascending=False)
-        floor = int(series.iloc[k]) if len(series) > k else 0
-        kept = series[series > floor] - floor
-        yield pd.DataFrame({"value": kept.index.astype(str), "n": kept.values.astype("int64")})
-
-    return summarize
-
-
-def frequent_values(values: DataFrame, top: int, k: int = FREQUENT_COUNTERS) -> DataFrame:
+def frequent_values(values: DataFrame, top: int, tracked: int = TRACKED_VALUES) -> DataFrame:
     """Up to ``top`` frequent values of column ``value`` with estimated counts ``n_est``.
 
-    Each partition keeps a Misra-Gries summary of at most ``k`` counters (its exact counts, less
-    its (k+1)-th largest count); the summaries are summed per value across partitions.  An
-    estimate is never above the true count and at most N / (k + 1) below it, so every value above
-    N / (k + 1) survives and the shuffle carries at most ``k`` rows per partition.
+    One frequent-items sketch per task, merged at the end: memory is bounded by ``tracked`` values
+    and estimates are off by at most 3.5 / ``tracked`` of all rows.
     """
-    summaries = values.mapInPandas(_summarize(k), "value string, n long")
-    merged = summaries.groupBy("value").agg(F.sum("n").alias("n_est"))
-    return merged.orderBy(F.col("n_est").desc(), F.col("value")).limit(top)
+    found = values.agg(F.expr(f"approx_top_k(value, {top}, {tracked})").alias("found"))
+    return found.select(F.inline("found")).select(F.col("item").alias("value"), F.col("count").alias("n_est"))
 
 
 def approx_top_companies(spark: SparkSession, tables_dir: str, top: int = TOP_COMPANIES) -> DataFrame:

@@ -6,8 +6,7 @@ out.  ``places_wide`` collapses it to one cell per source.
 
 All sources are matched by one phrase join over a stacked ``(login, source, text)`` view, so the
 place dictionary is joined once, not once per source.  The match rows are shuffled once by
-``login``; the per-country aggregation and the US supplement (which needs every location row of a
-login) both run on that partitioning.
+``login``, source and country, and the same aggregation settles the US supplement.
 """
 
 from __future__ import annotations
@@ -67,30 +66,30 @@ def places_long(profiles: DataFrame, places: DataFrame, email_domains: DataFrame
     )
 
 
-def supplement_us_long(long_rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add (login, 'location', 'United States') for US-keyword locations lacking that row.
+def attribute_countries(
+    profiles: DataFrame, places: DataFrame, email_domains: DataFrame, normalized: bool = False
+) -> DataFrame:
+    """``(login, source, country, first_pos, supplemented)`` with the US supplement applied.
 
-    Existing rows are never removed or changed (a Jersey row stays next to the added one).  The
-    anti join runs on ``login``, on which ``long_rows`` is already partitioned.
+    Locations with a US keyword join the matches as rows of their own, so one aggregation finds
+    which of them a dictionary match already covers.  Existing rows are never removed or changed (a
+    Jersey row stays next to the added one).
     """
-    base = long_rows.select("login", "source", "country", "first_pos", F.lit(False).alias("supplemented"))
-    keyword = profiles.where(us_keyword_country("location").isNotNull()).select("login")
-    has_us = long_rows.where((F.col("source") == "location") & (F.col("country") == UNITED_STATES)).select("login")
-    added = keyword.join(has_us, "login", "left_anti").select(
+    if not normalized:
+        places, email_domains = place_dictionary(places), normalize_domains(email_domains)
+    matches = place_matches(profiles, places, email_domains).withColumn("added", F.lit(False))
+    keyword = profiles.where(us_keyword_country("location").isNotNull()).select(
         "login",
         F.lit("location").alias("source"),
         F.lit(UNITED_STATES).alias("country"),
-        F.lit(None).cast("int").alias("first_pos"),
-        F.lit(True).alias("supplemented"),
+        F.lit(None).cast("int").alias("pos"),
+        F.lit(True).alias("added"),
+    )
+    return (
+        matches.unionByName(keyword)
+        .groupBy("login", "source", "country")
+        .agg(F.min("pos").alias("first_pos"), F.bool_and("added").alias("supplemented"))
     )
-    return base.unionByName(added)
-
-
-def attribute_countries(
-    profiles: DataFrame, places: DataFrame, email_domains: DataFrame, normalized: bool = False
-) -> DataFrame:
-    """``(login, source, country, first_pos, supplemented)`` with the US supplement applied."""
-    return supplement_us_long(places_long(profiles, places, email_domains, normalized), profiles)
 
 
 def _is_source(source: str):

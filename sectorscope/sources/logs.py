@@ -35,7 +35,9 @@ class AppendLog:
     def entries(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def append(self, rows: list[tuple]) -> None:
@@ -50,7 +52,8 @@ class VersionedTable:
     ``commit`` writes the new rows to a folder nobody reads yet and then appends one log entry;
     until that entry exists every reader keeps seeing the previous version, so a rewrite "in place"
     is one atomic change.  ``tag`` records what produced a version (e.g. a stream batch id) so that
-    a replayed producer can see that its work is already committed.
+    a replayed producer can see that its work is already committed.  One writer at a time: of two
+    commits made at once, the later replaces the earlier.
     """
 
     def __init__(self, spark: SparkSession, root: str):

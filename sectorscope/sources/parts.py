@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ class PartRun:
     ``root/input/<id>/part=N``    staged input, one folder per part
     ``root/parts/batch=<id>/part=N``  outputs, one folder per part and attempt
     ``root/_committed``           log of staged inputs and committed parts
+    ``root/columns/<id>``         an empty table with the output's columns, for runs without any output row
     ``root/combined/<id>``        combined result, outside the parts folder
     """
 
@@ -120,6 +122,8 @@ class PartRun:
             batch = todo[start : start + parts_per_batch]
             batch_id = "b" + uuid.uuid4().hex[:12]  # non-numeric, so partition discovery keeps it text
             out = transform(staged.where(F.col("part").isin(batch)))
+            if not done and not newly:
+                out.limit(0).write.parquet(f"{self.root}/columns/{batch_id}")
             out = cluster_by_part(out, len(batch), key)
             out.write.mode("overwrite").partitionBy("part").parquet(f"{self.parts_root}/batch={batch_id}")
             self.log.append([("part", p, None, batch_id, len(done) + len(newly) + i) for i, p in enumerate(batch)])
@@ -129,21 +133,21 @@ class PartRun:
     def combine(self, out_path: str | None = None) -> DataFrame:
         """All committed parts as one table (with ``part``), optionally written outside the parts root.
 
-        Fails when no part was committed.  Uncommitted attempt folders are pruned away by the
+        Fails when no part was committed; when all committed parts are empty, so is the table.  Uncommitted attempt folders are pruned away by the
         partition filter on (batch, part), so a redone part is never read twice.
         """
         done = self.committed()
         if not done:
-            raise NoParts(f"no committed part below {self.root}")
+            raise NoPartsFound(f"no committed part below {self.root}")
         by_batch: dict[str, list[int]] = {}
         for part, batch in done.items():
             by_batch.setdefault(batch, []).append(part)
         try:
             rows = self.spark.read.option("mergeSchema", "true").option("basePath", self.parts_root).parquet(self.parts_root)
-        except Exception as exc:  # every committed part was empty: no folder was written
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                raise NoPartsFound(f"committed parts below {self.root} hold no rows") from exc
-            raise
+        except AnalysisException as missing:  # every committed part was empty: no folder was written
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/columns")
         keep = None
         for batch, parts in by_batch.items():
             cond = (F.col("batch") == batch) & F.col("part").isin(parts)
@@ -153,6 +157,3 @@ class PartRun:
             combined.write.mode("overwrite").parquet(out_path)
             return self.spark.read.parquet(out_path)
         return combined
-
-
-NoParts = NoPartsFound
