@@ -8,6 +8,7 @@ of its chunks' identifiers, its recipe.  Documents are equal when their recipes
 
 Null and empty texts are equal to each other.  Of equal texts the row with the largest ``doc_id`` stays;
 should ``doc_id`` itself repeat, each row is listed, and all rows of the kept ``doc_id`` are marked kept.
+``drop_duplicates`` decides row by row and leaves exactly one of them.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.arrow import only, text_bytes
+from sectorscope.llm.rows import digest_of, keep_rows
 
 LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 MEAN_CHUNK = 16384  # bytes, a power of two
 LEAST_CHUNK = 4096
-RECIPE_SCHEMA = "doc_id long, text_sha256 string, recipe array<binary>"
+RECIPE_SCHEMA = "doc_id long, text_sha256 string, recipe array<binary>, digest binary"
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -58,11 +60,12 @@ def recipe_of(data: bytes) -> tuple[str, list[bytes]]:
 
 def recipe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [recipe_of(t.translate(LOWER_ASCII)) for t in text_bytes(batch.column("text"))]
+        texts = text_bytes(batch.column("text"))
+        found = [recipe_of(t.translate(LOWER_ASCII)) for t in texts]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()), pa.array([f[0] for f in found], pa.string()),
-             pa.array([f[1] for f in found], pa.list_(pa.binary()))],
-            names=["doc_id", "text_sha256", "recipe"],
+             pa.array([f[1] for f in found], pa.list_(pa.binary())), pa.array([digest_of(t) for t in texts], pa.binary())],
+            names=["doc_id", "text_sha256", "recipe", "digest"],
         )
 
 
@@ -80,6 +83,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row repeats; all columns stay as they are."""
-    dropped = duplicate_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """``docs`` with one row of each text; all columns stay as they are."""
+    recipes = only(docs, "doc_id", "text").mapInArrow(recipe_batches, RECIPE_SCHEMA)
+    row = F.struct("doc_id", "digest")
+    last = recipes.groupBy("recipe").agg(F.max(row).alias("last"))
+    return keep_rows(docs, recipes.join(last, "recipe").select("doc_id", "digest", (row == F.col("last")).alias("kept")))

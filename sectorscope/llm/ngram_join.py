@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.llm.arrow import in_slices, only, text_bytes
+from sectorscope.llm.rows import digest_of, keep_rows
 from sectorscope.llm.shingles import mixed, shingle_sets
 from sectorscope.operators.components import connected_components
 from sectorscope.operators.sizing import broadcast_if_small
@@ -45,7 +46,7 @@ FIRST_LARGE = 18
 BANDS = [*SMALL_BANDS, *(FIRST_LARGE * 4**k for k in range(24))]
 BUCKETS = 2**18  # shingles are counted by bucket; what many documents share stands out of its bucket's usual load
 SKETCH = 8  # 64-bit words
-CLASS_SCHEMA = f"doc_id long, class long, n_shingles long, {', '.join(f's{i} long' for i in range(SKETCH))}"
+CLASS_SCHEMA = f"doc_id long, digest binary, class long, n_shingles long, {', '.join(f's{i} long' for i in range(SKETCH))}"
 
 SET_SCHEMA = "class long, size long, content binary"
 
@@ -72,8 +73,9 @@ def describing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
         columns = [np.array([class_of(s) for s in sets]), np.array([len(s) for s in sets]), *sketch.T]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), *[pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns]],
-            names=["doc_id", "class", "n_shingles", *[f"s{i}" for i in range(SKETCH)]],
+            [batch.column("doc_id").cast(pa.int64()), pa.array(map(digest_of, text_bytes(batch.column("text"))), pa.binary()),
+             *[pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns]],
+            names=["doc_id", "digest", "class", "n_shingles", *[f"s{i}" for i in range(SKETCH)]],
         )
 
 
@@ -162,12 +164,17 @@ def folded(sketch: bytes, size: int) -> np.ndarray:
 
 
 def sets_as(content):
-    """Batches of ``class, text`` -> each class's set, in the form that ``content`` gives it."""
+    """Batches of ``class, text`` -> each class's set, in the form that ``content`` gives it.
+
+    Where a ``doc_id`` repeats, other texts come along with a class's own; they are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in sets_in(batches):
+            own = [(c, s) for c, s in zip(batch.column("class").to_pylist(), sets) if class_of(s) == c]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), pa.array([len(s) for s in sets], pa.int64()), pa.array([content(s) for s in sets], pa.binary())],
+                [pa.array([c for c, _ in own], pa.int64()), pa.array([len(s) for _, s in own], pa.int64()),
+                 pa.array([content(s) for _, s in own], pa.binary())],
                 names=["class", "size", "content"],
             )
 
@@ -234,7 +241,7 @@ def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .where(F.col("hub") < F.col("last")).select("subset", "class", "hub").distinct(),
         scratch_path(spark, "subsets"),
     )
-    sketches = classes.groupBy("class").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in classes.columns[2:]])
+    sketches = classes.groupBy("class").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in classes.columns[3:]])
     sketches = write_and_reload(sketches.join(shared.select("class").distinct(), "class"), scratch_path(spark, "sketches"))
 
     # First each class with the one that heads most of its groups.
@@ -260,26 +267,31 @@ def possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return joined.where(may_link("p", "q")).select("a", "b").checkpoint(eager=True)
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id``, the smallest ``doc_id`` that links lead to.
-
-    Rows that repeat a ``doc_id`` are listed each; they are linked as their texts are.
-    """
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id, digest, n_shingles, first``, the smallest ``doc_id`` and digest that links lead to."""
     spark = docs.sparkSession
     docs = only(docs, "doc_id", "text")
     classes = write_and_reload(docs.mapInArrow(describing, CLASS_SCHEMA), scratch_path(spark, "classes"))
     filled = classes.where(F.col("n_shingles") > 0)
     found = connected_components(links(docs, filled), "a", "b")
     labelled = filled.join(found, filled["class"] == found["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "class").alias("label")
+        "doc_id", "digest", "n_shingles", F.coalesce("component", "class").alias("label")
     )
-    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    empty = classes.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return labelled.join(smallest, "label").select("doc_id", "n_shingles", "component_id").unionByName(empty)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    smallest = labelled.groupBy("label").agg(F.min(row).alias("first"))
+    empty = classes.where(F.col("n_shingles") == 0).select("doc_id", "digest", "n_shingles", row.alias("first"))
+    return labelled.join(smallest, "label").select("doc_id", "digest", "n_shingles", "first").unionByName(empty)
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id``, the smallest ``doc_id`` that links lead to.
+
+    Rows that repeat a ``doc_id`` are listed each; they are linked as their texts are.
+    """
+    return grouped_rows(docs).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that of the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """``docs`` with one row of each group of near duplicates, one of the smallest ``doc_id``."""
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    return keep_rows(docs, grouped_rows(docs).select("doc_id", "digest", is_first.alias("kept")))

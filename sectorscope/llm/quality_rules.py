@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorscope.llm.rows import digest, is_row
 from sectorscope.operators.sizing import broadcast_if_small
 from sectorscope.session import scratch_path
 from sectorscope.sources.tables import write_and_reload
@@ -85,6 +86,7 @@ def measured(docs: DataFrame) -> DataFrame:
     counts = with_repeated_words(texts).select(
         "doc_id",
         "lang",
+        digest(F.col("_text")).alias("digest"),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         chars_of(text, "#*$%&|<>").alias("n_symbols"),
@@ -101,7 +103,7 @@ def measured(docs: DataFrame) -> DataFrame:
     rest = F.col("word_chars") - F.col("n_symbols") - F.col("_digits") - F.col("_capitals") - F.col("_marks")
     named = sum((F.col(f"_w{k}") for k in range(1, 10)), F.col("_w0"))
     return counts.select(
-        "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", "lang", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         shares(F.array("n_symbols", "_digits", "_capitals", "_marks", rest), F.col("word_chars")).alias("classes"),
         shares(F.array(*[f"_w{k}" for k in range(10)], F.col("n_words") - named), F.col("n_words")).alias("words"),
     )
@@ -125,8 +127,8 @@ def mean_histogram(name: str, size: int) -> Column:
     return F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(size)]).alias(f"usual_{name}")
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """One row per document: its counts, whether the fixed limits reject it, its distances, and the verdict ``kept``.
+def judged_rows(docs: DataFrame) -> DataFrame:
+    """What ``judge`` gives, with the language and the text's digest, which tell rows of one ``doc_id`` apart.
 
     The measures are written once to the shared scratch folder, as the languages' means need them all.
     """
@@ -135,14 +137,21 @@ def judge(docs: DataFrame) -> DataFrame:
     usual = broadcast_if_small(usual.withColumnRenamed("lang", "_lang"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = found.join(usual, found["lang"].eqNullSafe(usual["_lang"]), "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        "lang", "digest", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         *[F.when(F.col("n_words") >= LEAST_WORDS, distance(n, f"usual_{n}")).alias(f"{n}_distance") for n in LIMITS],
     )
     unusual = [F.coalesce(F.col(f"{n}_distance") > limit, F.lit(False)) for n, limit in LIMITS.items()]
     return judged.select("*", (~F.col("base_failed") & ~unusual[0] & ~unusual[1]).alias("kept"))
 
 
+def judge(docs: DataFrame) -> DataFrame:
+    """One row per document: its counts, whether the fixed limits reject it, its distances, and the verdict ``kept``."""
+    return judged_rows(docs).drop("lang", "digest")
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject; all columns stay as they are."""
-    rejected = judge(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti")
+    """``docs`` without the rows that the rules reject; all columns stay as they are."""
+    rejected = judged_rows(docs).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest"), F.col("lang").alias("_lang")
+    )
+    return docs.join(rejected, is_row(docs, rejected) & docs["lang"].eqNullSafe(rejected["_lang"]), "left_anti")
