@@ -25,9 +25,9 @@ ASSIGN = rf"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 LEAST_VALUE = 6
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
-ACCOUNT = r"""(?i:client_?id|account|user_?name|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,64}"""
+ACCOUNT = r"""(?i:client_?id|account_?name|account|user_?name|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,64}"""
 # A string of 32 or more characters that mixes digits with lower and upper case letters.
-RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{32,}+={0,2}"
+RANDOM = r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{32,}+={0,2}"
 SERVER = r"\b(?:https?|ftp|postgres|postgresql|mysql|mongodb|redis|amqp)://[A-Za-z0-9@:.-]+"
 WHO, SECRET, WHERE = "who", "secret", "where"
 # Kind, its role in a login, and whether it is reported wherever it occurs; in the order of the report.
