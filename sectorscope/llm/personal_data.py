@@ -22,8 +22,22 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
-NUMBER = r"(?<![A-Za-z0-9+.,])[0-9](?:[\x20()/-]?[0-9]){6,13}(?![A-Za-z0-9])"
+# Characters of a bank account number by country.  Only its own length keeps a word behind it out of the match.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+KNOWN = "|".join(
+    rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    for n, countries in IBAN_LENGTHS.items()
+)
+OTHER = rf"(?!{'|'.join(IBAN_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+IBAN = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{KNOWN}|{OTHER})(?![A-Za-z0-9])"
+# National numbers may open with an area code in brackets, or with a country code if a slash keeps them from being a PHONE.
+OPENING = r"(?:\+(?=[\x20().0-9-]{1,20}/))?(?:\((?=[0-9\x20]{1,8}\)[\x20./-]*+[0-9]))?"
+NUMBER = rf"(?<![A-Za-z0-9+.,])(?![0-9]++(?:\.[0-9]++){{3}}(?!\.?[0-9])){OPENING}[0-9](?:(?:\.|[\x20()/-]*+)[0-9]){{6,13}}(?![A-Za-z0-9])"
 CONTEXT = r"(?i)\b(?:phone|tel|telephone|mobile|call|fax|passport|ssn|telefon|handy|ausweis|téléphone|passeport|teléfono|móvil|pasaporte)\b[^0-9]*$"
 BEFORE = 30  # code points before a number in which such a word counts
 REPORTED = 0.5
