@@ -4,14 +4,17 @@ Fixed limits reject texts that are very short or mostly repeated passages.  The
 their language: how a document's characters spread over classes (letters, digits, marks ...) and how often
 it uses the language's commonest words are two histograms, and each has a Jensen-Shannon distance (0 alike,
 1 disjoint) from the mean histogram of all documents of that language.  Documents beyond ``LIMITS`` are
-rejected; those under ``LEAST_WORDS`` are not judged by their histograms, which would be mostly chance.
+rejected.  The histogram of a short text is partly chance, so its limit is wider by the distance that chance
+alone is expected to make.  Each language's commonest words are found in its own documents.
 
 All work is done by Spark's own expressions, on whole texts.  Null and empty texts have no words and are
-rejected.  A null language is a language of its own; one without a word list is judged by characters alone.
+rejected.  A null language is a language of its own.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +27,12 @@ SPACE = r"\x20\x09-\x0D"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED = 30  # percent
-LEAST_WORDS = 100
 LIMITS = {"classes": 0.35, "words": 0.27}
-# The ten commonest words of each language.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"],
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that", "it", "for"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "las", "del", "por"],
-    "fr": ["de", "la", "le", "les", "et", "des", "en", "un", "que", "une"],
-}
+COMMON_WORDS = 10
+TRACKED_WORDS = 10000  # by the sketch that finds the commonest: its counts are off by a few thousandths of a percent of all words
+SIZES = {"classes": "word_chars", "words": "n_words"}  # what each histogram counts
+BINS = {"classes": 5, "words": COMMON_WORDS + 1}
+ENOUGH = 100  # the limits hold as they are from this size on
 
 
 def after(values: str, steps: int) -> Column:
@@ -72,17 +72,27 @@ def chars_of(text: Column, klass: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{klass}]+", "")).cast("long")
 
 
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{SPACE}]+"), "")
+
+
+def common_words(docs: DataFrame) -> DataFrame:
+    """``_lang, _common``: hashes of the commonest words of each language."""
+    words = docs.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    top = words.groupBy(F.col("lang").alias("_lang")).agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})").alias("top"))
+    return top.select("_lang", F.transform("top", lambda t: F.xxhash64(t["item"])).alias("_common"))
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """Counts and both histograms of every document."""
     text = F.col("_rare")
     texts = docs.select("doc_id", "lang", F.coalesce(docs["text"], F.lit("")).alias("_text"))
-    texts = texts.withColumn("_words", F.array_remove(F.split("_text", f"[{SPACE}]+"), ""))
+    texts = texts.withColumn("_words", words_of(F.col("_text")))
     texts = texts.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")))
     # Marks, capitals and digits are few: they are counted in what is left without all else.
     texts = texts.withColumn("_rare", F.regexp_replace("_text", rf"[a-z{SPACE}\x{{80}}-\x{{10FFFF}}]+", ""))
-    hashes = lambda words: F.array(*[F.xxhash64(F.lit(w)) for w in words])
-    common = F.create_map(*[x for lang, words in COMMON_WORDS.items() for x in (F.lit(lang), hashes(words))])
-    texts = texts.withColumn("_common", common[F.col("lang")])
+    common = broadcast_if_small(write_and_reload(common_words(docs), scratch_path(docs.sparkSession, "words")))
+    texts = texts.join(common, texts["lang"].eqNullSafe(common["_lang"]), "left")
     counts = with_repeated_words(texts).select(
         "doc_id",
         "lang",
@@ -97,15 +107,15 @@ def measured(docs: DataFrame) -> DataFrame:
         chars_of(text, r".,;:!?'\"()\[\]{}=_/\\@+-").alias("_marks"),
         *[
             F.coalesce(F.size("_one") - F.size(F.array_remove("_one", F.get("_common", F.lit(k)))), F.lit(0)).alias(f"_w{k}")
-            for k in range(10)
+            for k in range(COMMON_WORDS)
         ],
     )
     rest = F.col("word_chars") - F.col("n_symbols") - F.col("_digits") - F.col("_capitals") - F.col("_marks")
-    named = sum((F.col(f"_w{k}") for k in range(1, 10)), F.col("_w0"))
+    named = sum((F.col(f"_w{k}") for k in range(1, COMMON_WORDS)), F.col("_w0"))
     return counts.select(
         "doc_id", "lang", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         shares(F.array("n_symbols", "_digits", "_capitals", "_marks", rest), F.col("word_chars")).alias("classes"),
-        shares(F.array(*[f"_w{k}" for k in range(10)], F.col("n_words") - named), F.col("n_words")).alias("words"),
+        shares(F.array(*[f"_w{k}" for k in range(COMMON_WORDS)], F.col("n_words") - named), F.col("n_words")).alias("words"),
     )
 
 
@@ -123,8 +133,14 @@ def distance(p: str, q: str) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def mean_histogram(name: str, size: int) -> Column:
-    return F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(size)]).alias(f"usual_{name}")
+def mean_histogram(name: str) -> Column:
+    return F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(BINS[name])]).alias(f"usual_{name}")
+
+
+def limit_for(name: str) -> Column:
+    """The limit of a distance.  ``n`` draws from a histogram are expected at a squared distance of (bins - 1) / (8 n ln 2) from it."""
+    chance = F.greatest(1 / F.greatest(F.col(SIZES[name]), F.lit(1)) - 1 / ENOUGH, F.lit(0.0))
+    return F.sqrt(LIMITS[name] ** 2 + (BINS[name] - 1) / (8 * log(2)) * chance)
 
 
 def judged_rows(docs: DataFrame) -> DataFrame:
@@ -133,14 +149,14 @@ def judged_rows(docs: DataFrame) -> DataFrame:
     The measures are written once to the shared scratch folder, as the languages' means need them all.
     """
     found = write_and_reload(measured(docs), scratch_path(docs.sparkSession, "quality"))
-    usual = found.where(F.col("n_words") >= LEAST_WORDS).groupBy("lang").agg(mean_histogram("classes", 5), mean_histogram("words", 11))
+    usual = found.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*map(mean_histogram, LIMITS))
     usual = broadcast_if_small(usual.withColumnRenamed("lang", "_lang"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = found.join(usual, found["lang"].eqNullSafe(usual["_lang"]), "left").select(
         "lang", "digest", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        *[F.when(F.col("n_words") >= LEAST_WORDS, distance(n, f"usual_{n}")).alias(f"{n}_distance") for n in LIMITS],
+        *[F.when(F.col("n_words") >= MIN_WORDS, distance(n, f"usual_{n}")).alias(f"{n}_distance") for n in LIMITS],
     )
-    unusual = [F.coalesce(F.col(f"{n}_distance") > limit, F.lit(False)) for n, limit in LIMITS.items()]
+    unusual = [F.coalesce(F.col(f"{n}_distance") > limit_for(n), F.lit(False)) for n in LIMITS]
     return judged.select("*", (~F.col("base_failed") & ~unusual[0] & ~unusual[1]).alias("kept"))
 
 
