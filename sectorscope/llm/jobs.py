@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.llm import (
-    bpe, chat, exact_dedup, language_id, ngram_join, packing, personal_data, quality_model, quality_rules, secret_scan,
+    bpe, chat, exact_dedup, language_id, lexical_search, ngram_join, packing, personal_data, quality_model, quality_rules,
+    secret_scan,
 )
 from sectorscope.sources.tables import read_table
 
@@ -88,6 +89,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = read_table(spark, tables_dir, "benchmark")
+    return lexical_search.search(lexical_search.build_index(read_table(spark, tables_dir, "documents"), items), items)
+
+
 def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the documents labelled good, and whether it is kept."""
     trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
