@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.llm import (
-    bpe, chat, exact_dedup, language_id, lexical_search, ngram_join, packing, personal_data, quality_model, quality_rules,
-    secret_scan,
+    bpe, chat, exact_dedup, language_id, lexical_search, ngram_join, packing, personal_data, prefix_tree, quality_model,
+    quality_rules, secret_scan,
 )
-from sectorscope.sources.tables import read_table
+from sectorscope.session import scratch_path
+from sectorscope.sources.tables import read_table, write_and_reload
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
@@ -56,6 +57,16 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     return chat.read_back(chat.format_conversations(turns, tokenizer_file(BYTE_PAIR_FILE)))
 
 
+def conversation_prefixes(conversations: DataFrame) -> DataFrame:
+    """The openings that conversations (``conv_id, turns``) share: members, branches, and characters saved by sharing."""
+    paths = write_and_reload(prefix_tree.encoded(conversations), scratch_path(conversations.sparkSession, "turn-paths"))
+    ends = prefix_tree.end_digests(prefix_tree.end_keys(paths))
+    return prefix_tree.prefix_nodes(paths).join(ends, "key", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def is_held_out(doc_id: str = "doc_id"):
     """A quarter of all documents, by a checksum of their id, is never learned from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2

@@ -18,12 +18,13 @@ counted and never found, as queries they find nothing.  Rows that repeat are doc
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,7 @@ TERM_BYTES = bytes(
 
 COUNT_SCHEMA = "doc_id long, n long, terms array<binary>, tfs array<int>"
 INDEX_SCHEMA = "m long, doc_ids array<long>, terms array<binary>, tfs array<int>, sizes array<int>, slots array<int>"
+INDEX_COLUMNS = ["m", "doc_ids", "terms", "tfs", "sizes", "slots"]
 HIT_SCHEMA = "query int, doc_id long, score long"
 
 
@@ -60,11 +62,10 @@ def counting(known: frozenset[bytes] | None):
             sizes, terms, tfs = [], [], []
             for text in text_bytes(batch.column("text")):
                 found = terms_of(text)
-                counts = Counter(found)
-                kept = counts.keys() if known is None else counts.keys() & known
+                counts = Counter(found if known is None else filter(known.__contains__, found))
                 sizes.append(len(found))
-                terms.append(list(kept))
-                tfs.append([counts[t] for t in kept])
+                terms.append(list(counts))
+                tfs.append(list(counts.values()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(terms, pa.list_(pa.binary())), pa.array(tfs, pa.list_(pa.int32()))],
@@ -74,35 +75,37 @@ def counting(known: frozenset[bytes] | None):
     return run
 
 
-def block_row(m: int, docs: list[tuple]) -> tuple:
+def block_row(m: int, pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Postings of some documents of one stratum: for each term and frequency, the documents' places in the block."""
-    postings = defaultdict(list)
-    for slot, (_, terms, tfs) in enumerate(docs):
-        for posting in zip(terms, tfs):
-            postings[posting].append(slot)
-    runs = postings.values()
-    return (m, [d[0] for d in docs], [t for t, _ in postings], [f for _, f in postings], [len(r) for r in runs],
-            [slot for r in runs for slot in r])
+    docs = pa.Table.from_batches(pieces).combine_chunks().to_batches()[0]
+    terms, tfs = docs.column("terms").flatten().dictionary_encode(), docs.column("tfs").flatten().to_numpy()
+    slots = np.repeat(np.arange(docs.num_rows, dtype=np.int32), pc.list_value_length(docs.column("terms")).to_numpy())
+    codes = terms.indices.to_numpy()
+    order = np.lexsort((slots, tfs, codes))
+    codes, tfs = codes[order], tfs[order]
+    first = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]) | (tfs[1:] != tfs[:-1])]))
+    values = [
+        docs.column("doc_id"), terms.dictionary.take(pa.array(codes[first])), pa.array(tfs[first]),
+        pa.array(np.diff(np.append(first, len(codes))).astype(np.int32)), pa.array(slots[order]),
+    ]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
+    return pa.RecordBatch.from_arrays([pa.array([m], pa.int64()), *lists], names=INDEX_COLUMNS)
 
 
 def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents sorted by stratum -> index rows."""
-    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary()), *[pa.list_(pa.int32())] * 3]
-    names = ["m", "doc_ids", "terms", "tfs", "sizes", "slots"]
-
-    def row(m: int, docs: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(block_row(m, docs), kinds)], names=names)
-
-    stratum, docs = None, []
-    for batch in in_slices(batches):
-        for m, *doc in zip(*[batch.column(c).to_pylist() for c in ("m", "doc_id", "terms", "tfs")]):
-            if docs and (m != stratum or len(docs) == BLOCK_DOCS):
-                yield row(stratum, docs)
-                docs = []
-            stratum = m
-            docs.append(doc)
-    if docs:
-        yield row(stratum, docs)
+    stratum, waiting = None, []
+    for batch in in_slices(batches, BLOCK_DOCS):
+        strata = batch.column("m").to_numpy()
+        borders = [0, *(np.flatnonzero(np.diff(strata)) + 1).tolist(), len(strata)]
+        for a, b in zip(borders, borders[1:]):
+            if waiting and (strata[a] != stratum or sum(p.num_rows for p in waiting) + b - a > BLOCK_DOCS):
+                yield block_row(stratum, waiting)
+                waiting = []
+            stratum = int(strata[a])
+            waiting.append(batch.slice(a, b - a))
+    if waiting:
+        yield block_row(stratum, waiting)
 
 
 @dataclass
@@ -180,8 +183,7 @@ class Queries:
         """The most that a document of the block can score for each query."""
         highest = np.zeros(len(self.weights), self.weights.dtype)
         np.maximum.at(highest, rows[rows >= 0], impacts[rows >= 0].astype(highest.dtype))
-        asked = np.flatnonzero(highest)
-        return highest[asked] @ self.weights[asked]
+        return highest @ self.weights
 
 
 def bounding(queries: Queries):
@@ -241,9 +243,6 @@ def searching(queries: Queries, hits: int):
     return run
 
 
-INDEX_COLUMNS = ["m", "doc_ids", "terms", "tfs", "sizes", "slots"]
-
-
 def search(index: Index, queries: DataFrame, key: str = "item_id", hits: int = HITS) -> DataFrame:
     """The ``hits`` best documents for each of ``queries`` (``key, text``): ``key, rank, doc_id, score``.
 
