@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.llm import (
     bpe, chat, exact_dedup, language_id, lexical_search, ngram_join, packing, personal_data, prefix_tree, quality_model,
-    quality_rules, secret_scan,
+    quality_rules, repeated_strings, secret_scan,
 )
 from sectorscope.session import scratch_path
 from sectorscope.sources.tables import read_table, write_and_reload
@@ -106,6 +106,12 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexical_search.search(lexical_search.build_index(read_table(spark, tables_dir, "documents"), items), items)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, first copies included, and a digest of the rest."""
+    cut = repeated_strings.cut_repeats(read_table(spark, tables_dir, "documents"), keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the documents labelled good, and whether it is kept."""
     trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
