@@ -7,7 +7,7 @@ array whose lengths are capped.)
 
 No task can sort the suffixes of a whole corpus, so those that may be equal are first brought together:
 
-* Each string of 400 bytes picks one of its 16-byte grams: the least common, by counts over all documents.  Equal
+* Each string of 400 bytes picks one of its 64-byte grams: the least common, by counts over all documents.  Equal
   strings pick alike.  Neighbouring strings with the same pick form a span.  A gram that only one span picks is done.
 * Spans with equal content are counted by digest.  All their strings repeat, and no text is moved for them.
 * Only spans that share a gram but differ are fetched, one for each content, and sorted by suffix in pools of whole
@@ -31,13 +31,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.arrow import in_slices, only, text_bytes
-from sectorscope.llm.shingles import mixed
+from sectorscope.llm.shingles import ODD, mixed
 from sectorscope.operators.sizing import broadcast_if_small
 from sectorscope.session import scratch_path
 from sectorscope.sources.tables import write_and_reload
 
 LEAST = 400
-GRAM = 16
 BLOCK = 2_000_000  # bytes looked at together; a longer text is a block of its own
 BUCKETS = 2**20  # grams are counted by bucket
 POOL = 1_000_000  # bytes sorted together
@@ -49,11 +48,17 @@ COVER_SCHEMA = "doc_id long, text_key long, start int, end int"
 CUT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the 16 bytes from each position on."""
-    found = data.astype(np.uint64) + np.uint64(1)
-    for width, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0x165667B19E3779F9), (8, 0xD6E8FEB86659FD93)):
-        found = found[:-width] * np.uint64(factor) + found[width:]
+def gram_width(least: int) -> int:
+    """Bytes in a gram: a power of two, at most a quarter of the strings' length."""
+    return 1 << ((least // 4).bit_length() - 1)
+
+
+def gram_hashes(data: np.ndarray, least: int) -> np.ndarray:
+    """A 64-bit hash of the gram at each position."""
+    found, width = data.astype(np.uint64) + np.uint64(1), 1
+    while width < gram_width(least):
+        found = found[:-width] * np.uint64(pow(int(ODD), 2 * width + 1, 2**64)) + found[width:]
+        width *= 2
     return mixed(found)
 
 
@@ -74,22 +79,25 @@ def joined(texts: list[bytes], chosen: list[int]) -> tuple[list[int], bytes, np.
     return chosen, b"".join(texts[i] for i in chosen), np.cumsum([0, *[len(texts[i]) for i in chosen]])
 
 
-def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets of grams that are far more common than usual, and their counts."""
-    counts = np.zeros(BUCKETS, np.int64)
-    for batch in in_slices(batches):
-        for _, data, _ in blocks(text_bytes(batch.column("text"))):
-            if len(data) >= GRAM:
-                grams = gram_hashes(np.frombuffer(data, np.uint8))
-                counts += np.bincount((grams & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
-    usual = counts.mean()
-    common = np.flatnonzero(counts > 2 * usual + 8)
-    yield pa.RecordBatch.from_arrays([pa.array(common.astype(np.int32)), pa.array(counts[common])], names=["bucket", "n"])
+def counting(least: int):
+    """Texts -> buckets of grams that are far more common than usual, and their counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in in_slices(batches):
+            for _, data, _ in blocks(text_bytes(batch.column("text"))):
+                if len(data) >= least:
+                    grams = gram_hashes(np.frombuffer(data, np.uint8), least)
+                    counts += np.bincount((grams & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+        common = np.flatnonzero(counts > 2 * counts.mean() + 8)
+        yield pa.RecordBatch.from_arrays([pa.array(common.astype(np.int32)), pa.array(counts[common])], names=["bucket", "n"])
+
+    return run
 
 
-def costs_of(texts: DataFrame) -> np.ndarray:
+def costs_of(texts: DataFrame, least: int) -> np.ndarray:
     """For each bucket of grams how common it is, on a scale to 63."""
-    rows = texts.select("text").mapInArrow(counting, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInArrow(counting(least), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     costs = np.zeros(BUCKETS, np.uint8)
     costs[rows["bucket"].to_numpy(np.int64)] = np.minimum(3 * np.log2(rows["n"].to_numpy(np.float64)), 63)
     return costs
@@ -109,11 +117,11 @@ def spans_in(data: bytes, borders: np.ndarray, costs: np.ndarray, least: int) ->
     """Runs of string starts that pick the same gram: text number, gram, first and last start in ``data``."""
     if len(data) < least:
         return (np.zeros(0, np.int64),) * 4
-    grams = gram_hashes(np.frombuffer(data, np.uint8))
+    grams = gram_hashes(np.frombuffer(data, np.uint8), least)
     cost = costs[(grams & np.uint64(BUCKETS - 1)).astype(np.int64)].astype(np.uint64)
     places = np.arange(len(grams), dtype=np.uint64)
     order = cost << np.uint64(58) | grams >> np.uint64(38) << np.uint64(32) | places
-    picked = (least_ahead(order, least - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    picked = (least_ahead(order, least - gram_width(least) + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     text = np.repeat(np.arange(len(borders) - 1), np.diff(borders))[: len(picked)]
     starts = np.flatnonzero(np.arange(len(picked)) + least <= borders[text + 1])
     if not len(starts):
@@ -250,7 +258,7 @@ def repeats(wanted: str, rows: DataFrame, start: str, keys: list[str], keep_firs
 def covered(texts: DataFrame, least: int, keep_first: bool) -> DataFrame:
     """Stretches of ``texts`` (``doc_id, text_key, text``) to be removed: ``doc_id, text_key, start, end``."""
     spark = texts.sparkSession
-    spans = write_and_reload(texts.mapInArrow(spanning(costs_of(texts), least), SPAN_SCHEMA), scratch_path(spark, "spans"))
+    spans = write_and_reload(texts.mapInArrow(spanning(costs_of(texts, least), least), SPAN_SCHEMA), scratch_path(spark, "spans"))
     grams = write_and_reload(spans.groupBy("gram").count().where("count > 1").select("gram"), scratch_path(spark, "grams"))
     shared = write_and_reload(spans.join(broadcast_if_small(grams), "gram"), scratch_path(spark, "shared-spans"))
     whole = repeats("repeated-spans", shared, "first", ["gram", "content"], keep_first).select(
