@@ -298,6 +298,20 @@ def with_rows(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     return texts.join(rows, same, how).select(texts["doc_id"], texts["text_key"], "text", rows[rows.columns[-1]])
 
 
+def merging(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's stretches, put together where they overlap or touch, as pairs of 32-bit numbers."""
+    for batch in in_slices(batches):
+        merged = []
+        for stretches in batch.column("stretches").to_pylist():
+            starts, ends = np.array(sorted((s["start"], s["end"]) for s in stretches), np.int32).T
+            reached = np.maximum.accumulate(ends)
+            apart = np.flatnonzero(starts[1:] > reached[:-1])
+            merged.append(np.stack([starts[np.append(0, apart + 1)], reached[np.append(apart, len(ends) - 1)]], axis=1).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(merged, pa.binary())], names=["doc_id", "text_key", "covers"]
+        )
+
+
 def cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         texts, rows = text_bytes(batch.column("text")), []
@@ -305,12 +319,9 @@ def cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not covers:
                 rows.append((len(text), 0, 0, text))
                 continue
-            change = np.zeros(len(text) + 1, np.int64)
-            np.add.at(change, [c["start"] for c in covers], 1)
-            np.add.at(change, [c["end"] for c in covers], -1)
-            gone = np.cumsum(change[:-1]) > 0
-            begins = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-            rows.append((len(text), int(gone.sum()), begins, np.frombuffer(text, np.uint8)[~gone].tobytes()))
+            starts, ends = np.frombuffer(covers, np.int32).reshape(-1, 2).T.tolist()
+            kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+            rows.append((len(text), len(text) - len(kept), len(starts), kept))
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *[pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 4, kinds)]],
@@ -327,5 +338,6 @@ def cut_repeats(docs: DataFrame, least: int = LEAST, keep_first: bool = True) ->
     """
     text = F.coalesce("text", F.lit(""))
     texts = only(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    stretches = covered(texts, least, keep_first).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("covers"))
-    return with_rows(texts, stretches, "left").mapInArrow(cutting, CUT_SCHEMA)
+    stretches = covered(texts, least, keep_first).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+    covers = stretches.mapInArrow(merging, "doc_id long, text_key long, covers binary")
+    return with_rows(texts, covers, "left").mapInArrow(cutting, CUT_SCHEMA)
