@@ -13,6 +13,7 @@ from sectorscope.operators import checks
 from sectorscope.operators.collapse import first_per_key, record_counts as record_counts_op
 from sectorscope.plans import merge as mp
 from sectorscope.session import scratch_path
+from sectorscope.sources.buckets import BucketedTable
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,8 @@ def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean unique sector rows full-outer-joined to collapsed country rows (null matches null)."""
     t = Tables(spark, tables_dir)
-    return mp.merge_full(t.sector_assignments(), t.geo_assignments()).select(
+    left = first_per_key(mp.clean_sector_rows(t.sector_assignments()), "login")
+    return mp.join_one_to_one(left, mp.collapse_countries(t.geo_assignments()), validate=True).select(
         "login", "isemployee", "academic", "business", "government", "nonprofit", "country_business",
         "country_location", "country_email", "country_bio", "country_socialaccounts",
     )
@@ -127,10 +129,9 @@ def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_merge(spark: SparkSession, tables_dir: str, out_root: str) -> tuple[DataFrame, dict]:
     """The validated merge: counts, quarantine, orphan and row-count checks, written table.
 
-    Writes ``out_root/quarantine`` (geo rows with null login) and ``out_root/merged`` (the result,
-    partitioned by whether the login has a profile, so the orphan check reads only the small
-    orphan folder and the result reads only the other).  Raises CheckFailed on an orphan login or
-    a row-count mismatch.
+    Writes ``out_root/quarantine`` (geo rows with null login) and publishes the result below ``out_root/merged``
+    once its written rows passed the checks.  Raises CheckFailed on an orphan login or a row-count mismatch, and
+    then leaves what was published before as it is.
     """
     t = Tables(spark, tables_dir)
     profiles, sectors, geo = t.profiles(), t.sector_assignments(), t.geo_assignments()
@@ -141,15 +142,15 @@ def run_merge(spark: SparkSession, tables_dir: str, out_root: str) -> tuple[Data
 
     geo.where(F.col("login").isNull()).write.mode("overwrite").parquet(f"{out_root}/quarantine")
     rows = mp.cogrouped(profiles, mp.clean_sector_rows(sectors), geo.where(F.col("login").isNotNull()))
-    rows = mp.recode_countries(rows)
-    rows = rows.withColumn("_orphan", (~F.col("_in_profiles")).cast("int")).drop("_in_profiles")
-    rows.write.mode("overwrite").partitionBy("_orphan").parquet(f"{out_root}/merged")
-    written = spark.read.parquet(f"{out_root}/merged")
-    orphans = written.where(F.col("_orphan") == 1).select("login")
-    checks.assert_empty(orphans, "sector or geo logins missing from profiles")
-    result = written.where(F.col("_orphan") == 0).drop("_orphan")
-    report["n_profiles"], report["n_merged"] = checks.assert_same_count(profiles, result, "merged table")
-    return result, report
+    store = BucketedTable(spark, f"{out_root}/merged")
+
+    def check(written: DataFrame) -> dict[str, str]:
+        checks.assert_empty(written.where("not _in_profiles").select("login"), "sector or geo logins missing from profiles")
+        report["n_profiles"], report["n_merged"] = checks.assert_same_count(profiles, written, "merged table")
+        return {}
+
+    store.commit(mp.recode_countries(rows), check=check)
+    return store.read().drop("_in_profiles"), report
 
 
 def merge_attributions(spark: SparkSession, tables_dir: str, validate: bool = True) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sectorscope.functions.text import email_problem, normalized_domain, squeeze_space, trim_space, us_keyword_country
 from sectorscope.jobs.common import Tables
+from sectorscope.jobs.upkeep import dictionaries
 from sectorscope.operators.matching import match_phrases, normalize_dictionary
+from sectorscope.plans import dictionary_usage
 from sectorscope.plans.sectors import SECTORS, attribute_sectors
 from sectorscope.session import scratch_path
 
@@ -85,6 +87,11 @@ def dictionary_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dictionary_entry_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many profiles each dictionary entry matches, and how many depend on it alone."""
+    return dictionary_usage.dictionary_entry_usage(Tables(spark, tables_dir).profiles(), dictionaries(spark, tables_dir))
+
+
 def unmatched_location_terms(spark: SparkSession, tables_dir: str, top: int = TOP_TERMS) -> DataFrame:
     """The most common location texts that no place phrase matches."""
     t = Tables(spark, tables_dir)

@@ -516,6 +516,82 @@ SELECT o.login, o.s AS old_sectors, n.s AS new_sectors FROM o JOIN n ON o.login
 """
 )
 
+
+def built_profiles_sql(source_cte: str | None = None) -> str:
+    """The merged table built from profiles (or from CTE ``applied``) and the dictionaries alone."""
+    cells = ", ".join(
+        f"coalesce(string_agg(DISTINCT country, ' | ' ORDER BY country) FILTER (WHERE source = '{s}'), '') AS country_{s}"
+        for s in ["location", "email", "bio", "socialaccounts"]
+    )
+    text = (
+        f"WITH a AS ({ATTRIBUTED_SECTORS_SQL}), k AS ({COUNTRY_ROWS_SQL}), g AS (SELECT login, {cells} FROM k GROUP BY login),\n"
+        "s0 AS (SELECT a.*, p.isemployee FROM a JOIN profiles p USING (login)),\n"
+        "s1 AS (SELECT login, " + ", ".join(_clean(c) for c in _SECTOR_COLUMNS) + " FROM s0)\nSELECT p.* EXCLUDE (isemployee), "
+        + ", ".join(_recode(f"s1.{c}") + f" AS {c}" if c.startswith("country_") else f"s1.{c}" for c in _SECTOR_COLUMNS) + ", "
+        + ", ".join(_recode(f"g.{c}") + f" AS {c}" for c in ["country_location", "country_email", "country_bio", "country_socialaccounts"])
+        + " FROM profiles p LEFT JOIN s1 ON s1.login = p.login LEFT JOIN g ON g.login = p.login"
+    )
+    if source_cte is None:
+        return text
+    return "WITH " + source_cte + ", " + text.replace("FROM profiles", "FROM applied").replace("JOIN profiles", "JOIN applied")[len("WITH "):]
+
+
+BUILT_PROFILES_SQL = built_profiles_sql()
+REFRESHED_PROFILES_SQL = built_profiles_sql(applied_profiles_cte())
+
+
+def _on_applied(text: str) -> str:
+    """A statement over CTE ``applied`` instead of the profiles table."""
+    return text.replace("FROM profiles", "FROM applied")
+
+
+# Every revision judged by itself, as if it were a profile.
+ATTRIBUTED_REVISIONS_SQL = (
+    "WITH applied AS (SELECT DISTINCT CAST(revision_id AS VARCHAR) AS login, revision_id, login AS name, changed_at, company, "
+    "location, bio, author_email, CAST(NULL AS VARCHAR[]) AS socialaccounts FROM profile_revisions WHERE change <> 'delete'),\n"
+    "a AS (" + _on_applied(ATTRIBUTED_SECTORS_SQL) + "), k AS (" + _on_applied(COUNTRY_ROWS_SQL) + """),
+c AS (SELECT login, string_agg(DISTINCT country, ' | ' ORDER BY country) AS countries FROM k GROUP BY login)
+SELECT p.revision_id, p.name AS login, p.changed_at,
+  concat_ws(',', """ + ", ".join(f"CASE WHEN {s} = 1 THEN '{s}' END" for s in SECTOR_NAMES) + """) AS sectors,
+  array_to_string(list_sort(list_distinct(string_split(concat_ws('|', """
+    + ", ".join(f"organization_company_{s}, organization_email_{s}" for s in SECTOR_NAMES)
+    + """), '|'))), '|') AS organizations,
+  coalesce(countries, '') AS countries
+FROM applied p JOIN a USING (login) LEFT JOIN c USING (login)"""
+)
+
+# Consecutive revisions of a login whose location names exactly one country.
+COUNTRY_MOVES_SQL = (
+    "WITH applied AS (SELECT DISTINCT location AS login, location, CAST(NULL AS VARCHAR) AS bio, CAST(NULL AS VARCHAR) AS author_email, "
+    "CAST(NULL AS VARCHAR[]) AS socialaccounts FROM profile_revisions WHERE location IS NOT NULL),\n"
+    "k AS (" + _on_applied(COUNTRY_ROWS_SQL) + """),
+c AS (SELECT login AS location, min(country) AS country FROM k GROUP BY login HAVING count(DISTINCT country) = 1),
+r AS (SELECT DISTINCT revision_id, login, changed_at, location FROM profile_revisions),
+m AS (SELECT login, changed_at, country, lag(country) OVER (PARTITION BY login ORDER BY changed_at, revision_id) AS before
+      FROM r JOIN c USING (location))
+SELECT CAST(date_trunc('month', changed_at AT TIME ZONE 'UTC') AS DATE) AS month, before AS from_country, country AS to_country,
+  count(*) AS n_moves, count(DISTINCT login) AS n_users
+FROM m WHERE before <> country GROUP BY ALL"""
+)
+
+DICTIONARY_USAGE_SQL = (
+    "WITH" + _phrase_matches("ou", "1 AS k FROM organizations", "SELECT login, company AS text FROM profiles") + ","
+    + _phrase_matches(
+        "pu", "1 AS k FROM places",
+        "SELECT login, location AS text FROM profiles UNION ALL SELECT login, bio FROM profiles "
+        "UNION ALL SELECT login, array_to_string(socialaccounts, ' ') FROM profiles",
+    ) + "," + _DOMAIN_MATCHES + """,
+m AS (SELECT DISTINCT 'organizations' AS dictionary, login, phrase AS entry FROM ou_m
+      UNION ALL SELECT DISTINCT 'places', login, phrase FROM pu_m
+      UNION ALL SELECT DISTINCT 'email_domains', login, domain FROM dhits),
+n AS (SELECT *, count(*) OVER (PARTITION BY dictionary, login) AS together FROM m),
+e AS (SELECT DISTINCT 'organizations' AS dictionary, phrase AS entry FROM ou_d UNION ALL SELECT DISTINCT 'places', phrase FROM pu_d
+      UNION ALL SELECT DISTINCT 'email_domains', domain FROM dd WHERE domain <> '')
+SELECT dictionary, entry, count(login) AS n_profiles, count(*) FILTER (WHERE together = 1) AS n_alone
+FROM e LEFT JOIN n USING (dictionary, entry) GROUP BY ALL"""
+)
+
+
 # ---- quality and review -------------------------------------------------------------------------
 
 REVIEWER_DISAGREEMENT_SQL = """

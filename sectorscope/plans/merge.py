@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sectorscope.functions.text import UNITED_STATES, is_placeholder
-from sectorscope.operators.collapse import collapse_values
+from sectorscope.operators.checks import assert_unique
+from sectorscope.operators.collapse import collapse_values, first_per_key
 
 GEO_COLUMNS = ["country_location", "country_bio", "country_socialaccounts", "country_email"]
 MERGED_GEO_ORDER = ["country_location", "country_email", "country_bio", "country_socialaccounts"]
@@ -97,10 +98,11 @@ def collapse_countries(geo: DataFrame, on_empty: str | None = "") -> DataFrame:
 def cogrouped(profiles: DataFrame, sectors: DataFrame, geo: DataFrame) -> DataFrame:
     """Merged rows of every login found in any input, with ``_in_profiles`` telling orphans apart.
 
-    ``geo`` must not hold null logins (set them aside first); ``sectors`` is the cleaned table.
+    ``geo`` must not hold null logins (set them aside first); ``sectors`` is the cleaned table.  If it
+    carries profile columns, those of ``profiles`` count.
     """
     profile_cols = [c for c in profiles.columns if c not in ("login", "isemployee")]
-    sector_cols = [c for c in sectors.columns if c != "login"]
+    sector_cols = [c for c in sectors.columns if c != "login" and c not in profile_cols]
     geo_cols = [c for c in GEO_COLUMNS if c in geo.columns]
     p_type = T.StructType([profiles.schema[c] for c in profile_cols])
     s_type = T.StructType([sectors.schema[c] for c in sector_cols])
@@ -147,15 +149,18 @@ def merged_view(profiles: DataFrame, sectors: DataFrame, geo: DataFrame) -> Data
 
 
 def merge_full(sectors: DataFrame, geo: DataFrame) -> DataFrame:
-    """Deduplicated clean sector rows full-outer-joined to collapsed country rows, null = null.
+    """Deduplicated clean sector rows full-outer-joined to collapsed country rows, null = null."""
+    return join_one_to_one(first_per_key(clean_sector_rows(sectors), "login"), collapse_countries(geo))
 
-    Both sides are unique on ``login`` by construction; the join is null-safe so the null-login
-    country group meets a null-login sector row if there is one.
-    """
-    from sectorscope.operators.collapse import first_per_key
 
-    left = first_per_key(clean_sector_rows(sectors), "login")
-    right = collapse_countries(geo)
+def join_one_to_one(left: DataFrame, right: DataFrame, validate: bool = False) -> DataFrame:
+    """Sector rows full-outer-joined to collapsed country rows.  The null login of one side meets that of the other.
+
+    With ``validate`` a login that occurs twice on a side fails; without it the sides are trusted to be unique.
+    """
+    if validate:
+        assert_unique(left, "login", "sector rows")
+        assert_unique(right, "login", "country rows")
     joined = left.join(right, left["login"].eqNullSafe(right["login"]), "full_outer")
     return joined.select(
         F.coalesce(left["login"], right["login"]).alias("login"),

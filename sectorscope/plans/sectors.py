@@ -1,35 +1,23 @@
 """Sector attribution: academic, business, government and nonprofit in one pass.
 
 For every profile, the company text is matched against the organization phrases and the author
-email against the email domains.  All four sectors share one tokenization and one dictionary join
-per channel (the dictionary carries the sector), and the match rows of a login are gathered by a
-single shuffle on ``login``.  Profiles without any match still get a row (flags 0, cells null)
-because every profile contributes a marker row to the same aggregation; no join back to the
-profiles is needed.
+email against the email domains.  Both dictionaries are one lookup table, so the profiles are read
+once: each row is exploded into its word windows, its domain's suffixes and one marker row, which
+are joined to the lookup together.  The matches of a login are gathered by a single shuffle on
+``login``; the marker row gives profiles without any match their row (flags 0, cells null).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sectorscope.functions.text import join_or_null
-from sectorscope.operators.matching import match_domains, match_phrases, normalize_dictionary, normalize_domains
+from sectorscope.functions.text import domain_suffixes, email_domain, join_or_null, tokens
+from sectorscope.operators.matching import normalize_dictionary, normalize_domains, phrase_lengths, word_windows
+from sectorscope.operators.sizing import broadcast_if_small
 
 SECTORS = ["academic", "business", "government", "nonprofit"]
 
-MATCH_TYPE = T.StructType(
-    [
-        T.StructField("sector", T.StringType()),
-        T.StructField("channel", T.StringType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("organization", T.StringType()),
-        T.StructField("country", T.StringType()),
-    ]
-)
-
-
 def organization_dictionary(organizations: DataFrame) -> DataFrame:
     """Organization phrases normalized: ``(phrase, n_tokens, organization, sector, country)``."""
     return normalize_dictionary(organizations, values=["organization", "sector", "country"])
@@ -40,25 +28,50 @@ def domain_dictionary(email_domains: DataFrame) -> DataFrame:
     return normalize_domains(email_domains, values=["organization", "sector", "country"])
 
 
-def sector_matches(profiles: DataFrame, org_dict: DataFrame, domain_dict: DataFrame) -> DataFrame:
-    """``(login, _m)`` rows, one per organization hit, ``_m`` a MATCH_TYPE struct."""
-    company = match_phrases(profiles.select("login", "company"), "company", org_dict).select(
-        "login",
-        F.struct(
-            "sector", F.lit("company").alias("channel"), F.col("pos").cast("int").alias("pos"), "organization", "country"
-        ).alias("_m"),
-    )
-    email = (
-        match_domains(profiles.select("login", "author_email"), "author_email", domain_dict)
-        .where(F.col("organization").isNotNull() & F.col("sector").isNotNull())
-        .select(
-            "login",
-            F.struct(
-                "sector", F.lit("email").alias("channel"), F.lit(None).cast("int").alias("pos"), "organization", "country"
-            ).alias("_m"),
+def lookup_table(org_dict: DataFrame, domain_dict: DataFrame) -> DataFrame:
+    """Both dictionaries as ``(channel, text, n_tokens, organization, sector, country, found)``."""
+    values = ["organization", "sector", "country"]
+    phrases = org_dict.select(F.lit("company").alias("channel"), F.col("phrase").alias("text"), "n_tokens", *values)
+    domains = domain_dict.select(F.lit("email").alias("channel"), F.col("domain").alias("text"), F.lit(1).alias("n_tokens"), *values)
+    return phrases.unionByName(domains).withColumn("found", F.lit(True))
+
+
+def lookup_keys(lengths: list[int]) -> Column:
+    """Everything of a profile that the lookup may hold, as structs of (channel, text, n_tokens, pos), and a marker.
+
+    ``pos`` is the position of a word window in the company text, or how many labels of the email domain are left out.
+    """
+    def key(channel: str | None, text: Column, n_tokens: Column, pos: Column) -> Column:
+        return F.struct(
+            F.lit(channel).cast("string").alias("channel"), text.alias("text"), n_tokens.cast("int").alias("n_tokens"),
+            pos.cast("int").alias("pos"),
         )
-    )
-    return company.unionByName(email)
+
+    marker = F.array(key(None, F.lit(None).cast("string"), F.lit(None), F.lit(None)))
+    company = F.transform(word_windows(F.col("_toks"), lengths), lambda w: key("company", w["phrase"], w["n_tokens"], w["pos"]))
+    email = F.transform(domain_suffixes(F.col("_domain")), lambda d, i: key("email", d, F.lit(1), i))
+    none = F.slice(marker, 1, 0)
+    return F.concat(marker, F.coalesce(company, none), F.coalesce(email, none))
+
+
+def sector_matches(profiles: DataFrame, org_dict: DataFrame, domain_dict: DataFrame, carried: list[str]) -> DataFrame:
+    """``(login, _m, _p)``: a row per dictionary hit, ``_m`` a struct of its values, and one row per profile
+    with ``_m`` null and its ``carried`` columns in ``_p``."""
+    keys = profiles.select(
+        "login", *carried, tokens("company").alias("_toks"), email_domain("author_email").alias("_domain")
+    ).select("login", *carried, F.explode(lookup_keys(phrase_lengths(org_dict) or [1])).alias("_k"))
+    is_marker = F.col("_k.channel").isNull()
+    rows = keys.select("login", "_k.*", F.when(is_marker, F.struct(F.lit(True).alias("_row"), *carried)).alias("_p"))
+    hits = rows.join(broadcast_if_small(lookup_table(org_dict, domain_dict)), ["channel", "text", "n_tokens"], "left")
+    match = F.struct("sector", "channel", "pos", "organization", "country")
+    return hits.where("found or _p is not null").select("login", F.when(F.col("found"), match).alias("_m"), "_p")
+
+
+def of_longest_domain(matches: Column) -> Column:
+    """All company matches, and those email matches that leave out the fewest labels and name an organization."""
+    fewest = F.array_min(F.transform(F.filter(matches, lambda m: m["channel"] == F.lit("email")), lambda m: m["pos"]))
+    named = lambda m: m["organization"].isNotNull() & m["sector"].isNotNull()
+    return F.filter(matches, lambda m: named(m) & ((m["channel"] == F.lit("company")) | (m["pos"] == fewest)))
 
 
 def sector_columns(matches: Column, sector: str) -> list[Column]:
@@ -110,24 +123,12 @@ def attribute_sectors(
     ``organizations`` and ``email_domains`` are the raw dictionaries (normalized here).  With
     ``carry_profile_columns`` every profile column is kept unchanged ahead of the sector columns.
     """
-    org_dict = organization_dictionary(organizations)
-    domain_dict = domain_dictionary(email_domains)
-    matches = sector_matches(profiles, org_dict, domain_dict)
-    profile_cols = [c for c in profiles.columns if c != "login"]
-    if carry_profile_columns:
-        markers = profiles.select("login", F.lit(None).cast(MATCH_TYPE).alias("_m"), F.struct(*profile_cols).alias("_p"))
-        matches = matches.withColumn("_p", F.lit(None).cast(markers.schema["_p"].dataType))
-        extra = [F.max("_p").alias("_p")]
-    else:
-        markers = profiles.select("login", F.lit(None).cast(MATCH_TYPE).alias("_m"))
-        extra = []
-    grouped = markers.unionByName(matches).groupBy("login").agg(F.collect_list("_m").alias("_ms"), *extra)
-    out = [F.col("login")]
-    if carry_profile_columns:
-        out += [F.col(f"_p.{c}").alias(c) for c in profile_cols]
-    for s in sectors:
-        out += sector_columns(F.col("_ms"), s)
-    return grouped.select(*out)
+    carried = [c for c in profiles.columns if c != "login"] if carry_profile_columns else []
+    matches = sector_matches(profiles, organization_dictionary(organizations), domain_dictionary(email_domains), carried)
+    grouped = matches.groupBy("login").agg(F.collect_list("_m").alias("_ms"), F.max("_p").alias("_p"))
+    grouped = grouped.select("login", of_longest_domain(F.col("_ms")).alias("_ms"), "_p")
+    cells = [column for s in sectors for column in sector_columns(F.col("_ms"), s)]
+    return grouped.select("login", *[F.col(f"_p.{c}").alias(c) for c in carried], *cells)
 
 
 def sector_flags_text(df: DataFrame, sectors: list[str] = SECTORS) -> Column:

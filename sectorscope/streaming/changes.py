@@ -1,21 +1,21 @@
 """Structured Streaming jobs over the profile change feed.
 
-Both jobs read revision files dropped into a folder, a few files per micro-batch.  The profile
-state lives in the stream's state store (one entry per login); each micro-batch appends only the
-logins it changed.  The hourly counts are small (one row per hour and change type) and are kept in
+Both jobs read revision files dropped into a folder, a few files per micro-batch.  The profile state is
+a stored table with one row per login; each micro-batch upserts the logins it names, rewriting only
+their buckets.  The hourly counts are small (one row per hour and change type) and are kept in
 a versioned table that each micro-batch replaces by one atomic commit tagged with its batch id, so
 a batch replayed after a restart is recognised and not applied twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sectorscope.plans import changes as ch
+from sectorscope.sources.buckets import BucketedTable
 from sectorscope.sources.logs import VersionedTable
 from sectorscope.sources.tables import PROFILE_SCHEMA, REVISION_SCHEMA
 
@@ -30,41 +30,39 @@ def revision_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 def start_profile_state_stream(
     spark: SparkSession,
     source_dir: str,
-    state_root: str,
+    state: BucketedTable,
     checkpoint: str,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Keep every login's winning revision current in the stream's state store.
+    """Keep the winning revision of every login current in ``state`` (started by ``store_profiles``).
 
-    The per-login fold (latest ``changed_at``, ties by larger ``revision_id``; earliest change) is
-    a streaming aggregation in update mode: a micro-batch touches only the state of its own logins
-    and emits only those logins, which are appended below ``state_root``.  A replayed batch appends
-    the same rows again, which the idempotent fold ignores, so no batch can be applied twice.
+    The fold per login (latest ``changed_at``, ties by larger ``revision_id``; earliest change) gives the same
+    row when a revision comes twice, so a batch replayed after a restart changes nothing.
     """
-    winners = ch.fold_state(ch.revision_state_rows(revision_stream(spark, source_dir, files_per_batch), PROFILE_SCHEMA))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("_p").write.mode("append").parquet(f"{state_root}/winners")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        feed = ch.fold_state(ch.revision_state_rows(batch, PROFILE_SCHEMA)).persist()
+        touched = [r[0] for r in feed.select(state.bucket()).distinct().collect()]
+        if touched:
+            state.commit(ch.fold_state(state.read(touched).unionByName(feed)), replaced=touched)
+        feed.unpersist()
 
     return (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(append)
+        revision_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_profiles(spark: SparkSession, initial_profiles: DataFrame, state_root: str) -> DataFrame:
-    """Profiles with every winning revision appended so far applied (one fold by login)."""
-    rows = ch.initial_state(initial_profiles, REVISION_SCHEMA)
-    try:
-        updates = spark.read.parquet(f"{state_root}/winners")
-    except AnalysisException:
-        return ch.finalize_state(ch.fold_state(rows), PROFILE_SCHEMA)
-    p_type = rows.schema["_p"].dataType
-    updates = updates.select("login", F.lit(None).cast(p_type).alias("_p"), "_w", "_o", "_first")
-    return ch.finalize_state(ch.fold_state(rows.unionByName(updates)), PROFILE_SCHEMA)
+def store_profiles(profiles: DataFrame, state: BucketedTable) -> None:
+    """Start the state table with profiles that no revision has touched yet."""
+    state.commit(ch.initial_state(profiles, REVISION_SCHEMA))
+
+
+def current_profiles(state: BucketedTable) -> DataFrame:
+    """The profiles as of the last micro-batch."""
+    return ch.finalize_state(state.read(), PROFILE_SCHEMA)
 
 
 COUNT_SCHEMA = T.StructType(
