@@ -27,7 +27,7 @@ def _quality(spark: SparkSession, model: str, path: str, ev: classifiers.Evaluat
 def _train_sectors(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
     profiles = t.profiles()
-    model, ev = classifiers.train_sector_classifier(profiles, t.review_labels())
+    model, ev = classifiers.train_sector_classifier(profiles, t.text_labels().withColumnRenamed("label_id", "review_id"))
     path = scratch_path(spark, "sector-classifier")
     model.write().overwrite().save(path)
     return profiles, model, ev, path

@@ -94,11 +94,7 @@ CAREER_PREFIX = r"^(?:ex-|ex |now |formerly |former )"
 # Small words left out of initials ("Institute of Technology" -> "it").
 INITIALS_STOPWORDS = ["of", "the", "and", "for", "at", "in", "de", "du", "des", "del", "la", "le", "y", "et", "und", "der"]
 # Texts shorter than this (without spaces) are too short to tell a typo from another name.
-MIN_TYPO_LENGTH = 6
-# Largest edit distance reported as a typo; the single-deletion keys find every pair within it.
-MAX_TYPO_DISTANCE = 1
-# A shortened word keeps at least this many leading letters of the full word ("univ").
-MIN_PREFIX_LETTERS = 3
+MIN_TYPO_LENGTH = 4
 
 
 def organization_mentions(profiles: DataFrame) -> DataFrame:
@@ -111,15 +107,19 @@ def organization_mentions(profiles: DataFrame) -> DataFrame:
     words written with a full stop after them ("Univ."), i.e. marked as shortened.  Mentions without
     any token are dropped.
     """
-    pieces = profiles.select("login", F.explode(F.split(F.col("company"), ORGANIZATION_SEPARATOR)).alias("raw"))
+    return as_mentions(profiles.select(F.explode(F.split(F.col("company"), ORGANIZATION_SEPARATOR)).alias("raw"), "login"))
+
+
+def as_mentions(pieces: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """``raw`` texts that each name one organization, with all other columns, as ``organization_mentions`` gives them."""
     written = F.regexp_replace(trim_space("raw"), "(?i)" + CAREER_PREFIX, "")
     lowered = F.lower(written)
     return pieces.select(
-        "login",
+        *[c for c in pieces.columns if c != "raw"],
         written.alias("raw"),
         normalized_phrase(lowered).alias("text"),
         F.regexp_extract_all(lowered, F.lit(r"([\p{L}\p{N}_]+)\."), 1).alias("dotted"),
-    ).where(F.col("text") != "")
+    ).where(F.lit(keep_empty) | (F.col("text") != ""))
 
 
 def _ranked_pairs(pairs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -152,6 +152,11 @@ def _star_pairs(texts: DataFrame, group: str, kind: str) -> DataFrame:
     )
 
 
+def letters(text: str) -> Column:
+    """The text's letters in order of the alphabet, equal for texts with the same letters."""
+    return F.array_sort(F.split(text, ""))
+
+
 def near_duplicate_companies(profiles: DataFrame) -> DataFrame:
     """Pairs of company texts that look like spellings of one organization.
 
@@ -161,20 +166,24 @@ def near_duplicate_companies(profiles: DataFrame) -> DataFrame:
     * ``same_normalized`` -- raw texts equal after normalization (case, padding, punctuation,
       career words); each raw text is paired with its group's most used spelling.
     * ``spacing`` -- normalized texts equal once spaces are removed ("data dog" / "datadog").
-    * ``typo`` -- normalized texts of at least MIN_TYPO_LENGTH letters within MAX_TYPO_DISTANCE
-      edits, found through single-deletion keys: a key of length m is shared by at most
-      (m + 1) x alphabet texts, so no key group grows with the data.
-    * ``short_word`` -- texts equal but for one word that is written shortened with a full stop
-      (at least MIN_PREFIX_LETTERS leading letters) in one and whole in the other
-      ("Univ. of X" / "University of X").
-    * ``first_word`` -- a one-word text (often an @handle) equal to the first word of exactly one
-      longer text; a word that starts several texts ("department") names none of them.
+    * ``typo`` -- normalized texts of at least MIN_TYPO_LENGTH letters that differ by one letter
+      changed, left out, added or moved, found through single-deletion keys: a key of length m is
+      shared by at most (m + 1) x alphabet texts, so no key group grows with the data.
+    * ``short_word`` -- texts equal but for one word that is written shortened with a full stop in
+      one and whole in the other ("Univ. of X", "Dept. of X"): its letters, two or more, occur in
+      the whole word in the same order, the first one first.
+    * ``first_word`` -- a one-word text (often an @handle) and the most used longer text that
+      starts with this word.
     * ``initials`` -- a one-word text equal to the initials of a longer text's main words.
 
     Pairs are distinct; a pair found by several kinds keeps the first kind in the order above.
     """
-    ensure_checkpoint_dir(profiles.sparkSession)
-    mentions = organization_mentions(profiles)
+    return company_variants(organization_mentions(profiles))
+
+
+def company_variants(mentions: DataFrame) -> DataFrame:
+    """``near_duplicate_companies`` over any ``mentions`` (``raw, text, dotted``)."""
+    ensure_checkpoint_dir(mentions.sparkSession)
     counts = mentions.groupBy("text").agg(
         F.count(F.lit(1)).alias("n"), F.array_distinct(F.flatten(F.collect_set("dotted"))).alias("dotted")
     ).checkpoint(eager=True)
@@ -192,11 +201,11 @@ def near_duplicate_companies(profiles: DataFrame) -> DataFrame:
         F.col("n").alias("n_variant"),
     )
 
-    squashed = counts.withColumn("squashed", F.regexp_replace("text", " ", ""))
-    spacing = _star_pairs(squashed, "squashed", "spacing")
+    joined = counts.withColumn("squashed", squashed(F.col("text")))
+    spacing = _star_pairs(joined, "squashed", "spacing")
 
     # Single-deletion keys: the text itself and each text with one letter left out.
-    long_texts = squashed.where(F.length("squashed") >= MIN_TYPO_LENGTH)
+    long_texts = joined.where(F.length("squashed") >= MIN_TYPO_LENGTH)
     keys = long_texts.select(
         "text",
         "squashed",
@@ -216,38 +225,34 @@ def near_duplicate_companies(profiles: DataFrame) -> DataFrame:
         .select(F.col("a.text").alias("x"), F.col("b.text").alias("y"), F.col("a.squashed").alias("sx"),
                 F.col("b.squashed").alias("sy"))
         .distinct()
-        .where(F.levenshtein("sx", "sy") <= MAX_TYPO_DISTANCE)
+        .where((F.levenshtein("sx", "sy") <= 1) | (letters("sx") == letters("sy")))
         .select("x", "y", F.lit("typo").alias("kind"))
     )
 
     words = counts.select("text", "dotted", F.split("text", " ").alias("w"))
     multi = words.where(F.size("w") >= 2)
-    # One key per word position: the text with that word cut to its first letters.
-    positioned = multi.select(
-        "text", "w", "dotted", F.posexplode("w").alias("i", "word")
-    ).where(F.length("word") >= MIN_PREFIX_LETTERS)
+    # One key per word position: the text with that word cut to its first letter.  Only words marked as shortened look
+    # for whole ones, so whole words are never compared among themselves.
+    positioned = multi.select("text", "w", "dotted", F.posexplode("w").alias("i", "word"))
     cut_key = F.array_join(
-        F.transform("w", lambda word, j: F.when(j == F.col("i"), F.concat(F.substring(word, 1, MIN_PREFIX_LETTERS), F.lit("*")))
-                    .otherwise(word)),
-        " ",
+        F.transform("w", lambda word, j: F.when(j == F.col("i"), F.concat(F.substring(word, 1, 1), F.lit("*"))).otherwise(word)), " "
+    )
+    cut = positioned.select("text", "word", "dotted", "i", cut_key.alias("key"))
+    short = cut.where(F.array_contains("dotted", F.col("word")) & (F.length("word") >= 2)).select(
+        "key", "i", F.col("text").alias("y"), F.col("word").alias("short")
     )
-    cut = positioned.select("text", "word", "dotted", F.col("i"), cut_key.alias("key"))
-    ca, cb = cut.alias("a"), cut.alias("b")
+    in_order = F.concat(F.lit("^"), F.array_join(F.split("short", ""), ".*"))
     short_word = (
-        ca.join(cb, (F.col("a.key") == F.col("b.key")) & (F.col("a.i") == F.col("b.i"))
-                & (F.length("a.word") < F.length("b.word")))
-        .where(F.col("b.word").startswith(F.col("a.word")) & F.array_contains("a.dotted", F.col("a.word")))
-        .select(F.col("b.text").alias("x"), F.col("a.text").alias("y"), F.lit("short_word").alias("kind"))
+        cut.join(broadcast_if_small(short), ["key", "i"])
+        .where((F.length("short") < F.length("word")) & F.rlike("word", in_order))
+        .select(F.col("text").alias("x"), "y", F.lit("short_word").alias("kind"))
     )
 
     single = words.where(F.size("w") == 1).select(F.col("text").alias("word"))
-    led = multi.select("text", F.element_at("w", 1).alias("word"))
-    unique_lead = led.groupBy("word").agg(F.count(F.lit(1)).alias("_k")).where("_k = 1").select("word")
-    first_word = (
-        led.join(unique_lead, "word")
-        .join(single, "word")
-        .select(F.col("text").alias("x"), F.col("word").alias("y"), F.lit("first_word").alias("kind"))
+    led = multi.join(counts.select("text", "n"), "text").groupBy(F.element_at("w", 1).alias("word")).agg(
+        F.max_by("text", F.struct(F.col("n"), F.lit(0) - F.length("text"), F.col("text"))).alias("text")
     )
+    first_word = led.join(single, "word").select(F.col("text").alias("x"), F.col("word").alias("y"), F.lit("first_word").alias("kind"))
     stop = F.array(*[F.lit(s) for s in INITIALS_STOPWORDS])
     initials = (
         multi.select("text", F.array_join(F.transform(F.array_except("w", stop), lambda t: F.substring(t, 1, 1)), "")
@@ -270,6 +275,44 @@ def near_duplicate_companies(profiles: DataFrame) -> DataFrame:
     return case_pairs.unionByName(text_pairs.select(*case_pairs.columns))
 
 
+def judged_pairs(pairs: DataFrame) -> DataFrame:
+    """``(a, b, same)``: each unordered pair of company texts once, with its latest judgement."""
+    ends = [F.least("company_a", "company_b").alias("a"), F.greatest("company_a", "company_b").alias("b")]
+    return pairs.groupBy(*ends).agg(F.max_by("same", F.struct("reviewed_at", "pair_id")).alias("same"))
+
+
+def variant_quality(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Precision and recall of the variant finder on judged ``pairs`` of company texts, as one row.
+
+    The finder sees the companies of the profiles and all texts of the pairs, never the judgements.  Texts that
+    differ only in case, white space or punctuation are always held for variants.
+    """
+    judged = judged_pairs(pairs)
+    texts = judged.select(F.explode(F.array("a", "b")).alias("raw")).distinct()
+    named = as_mentions(texts.withColumn("company", F.col("raw"))).checkpoint(eager=True)
+    mentions = organization_mentions(profiles).select("raw", "text", "dotted").unionByName(named.select("raw", "text", "dotted"))
+    variants = company_variants(mentions).where("kind <> 'same_normalized'").select(
+        F.least("company", "variant").alias("x"), F.greatest("company", "variant").alias("y"), F.lit(True).alias("found")
+    )
+    ends = [named.select(F.col("company").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b")]
+    rows = judged.join(broadcast_if_small(ends[0]), "a", "left").join(broadcast_if_small(ends[1]), "b", "left").select(
+        "same", F.least("text_a", "text_b").alias("x"), F.greatest("text_a", "text_b").alias("y"),
+        (squashed(F.coalesce("text_a", F.lit(""))) == squashed(F.coalesce("text_b", F.lit("")))).alias("equal"),
+    )
+    found = F.col("equal") | F.coalesce("found", F.lit(False))
+    counts = rows.join(variants, ["x", "y"], "left").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.count_if("same").alias("n_same"), F.count_if(found).alias("n_found"),
+        F.count_if(found & F.col("same")).alias("n_correct"),
+    )
+    return counts.select(
+        "*", F.try_divide("n_correct", "n_found").cast("double").alias("precision"), F.try_divide("n_correct", "n_same").cast("double").alias("recall")
+    )
+
+
+def squashed(text: Column) -> Column:
+    return F.regexp_replace(text, " ", "")
+
+
 # Character n-gram length of the fuzzy index, and the least Dice similarity of two n-gram sets
 # that still counts as the same organization.
 GRAM = 3
@@ -363,3 +406,40 @@ def fuzzy_organizations(profiles: DataFrame, organizations: DataFrame, min_simil
     return resolved.select(
         F.col("text").alias("company"), "n_profiles", "phrase", "organization", "sector", "similarity"
     )
+
+
+def resolver_quality(organizations: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """How the resolver would do at each similarity threshold from 0 to 100 percent, on texts resolved by hand.
+
+    Every text gets its closest organization once, whatever the similarity; the thresholds are then counted from that
+    one pass.  ``chosen`` marks the threshold with the best balance of precision and recall.
+    """
+    spark = organizations.sparkSession
+    dictionary = normalize_dictionary(organizations, values=["organization"])
+    labelled = resolutions.groupBy(F.col("company").alias("raw")).agg(
+        F.max_by("organization", F.struct("reviewed_at", "resolution_id")).alias("label")
+    )
+    exact = match_phrases(labelled.select("raw"), "raw", dictionary, keep=["raw"]).select("raw").distinct()
+    ensure_checkpoint_dir(spark)
+    labelled = as_mentions(labelled.join(exact, "raw", "left_anti").withColumn("company", F.col("raw")), keep_empty=True)
+    labelled = labelled.select("company", "text", "label").checkpoint(eager=True)
+    resolved = fuzzy_resolve(labelled.select("text").distinct(), dictionary, 0.0).select("text", "organization", "similarity")
+    scored = labelled.join(resolved, "text", "left").select(
+        (F.col("organization") == F.col("label")).alias("correct"), F.col("label").isNotNull().alias("known"),
+        F.floor(F.coalesce("similarity", F.lit(0.0)) * 20 + F.lit(1e-9)).cast("int").alias("step"),
+    )
+    totals = scored.agg(F.count(F.lit(1)).alias("n_labelled"), F.count_if("known").alias("n_known"))
+    reached = scored.select("correct", F.explode(F.sequence(F.lit(0), F.col("step"))).alias("step")).groupBy("step").agg(
+        F.count(F.lit(1)).alias("n_resolved"), F.count_if("correct").alias("n_correct")
+    )
+    rows = spark.range(21).select(F.col("id").cast("int").alias("step")).join(reached, "step", "left").join(F.broadcast(totals)).select(
+        (F.col("step") * 5).alias("threshold"), "n_labelled", "n_known",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_resolved", "n_correct")],
+    )
+    # 21 rows from here on.
+    balance = F.coalesce(F.try_divide("n_correct", F.col("n_resolved") + F.col("n_known")).cast("double"), F.lit(0.0))
+    best = F.max(F.struct(balance, F.col("threshold"))).over(Window.partitionBy(F.lit(1)))
+    return rows.select(
+        "*", F.try_divide("n_correct", "n_resolved").cast("double").alias("precision"),
+        F.try_divide("n_correct", "n_known").cast("double").alias("recall"), (best["threshold"] == F.col("threshold")).alias("chosen"),
+    )

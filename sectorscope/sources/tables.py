@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared schema of the profiles input.  ``login`` is the key and must be a string.
@@ -71,14 +73,26 @@ def check_schema(actual: T.StructType, declared: T.StructType, key: str | None =
 
 
 def read_checked(spark: SparkSession, path: str, declared: T.StructType, key: str | None = None) -> DataFrame:
-    """Read Parquet with a declared schema after checking the file footers against it.
+    """Read Parquet with a declared schema after checking every file against it.
 
-    The footer check happens on the driver before any row is read, so input that lacks the key
-    or has another key type is refused up front instead of failing (or silently nulling) mid-job.
+    The footers of all files are merged first, which shows a column that has another type in any of them.  A file
+    without the key would give null keys; it is found by counting keys per file, which reads that column alone.  So
+    bad input is refused before a row is returned, instead of failing (or silently nulling) mid-job.
     """
-    footer_schema = spark.read.parquet(path).schema
-    check_schema(footer_schema, declared, key)
-    return spark.read.schema(declared).parquet(path)
+    try:
+        merged_schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as conflict:
+        if "CANNOT_MERGE_SCHEMAS" not in str(conflict.java_exception):
+            raise
+        raise SchemaMismatch(f"files of {path} differ in the type of a column") from conflict
+    check_schema(merged_schema, declared, key)
+    rows = spark.read.schema(declared).parquet(path)
+    if key is not None and len(rows.inputFiles()) > 1:
+        keys = rows.select(F.col("_metadata.file_path").alias("file"), key).groupBy("file").agg(F.count(key).alias("n"))
+        without = keys.where("n = 0").limit(1).collect()
+        if without:
+            raise SchemaMismatch(f"{without[0]['file']} has no {key!r}")
+    return rows
 
 
 def read_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from sectorscope.plans.organizations import (
     fuzzy_resolve,
     near_duplicate_companies,
     organization_mentions,
+    resolver_quality,
+    variant_quality,
 )
 from sectorscope.sources.tables import read_profiles, read_table
 
@@ -124,7 +126,8 @@ def test_near_duplicate_kinds(spark):
         "Acme Labs", "  ACME LABS  ", "acme labs", "Data Dog", "DataDog", "Kelorimar Works", "Kelorimer Works",
         "University of Falxamar", "Univ. of Falxamar", "@zedgo", "Zedgo Institute of Technology",
         "MIT", "Massachusetts Institute of Technology", "Ex-Vinta Labs, now Acme Labs",
-        "@department", "Department of Energy of A", "Department of Energy of B",
+        "@department", "Department of Energy of A", "Department of Energy of B", "Agency of Falxamar", "Agcy. of Falxamar",
+        "Qorvel", "Qovrel",
     ]
     df = spark.createDataFrame([(f"u{i}", c, None) for i, c in enumerate(companies)], PROFILE_DDL)
     got = {(r["company"], r["variant"], r["kind"]) for r in near_duplicate_companies(df).collect()}
@@ -138,8 +141,11 @@ def test_near_duplicate_kinds(spark):
         "univ of falxamar", "university of falxamar", "short_word") in got
     assert any(k == "first_word" and {c, v} == {"zedgo", "zedgo institute of technology"} for c, v, k in got)
     assert any(k == "initials" and {c, v} == {"mit", "massachusetts institute of technology"} for c, v, k in got)
-    # A word that starts several texts names none of them.
-    assert not any("department" in (c, v) for c, v, k in got)
+    # A word that starts several texts is paired with one of them, the most used.
+    assert [{c, v} for c, v, k in got if "department" in (c, v)] == [{"department", "department of energy of b"}]
+    pairs = {frozenset((c, v)): k for c, v, k in got}
+    assert pairs[frozenset(("agency of falxamar", "agcy of falxamar"))] == "short_word"
+    assert pairs[frozenset(("qorvel", "qovrel"))] == "typo"
 
 
 def test_near_duplicates_pair_each_variant_once_not_all_pairs(spark):
@@ -209,6 +215,13 @@ def levenshtein(a, b):
     return prev[-1]
 
 
+def one_letter_moved(a, b):
+    def without_one(text):
+        return {text[:i] + text[i + 1:] for i in range(len(text))}
+
+    return sorted(a) == sorted(b) and bool(without_one(a) & without_one(b))
+
+
 def brute_force_variants(counts):
     """All-pairs form of the variant rules over normalized texts: {text: (n, dotted)}."""
     from itertools import combinations
@@ -233,7 +246,7 @@ def brute_force_variants(counts):
                 add(hub, t, "spacing")
     for a, b in combinations(sorted(counts), 2):
         sa, sb = a.replace(" ", ""), b.replace(" ", "")
-        if sa != sb and len(sa) >= 6 and len(sb) >= 6 and levenshtein(sa, sb) <= 1:
+        if sa != sb and min(len(sa), len(sb)) >= 4 and (levenshtein(sa, sb) <= 1 or one_letter_moved(sa, sb)):
             add(a, b, "typo")
         wa, wb = a.split(" "), b.split(" ")
         if len(wa) == len(wb) >= 2:
@@ -241,15 +254,16 @@ def brute_force_variants(counts):
             if len(diff) == 1:
                 i = diff[0]
                 for short, full, st, ft in ((wa[i], wb[i], a, b), (wb[i], wa[i], b, a)):
-                    if 3 <= len(short) < len(full) and full.startswith(short) and short in counts[st][1]:
+                    if 2 <= len(short) < len(full) and re.match(".*".join(short), full) and short in counts[st][1]:
                         add(ft, st, "short_word")
     multi = [t for t in counts if len(t.split(" ")) >= 2]
     single = {t for t in counts if len(t.split(" ")) == 1}
-    leads = collections.Counter(t.split(" ")[0] for t in multi)
+    for word in single:
+        led = [t for t in multi if t.split(" ")[0] == word]
+        if led:
+            add(max(led, key=lambda t: (counts[t][0], -len(t), t)), word, "first_word")
     for t in multi:
         words = t.split(" ")
-        if leads[words[0]] == 1 and words[0] in single:
-            add(t, words[0], "first_word")
         kept = [w for i, w in enumerate(words) if w not in words[:i] and w not in INITIALS_STOPWORDS]
         initials = "".join(w[0] for w in kept)
         if len(initials) >= 2 and initials in single:
@@ -283,3 +297,29 @@ def test_components_of_long_paths_in_any_order(spark):
     for path in (names, inward):
         edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
         assert {r["component"] for r in connected_components(edges).collect()} == {0}
+
+
+def test_judged_pairs_measure_the_finder(spark):
+    # Made-up texts and judgements; the second judgement of the first pair counts.
+    pairs = spark.createDataFrame(
+        [(1, "Kelorimar Works", "Kelorimer Works", False, "2026-01-01"), (2, "Kelorimer Works", "Kelorimar Works", True, "2026-01-02"),
+         (3, "ACME  Labs", "acme-labs", True, "2026-01-01"), (4, "Vinta", "Zedgo", True, "2026-01-01"), (5, "Univ. of A", "University of A", False, "2026-01-01")],
+        "pair_id long, company_a string, company_b string, same boolean, reviewed_at string",
+    )
+    profiles = spark.createDataFrame([("u", "Other", None)], PROFILE_DDL)
+    assert tuple(variant_quality(profiles, pairs).first()) == (4, 3, 3, 2, 2 / 3, 2 / 3)
+    assert tuple(variant_quality(profiles, pairs.limit(0)).first()) == (0, 0, 0, 0, None, None)
+
+
+def test_resolver_thresholds_from_one_pass(spark):
+    # Made-up dictionary and resolutions.
+    organizations = spark.createDataFrame([("acme labs", "Acme"), ("zedgo institute", "Zedgo")], "phrase string, organization string")
+    resolutions = spark.createDataFrame(
+        [(1, "Acme Lab", "Acme", 1), (2, "Acme Lab", None, 0), (3, "Zedgo Inst", "Acme", 1), (4, "qqq", None, 1), (5, "at Acme Labs", "Acme", 1), (6, "?", None, 1)],
+        "resolution_id long, company string, organization string, reviewed_at long",
+    )
+    rows = {r["threshold"]: r for r in resolver_quality(organizations, resolutions).collect()}
+    assert sorted(rows) == list(range(0, 101, 5))
+    assert tuple(rows[0])[1:5] == (4, 2, 4, 1) and rows[100]["n_resolved"] == 0 and rows[100]["precision"] is None
+    similar = 2 * len(trigram_set("acme lab") & trigram_set("acme labs")) / (len(trigram_set("acme lab")) + len(trigram_set("acme labs")))
+    assert [t for t in sorted(rows) if rows[t]["chosen"]] == [int(similar * 20) * 5]
