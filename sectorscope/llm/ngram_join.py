@@ -13,9 +13,9 @@ both.  An index on subsets finds them:
 * A set that the hash spreads too unevenly for either also indexes its cheapest shingles one by one.
 
 Sets near the upper border of a band are indexed in the next one too.  Equal sets form one class and are
-indexed once per task.  Classes that share a subset are first compared with one of their group, which joins
-most copies; after that only classes of different components are compared, and all of those are.  Every link
-is verified on the whole sets.
+indexed once per task.  Each group of classes that share a subset has a hub.  A class is first compared with the
+few hubs that it meets most often, which joins nearly all copies; after that only classes of different components
+are compared, and all of those are.  Every link is verified on the whole sets.
 
 Texts are lower-cased in A-Z and split at ASCII white space; shingles have five words, shorter texts are one
 shingle.  Null and empty texts have no shingles and no links.
@@ -46,9 +46,10 @@ FIRST_LARGE = 18
 BANDS = [*SMALL_BANDS, *(FIRST_LARGE * 4**k for k in range(24))]
 BUCKETS = 2**18  # shingles are counted by bucket; what many documents share stands out of its bucket's usual load
 SKETCH = 8  # 64-bit words
-CLASS_SCHEMA = f"doc_id long, digest binary, class long, n_shingles long, {', '.join(f's{i} long' for i in range(SKETCH))}"
+HUBS = 8  # that each class is compared with before all classes of a group are
+CLASS_SCHEMA = f"doc_id long, digest binary, class long, n_shingles long, {', '.join(f's{i} long' for i in range(SKETCH))}, parities binary"
 
-SET_SCHEMA = "class long, size long, content binary"
+SET_SCHEMA = "class long, content binary"
 
 
 def sets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -67,15 +68,18 @@ def difference_bound(size: int) -> int:
 
 
 def describing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's class, set size and parity sketch (the bits that an odd number of its shingles hash to)."""
+    """Each document's class, set size and parity sketches (the bits that an odd number of its shingles hash to).
+
+    One sketch has the same few words for all, to be compared in a join; the other grows with the set.
+    """
     for batch, sets in sets_in(batches):
         bits = np.stack([np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1 for s in sets])
         sketch = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
         columns = [np.array([class_of(s) for s in sets]), np.array([len(s) for s in sets]), *sketch.T]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()), pa.array(map(digest_of, text_bytes(batch.column("text"))), pa.binary()),
-             *[pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns]],
-            names=["doc_id", "digest", "class", "n_shingles", *[f"s{i}" for i in range(SKETCH)]],
+             *[pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns], pa.array([parities(s) for s in sets], pa.binary())],
+            names=["doc_id", "digest", "class", "n_shingles", *[f"s{i}" for i in range(SKETCH)], "parities"],
         )
 
 
@@ -163,22 +167,16 @@ def folded(sketch: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, size), axis=0)
 
 
-def sets_as(content):
-    """Batches of ``class, text`` -> each class's set, in the form that ``content`` gives it.
+def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``class, text`` -> each class's set.
 
     Where a ``doc_id`` repeats, other texts come along with a class's own; they are left out.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in sets_in(batches):
-            own = [(c, s) for c, s in zip(batch.column("class").to_pylist(), sets) if class_of(s) == c]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([c for c, _ in own], pa.int64()), pa.array([len(s) for _, s in own], pa.int64()),
-                 pa.array([content(s) for _, s in own], pa.binary())],
-                names=["class", "size", "content"],
-            )
-
-    return run
+    for batch, sets in sets_in(batches):
+        own = [(c, s) for c, s in zip(batch.column("class").to_pylist(), sets) if class_of(s) == c]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([c for c, _ in own], pa.int64()), pa.array([s.tobytes() for _, s in own], pa.binary())], names=["class", "content"]
+        )
 
 
 def sifting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,19 +204,21 @@ def verifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The linked pairs among ``pairs`` (``a, b``).  Only pairs that exact sketches leave open have their whole sets moved."""
-    near = with_both(pairs, docs, sketches, parities).mapInArrow(sifting, "a long, b long").checkpoint(eager=True)
-    return with_both(near, docs, sketches, np.ndarray.tobytes).mapInArrow(verifying, "a long, b long")
+    ends = [sketches.select(F.col("class").alias(c), F.col("parities").alias(p), F.col("n_shingles").alias(n)) for c, p, n in (("a", "one", "n"), ("b", "other", "m"))]
+    both = pairs.join(broadcast_if_small(ends[0]), "a").join(broadcast_if_small(ends[1]), "b")
+    both = both.select("a", "b", "one", "other", (F.col("n") + F.col("m")).alias("total"))
+    near = both.mapInArrow(sifting, "a long, b long").checkpoint(eager=True)
+    return with_both(near, docs, sketches).mapInArrow(verifying, "a long, b long")
 
 
-def with_both(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, content) -> DataFrame:
-    """``a, b`` with both classes' sets (``one, other``), made again from one text of each, and their sizes' sum."""
+def with_both(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``a, b`` with both classes' sets (``one, other``), made again from one text of each."""
     classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sketches.select("class", "doc_id"), "class")
     chosen = docs.join(broadcast_if_small(classes), "doc_id").select("class", "text")
-    sets = write_and_reload(chosen.mapInArrow(sets_as(content), SET_SCHEMA), scratch_path(docs.sparkSession, "sets"))
+    sets = write_and_reload(chosen.mapInArrow(whole_sets, SET_SCHEMA), scratch_path(docs.sparkSession, "sets"))
     heads = sets.join(broadcast_if_small(pairs.select(F.col("a").alias("class")).distinct()), "class", "left_semi")
-    ours = sets.select(F.col("class").alias("b"), F.col("content").alias("other"), F.col("size").alias("m")).join(broadcast_if_small(pairs), "b")
-    both = ours.join(heads.select(F.col("class").alias("a"), F.col("content").alias("one"), F.col("size").alias("n")), "a")
-    return both.select("a", "b", "one", "other", (F.col("n") + F.col("m")).alias("total"))
+    ours = sets.select(F.col("class").alias("b"), F.col("content").alias("other")).join(broadcast_if_small(pairs), "b")
+    return ours.join(heads.select(F.col("class").alias("a"), F.col("content").alias("one")), "a").select("a", "b", "one", "other")
 
 
 def may_link(a: str, b: str) -> Column:
@@ -236,22 +236,25 @@ def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     counts[rows["bucket"].to_numpy(np.int64)] = rows["n"]
     indexed = docs.mapInArrow(indexing(costs_of(counts)), "subset long, class long")
     alike = Window.partitionBy("subset")
+    chance = F.struct(F.xxhash64("subset", "class"), "class")  # each group picks its own hub
     shared = write_and_reload(
-        indexed.select("subset", "class", F.min("class").over(alike).alias("hub"), F.max("class").over(alike).alias("last"))
-        .where(F.col("hub") < F.col("last")).select("subset", "class", "hub").distinct(),
+        indexed.select("subset", "class", F.min(chance).over(alike)["class"].alias("hub"), F.min("class").over(alike).alias("first"),
+                       F.max("class").over(alike).alias("last"))
+        .where(F.col("first") < F.col("last")).select("subset", "class", "hub").distinct(),
         scratch_path(spark, "subsets"),
     )
     sketches = classes.groupBy("class").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in classes.columns[3:]])
     sketches = write_and_reload(sketches.join(shared.select("class").distinct(), "class"), scratch_path(spark, "sketches"))
 
-    # First each class with the one that heads most of its groups.
+    # First each class with the hubs that it meets in most of its groups, which are those most like it.
     votes = shared.where(F.col("class") != F.col("hub")).groupBy("class", "hub").count()
-    stars = votes.groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    stars = possible(stars.select(F.col("hub").alias("a"), F.col("class").alias("b")), sketches)
+    ranked = F.sort_array(F.collect_list(F.struct("count", "hub")), asc=False)
+    stars = votes.groupBy("class").agg(F.slice(ranked, 1, HUBS).alias("hubs")).select("class", F.explode("hubs.hub").alias("hub"))
+    stars = possible(stars.select(F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct(), sketches)
     first = write_and_reload(verified(stars, docs, sketches), scratch_path(spark, "links"))
     # Then all classes of a group that are still apart: those outside its largest component with all others.
     labels = sketches.join(connected_components(first, "a", "b"), F.col("class") == F.col("node"), "left")
-    labels = broadcast_if_small(labels.withColumn("component", F.coalesce("component", "class")).drop("node", "doc_id"))
+    labels = broadcast_if_small(labels.withColumn("component", F.coalesce("component", "class")).drop("node", "doc_id", "parities"))
     placed = shared.select("subset", "class").repartition("subset").join(labels, "class")
     parts = placed.groupBy("subset", "component").count().groupBy("subset").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
@@ -263,6 +266,7 @@ def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    sketches = sketches.drop("parities")
     joined = pairs.join(sketches.alias("p"), F.col("a") == F.col("p.class")).join(sketches.alias("q"), F.col("b") == F.col("q.class"))
     return joined.where(may_link("p", "q")).select("a", "b").checkpoint(eager=True)
 
