@@ -170,4 +170,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
     rejected = judged_rows(docs).where(~F.col("kept")).select(
         F.col("doc_id").alias("_doc_id"), F.col("digest").alias("_digest"), F.col("lang").alias("_lang")
     )
+    rejected = broadcast_if_small(write_and_reload(rejected, scratch_path(docs.sparkSession, "rejected")))
     return docs.join(rejected, is_row(docs, rejected) & docs["lang"].eqNullSafe(rejected["_lang"]), "left_anti")
