@@ -214,6 +214,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFram
 def with_both(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``a, b`` with both classes' sets (``one, other``), made again from one text of each."""
     classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sketches.select("class", "doc_id"), "class")
+    classes = write_and_reload(classes, scratch_path(docs.sparkSession, "paired-classes"))
     chosen = docs.join(broadcast_if_small(classes), "doc_id").select("class", "text")
     sets = write_and_reload(chosen.mapInArrow(whole_sets, SET_SCHEMA), scratch_path(docs.sparkSession, "sets"))
     heads = sets.join(broadcast_if_small(pairs.select(F.col("a").alias("class")).distinct()), "class", "left_semi")
@@ -228,6 +229,30 @@ def may_link(a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (bits * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
 
 
+def largest_parts(placed: DataFrame) -> DataFrame:
+    """The component with most classes of each group, and how many components the group has."""
+    return placed.groupBy("subset", "component").count().groupBy("subset").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
+    )
+
+
+def hub_pairs(placed: DataFrame) -> DataFrame:
+    """Classes (``a, b``) outside their groups' largest components with hubs inside, the same for all of a group.
+
+    While all classes count as one component, every class is paired.  A class takes the hubs that it meets in most
+    groups, which are those most like it.
+    """
+    groups = placed.select("subset", "class", "component").join(largest_parts(placed), "subset")
+    groups = groups.where((F.col("component") == 0) | (F.col("parts") > 1))
+    inside = F.when(F.col("component") == F.col("largest"), F.col("class"))
+    hubs = groups.groupBy("subset").agg(F.min_by(inside, F.when(inside.isNotNull(), F.xxhash64("subset", "class", "component"))).alias("hub"))
+    looking = groups.where((F.col("component") == 0) | (F.col("component") != F.col("largest"))).join(hubs, "subset")
+    votes = looking.where(F.col("class") != F.col("hub")).groupBy("class", "hub").count()
+    ranked = F.sort_array(F.collect_list(F.struct("count", "hub")), asc=False)
+    stars = votes.groupBy("class").agg(F.slice(ranked, 1, HUBS).alias("hubs")).select("class", F.explode("hubs.hub").alias("hub"))
+    return stars.select(F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct()
+
+
 def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of classes (``a, b``) whose connected components are those of all links."""
     spark = docs.sparkSession
@@ -236,33 +261,29 @@ def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     counts[rows["bucket"].to_numpy(np.int64)] = rows["n"]
     indexed = docs.mapInArrow(indexing(costs_of(counts)), "subset long, class long")
     alike = Window.partitionBy("subset")
-    chance = F.struct(F.xxhash64("subset", "class"), "class")  # each group picks its own hub
     shared = write_and_reload(
-        indexed.select("subset", "class", F.min(chance).over(alike)["class"].alias("hub"), F.min("class").over(alike).alias("first"),
-                       F.max("class").over(alike).alias("last"))
-        .where(F.col("first") < F.col("last")).select("subset", "class", "hub").distinct(),
+        indexed.select("subset", "class", F.min("class").over(alike).alias("first"), F.max("class").over(alike).alias("last"))
+        .where(F.col("first") < F.col("last")).select("subset", "class").distinct(),
         scratch_path(spark, "subsets"),
     )
     sketches = classes.groupBy("class").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in classes.columns[3:]])
     sketches = write_and_reload(sketches.join(shared.select("class").distinct(), "class"), scratch_path(spark, "sketches"))
 
-    # First each class with the hubs that it meets in most of its groups, which are those most like it.
-    votes = shared.where(F.col("class") != F.col("hub")).groupBy("class", "hub").count()
-    ranked = F.sort_array(F.collect_list(F.struct("count", "hub")), asc=False)
-    stars = votes.groupBy("class").agg(F.slice(ranked, 1, HUBS).alias("hubs")).select("class", F.explode("hubs.hub").alias("hub"))
-    stars = possible(stars.select(F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct(), sketches)
-    first = write_and_reload(verified(stars, docs, sketches), scratch_path(spark, "links"))
+    # First each class with hubs of its groups, then those still apart with hubs among the classes that were joined.
+    found = spark.createDataFrame([], "a long, b long")
+    placed = shared.withColumn("component", F.lit(0))
+    for _ in range(2):
+        pairs = possible(hub_pairs(placed), sketches)
+        found = write_and_reload(found.unionByName(verified(pairs, docs, sketches)), scratch_path(spark, "links"))
+        labels = sketches.join(connected_components(found, "a", "b"), F.col("class") == F.col("node"), "left")
+        labels = broadcast_if_small(labels.withColumn("component", F.coalesce("component", "class")).drop("node", "doc_id", "parities"))
+        placed = shared.repartition("subset").join(labels, "class")
     # Then all classes of a group that are still apart: those outside its largest component with all others.
-    labels = sketches.join(connected_components(first, "a", "b"), F.col("class") == F.col("node"), "left")
-    labels = broadcast_if_small(labels.withColumn("component", F.coalesce("component", "class")).drop("node", "doc_id", "parities"))
-    placed = shared.select("subset", "class").repartition("subset").join(labels, "class")
-    parts = placed.groupBy("subset", "component").count().groupBy("subset").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
-    )
+    parts = largest_parts(placed)
     outside = placed.join(parts.where(F.col("parts") > 1), "subset").where(F.col("component") != F.col("largest"))
     apart = outside.alias("x").join(placed.alias("y"), "subset").where((F.col("x.component") != F.col("y.component")) & may_link("x", "y"))
     pairs = apart.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-    return first.unionByName(verified(pairs.checkpoint(eager=True), docs, sketches))
+    return found.unionByName(verified(pairs.checkpoint(eager=True), docs, sketches))
 
 
 def possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
