@@ -1,15 +1,24 @@
-"""Quality classifier: perplexity under an n-gram model of trusted text.
-
-The model predicts each byte of a text from the three before it, by interpolated modified Kneser-Ney
-smoothing.  Bytes are first folded into 64 symbols (letters without case, digits, marks, and the bytes of
-other scripts), so there are at most 2^24 n-grams however large the corpus is.  Tasks count the n-grams of
-their documents, trusted or not; the counts are summed, and joined with those of their contexts and shorter
-forms, in shards by n-gram.  The resulting table of probabilities, bounded as said, goes to every task and
-gives each document's perplexity.
-
-A document is kept when its perplexity is below its language's limit: the 99 % quantile of the language's
-trusted documents, plus three times the distance from their median to it.  A null language is a language of its own, and
-one without trusted documents takes the limit of all.  Null and empty texts have no perplexity and are not kept.
+"""Quality classifier: perplexity under a word n-gram model of trusted text.
+
+The model predicts each word of a text from the one before it, by interpolated modified Kneser-Ney smoothing.
+Case and marks belong to a word, and a border stands before the first word and after the last one.  The
+probability of a pair of words splits into factors that each depend on a single n-gram:
+
+    ln p(b | a) = ln p(unknown) + gain(b) + rest(a) + gain(a b)
+
+``gain(b)`` says how much likelier ``b`` is than an unknown word, ``rest(a)`` is the share that ``a`` leaves to
+words not seen after it, and ``gain(a b)`` is what seeing the pair adds.  N-grams that trusted text lacks add
+nothing.  So a document's perplexity is a sum over its n-grams, and one join with the table of gains gives it,
+however large that table is.  Only n-grams above a fixed share of all words are shipped to the tasks, which is
+a bounded number; summing those up in place also keeps frequent words out of the join.
+
+A document is kept when its perplexity is at most its language's limit: the ``QUANTILE`` of the perplexities of
+the language's trusted documents that were held out from training.  A null language is a language of its own,
+and one without such documents takes the limit of all.  Null, empty and blank texts have no perplexity and are
+not kept.  Rows that share a ``doc_id`` (null included) are judged as one document; each of them is returned.
+Without any trusted text, all documents that have words are kept.
+
+Words are known by 31 bits of a hash: a word that shares its hash with another one counts as that one.
 """
 
 from __future__ import annotations
@@ -21,60 +30,94 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.llm.arrow import in_slices, text_bytes
-from sectorscope.llm.shingles import blocks
+from sectorscope.llm.arrow import in_slices, only, text_bytes
+from sectorscope.llm.shingles import blocks, word_hashes
 from sectorscope.operators.sizing import broadcast_if_small
 from sectorscope.session import scratch_path
 from sectorscope.sources.tables import write_and_reload
 
-ORDER = 4
-BITS = 6
-GRAMS = 1 << ORDER * BITS
-SPACE, LINE, MARK = 27, 28, 31
-
-
-def symbol_table() -> np.ndarray:
-    table = np.full(256, SPACE, np.int32)
-    for byte in range(33, 127):
-        char = chr(byte).lower()
-        table[byte] = ord(char) - 97 if char.isalpha() else 26 if char.isdigit() else {".": 29, ",": 30}.get(char, MARK)
-    table[10] = LINE
-    table[128:] = 32 + np.arange(128) % 32
-    return table
-
-
-SYMBOLS = symbol_table()
-
-
-def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that end at each byte of the texts, one text after the other, and where each text's begin."""
-    opening = b"\n" * (ORDER - 1)
-    symbols = SYMBOLS[np.frombuffer(b"".join(opening + t for t in texts), np.uint8)]
-    grams = symbols.copy()
-    for back in range(1, ORDER):
-        grams[back:] |= symbols[:-back] << np.int32(BITS * back)
-    sizes = np.array([len(t) for t in texts])
-    starts = np.cumsum(sizes + len(opening)) - sizes
-    inside = np.ones(len(grams), bool)
-    inside[(starts[:, None] - np.arange(1, ORDER)).ravel()] = False
-    return grams[inside], np.cumsum(sizes) - sizes
-
-
-def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams of all documents, with their number in trusted ones."""
-    counts, met = np.zeros(GRAMS, np.uint32), np.zeros(GRAMS, bool)
-    for batch in in_slices(batches):
-        texts, trusted = text_bytes(batch.column("text")), batch.column("trusted").to_pylist()
-        for a, b in blocks(texts):
-            for good in (True, False):
-                some = [t for t, known in zip(texts[a:b], trusted[a:b]) if known == good and t]
-                if some:
-                    found, times = np.unique(grams_of(some)[0], return_counts=True)
-                    met[found] = True
-                    if good:
-                        counts[found] += times.astype(np.uint32)
-    found = np.flatnonzero(met)
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found].astype(np.int64))], names=["gram", "n"])
+QUANTILE = 0.99
+HELD_OUT = 5  # one trusted document in so many sets the limits and isn't learned from
+BORDER = 1
+WORD_BITS = 32
+FREQUENT = 1 << 18  # n-grams above this fraction of all words are summed up in place; there can't be more of them
+GATHERED = 4_000_000  # n-grams that a task holds before it passes them on
+ROWS = 100_000
+GRAM_SCHEMA = "gram long, docs array<long>, gain double, n_words long"
+
+
+def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts with a border before, between and after them, and the number of words of each text."""
+    hashes, starts = word_hashes(b" ".join(texts))
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    words = np.maximum(hashes >> np.uint64(33), BORDER + 1).astype(np.int64)
+    return np.concatenate([[BORDER], np.insert(words, ends, BORDER)]), np.diff(ends, prepend=0)
+
+
+def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Single words (borders included) and pairs of words, the text that each place belongs to, and words per text."""
+    words, counts = words_of(texts)
+    return words[1:], words[:-1] << WORD_BITS | words[1:], np.repeat(np.arange(len(texts)), counts + 1)
+
+
+def gathering(frequent: np.ndarray, gains: np.ndarray, unknown: float):
+    """Batches of ``doc_id, text`` -> n-grams with the documents that hold them, as often as they do.
+
+    Each document also has a row of its own, under a negative number, with its number of words and the sum of
+    what is known in place: ``unknown`` for every word, and the gains of ``frequent`` n-grams (sorted).
+    """
+
+    def passed_on(grams: list[np.ndarray], docs: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate(grams)
+        order = np.argsort(found, kind="stable")
+        found, held = found[order], pa.chunked_array(docs, pa.int64()).combine_chunks().take(pa.array(order))
+        first = np.flatnonzero(np.diff(found, prepend=-1))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(found)), pa.int32()), held)
+        names = pa.array(found[first])
+        for at in range(0, len(names), ROWS):
+            some = names[at : at + ROWS]
+            yield pa.RecordBatch.from_arrays(
+                [some, lists[at : at + ROWS], pa.nulls(len(some), pa.float64()), pa.nulls(len(some), pa.int64())],
+                names=["gram", "docs", "gain", "n_words"],
+            )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, docs, held = [], [], 0
+        for batch in in_slices(batches):
+            ids, texts = batch.column("doc_id").cast(pa.int64()), text_bytes(batch.column("text"))
+            for a, b in blocks(texts):
+                words, pairs, owner = grams_of(texts[a:b])
+                sums = unknown * np.bincount(owner, minlength=b - a)
+                for some in (words, pairs):
+                    rest = np.ones(len(some), bool)
+                    if len(frequent):
+                        at = np.minimum(np.searchsorted(frequent, some), len(frequent) - 1)
+                        rest = frequent[at] != some
+                        sums += np.bincount(owner, np.where(rest, 0.0, gains[at]), b - a)
+                    grams.append(some[rest])
+                    docs.append(ids[a:b].take(pa.array(owner[rest])))
+                    held += len(grams[-1])
+                own = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1), pa.int32()), ids[a:b].take(pa.array(np.arange(b - a))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(-1 - np.arange(a, b)), own, pa.array(sums), pa.array(np.bincount(owner, minlength=b - a) - 1)],
+                    names=["gram", "docs", "gain", "n_words"],
+                )
+                if held > GATHERED:
+                    yield from passed_on(grams, docs)
+                    grams, docs, held = [], [], 0
+        if held:
+            yield from passed_on(grams, docs)
+
+    return run
+
+
+NOTHING = np.zeros(0, np.int64), np.zeros(0)
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``gram, n`` for all pairs of neighbouring words in ``texts`` (``doc_id, text``); blank texts have none."""
+    found = texts.where(F.col("text").rlike(r"[^ \t-\r]")).mapInArrow(gathering(*NOTHING, 0.0), GRAM_SCHEMA)
+    return found.where(F.col("gram") >= 1 << WORD_BITS).groupBy("gram").agg(F.sum(F.size("docs")).cast("long").alias("n"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -91,78 +134,58 @@ def taken(n: Column, d: list[float]) -> Column:
     return F.when(n == 1, d[0]).when(n == 2, d[1]).otherwise(d[2])
 
 
-def shorter(gram: str, order: int) -> Column:
-    """The n-gram without its first symbol."""
-    return F.col(gram).bitwiseAND((1 << BITS * (order - 1)) - 1)
-
-
-def probabilities(grams: DataFrame) -> DataFrame:
-    """``gram, p`` for every n-gram in ``grams`` (``gram, n``), where ``n`` counts trusted text alone."""
-    seen, needed = [grams.where("n > 0")], [grams.select("gram")]
-    for order in range(ORDER, 1, -1):
-        # Shorter forms count by how many different symbols they follow.
-        seen.append(seen[-1].groupBy(shorter("gram", order).alias("gram")).agg(F.count(F.lit(1)).alias("n")))
-        needed.append(needed[-1].select(shorter("gram", order).alias("gram")).distinct())
-    below = None
-    for counts, wanted in zip(reversed(seen), reversed(needed)):
-        d = discounts(counts)
-        context = counts.groupBy(F.shiftright("gram", BITS).alias("context")).agg(
-            F.sum("n").alias("total"), F.sum(taken(F.col("n"), d)).alias("spared")
-        )
-        order = 1 if below is None else order + 1
-        joined = wanted.join(counts, "gram", "left").withColumn("context", F.shiftright("gram", BITS)).join(context, "context", "left")
-        if below is None:
-            joined = joined.withColumn("lower", F.lit(1 / 2**BITS))
-        else:
-            joined = joined.withColumn("suffix", shorter("gram", order)).join(below, "suffix")
-        own = F.when(F.col("n").isNotNull(), F.col("n") - taken(F.col("n"), d)).otherwise(0.0) / F.col("total")
-        p = F.coalesce(own + F.col("spared") / F.col("total") * F.col("lower"), F.col("lower"))
-        level = joined.select("gram", p.alias("p"))
-        below = level.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
-    return level
-
-
-def scoring(grams: np.ndarray, bits: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(GRAMS, np.float32)
-        table[grams] = bits
-        for batch in in_slices(batches):
-            texts, found = text_bytes(batch.column("text")), []
-            for a, b in blocks(texts):
-                filled = [t for t in texts[a:b] if t]
-                means = iter(())
-                if filled:
-                    codes, starts = grams_of(filled)
-                    sums = np.add.reduceat(table[codes], starts, dtype=np.float64)
-                    means = iter((2 ** (sums / [len(t) for t in filled])).tolist())
-                found += [next(means) if t else None for t in texts[a:b]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), batch.column("lang"), batch.column("trusted"), pa.array(found, pa.float64())],
-                names=["doc_id", "lang", "trusted", "perplexity"],
-            )
-
-    return run
-
-
-def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def learn(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """``gram, gain, n`` for all words and pairs in ``pairs`` (``gram, n``), and the logarithm of an unknown word's probability."""
+    spark = pairs.sparkSession
+    n, first, last = F.col("n"), F.shiftright("gram", WORD_BITS), F.col("gram").bitwiseAND((1 << WORD_BITS) - 1)
+    # A word counts by how many different words it follows.
+    after = pairs.groupBy(last.alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    few, fewer = discounts(pairs), discounts(after)
+    sums = after.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("pairs"), F.sum(taken(n, fewer)).alias("spared")).first()
+    unknown = sums["spared"] / sums["pairs"] / (sums["words"] + 1) if sums["words"] else 1.0
+    before = pairs.groupBy(first.alias("word")).agg(F.sum("n").alias("total"), (F.sum(taken(n, few)) / F.sum("n")).alias("rest"))
+    p = (n - taken(n, fewer)) / float(sums["pairs"] or 1) + unknown
+    words = write_and_reload(after.select("word", p.alias("p")).join(before, "word"), scratch_path(spark, "words"))
+    contexts = broadcast_if_small(words.select(F.col("word").alias("first"), "total", "rest"))
+    lasts = broadcast_if_small(words.select(F.col("word").alias("last"), "p"))
+    known = pairs.select("gram", "n", first.alias("first"), last.alias("last")).join(contexts, "first").join(lasts, "last")
+    lower = F.col("rest") * F.col("p")
+    seen = known.select("gram", F.log1p((n - taken(n, few)) / F.col("total") / lower).alias("gain"), "n")
+    single = words.select(F.col("word").alias("gram"), (F.log("p") - float(np.log(unknown)) + F.log("rest")).alias("gain"), F.col("total").alias("n"))
+    return seen.unionByName(single), float(np.log(unknown))
+
+
+def perplexities(texts: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
+    """``doc_id, perplexity`` for the documents in ``texts`` (``doc_id, text``) that have words."""
+    total = model.where(F.col("gram") < 1 << WORD_BITS).agg(F.sum("n")).first()[0] or 0
+    frequent = model.where(F.col("n") * FREQUENT > 2 * total)  # words and pairs: at most FREQUENT rows in all
+    shipped = frequent.select("gram", "gain").toPandas().sort_values("gram")
+    found = texts.mapInArrow(gathering(shipped["gram"].to_numpy(np.int64), shipped["gain"].to_numpy(float), unknown), GRAM_SCHEMA)
+    joined = found.join(model.select("gram", F.col("gain").alias("known")), "gram", "left")
+    parts = joined.select(F.explode("docs").alias("doc_id"), F.coalesce("gain", "known").alias("gain"), "n_words").where("gain is not null")
+    sums = parts.groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.sum("n_words").alias("words"), F.count("n_words").alias("texts"))
+    return sums.where("words > 0").select("doc_id", F.exp(-F.col("gain") / (F.col("words") + F.col("texts"))).alias("perplexity"))
+
+
+def classify(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """``doc_id, lang, perplexity, limit, kept`` for all ``docs``; ``trusted`` has the ``doc_id`` of those to learn from."""
     spark = docs.sparkSession
     known = broadcast_if_small(trusted.select(F.col("doc_id").alias("_known")).distinct())
-    texts = docs.select("doc_id", "lang", "text").join(known, F.col("doc_id") == F.col("_known"), "left").select(
-        "doc_id", "lang", "text", F.col("_known").isNotNull().alias("trusted")
-    )
-    grams = texts.select("text", "trusted").mapInArrow(counting, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = write_and_reload(grams, scratch_path(spark, "ngrams"))
-    model = probabilities(grams).select("gram", (-F.log2("p")).cast("float").alias("bits")).toPandas()  # at most 2^24 rows
-    scored = write_and_reload(
-        texts.mapInArrow(scoring(model["gram"].to_numpy(), model["bits"].to_numpy()), "doc_id long, lang string, trusted boolean, perplexity double"),
-        scratch_path(spark, "perplexity"),
+    texts = only(docs, "doc_id", "lang", "text").join(known, F.col("doc_id") == F.col("_known"), "left").withColumn(
+        "trusted", F.when(F.col("_known").isNotNull(), F.when(F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0, "held out").otherwise("learned"))
     )
-    middle, high = F.percentile_approx("perplexity", 0.5, 10000), F.percentile_approx("perplexity", 0.99, 10000)
-    limit = (4 * high - 3 * middle).alias("limit")
-    good = scored.where("trusted and perplexity is not null")
+    pairs = write_and_reload(count_pairs(texts.where("trusted = 'learned'").select("doc_id", "text")), scratch_path(spark, "pairs"))
+    model, unknown = learn(pairs)
+    model = write_and_reload(model, scratch_path(spark, "gains"))
+    found = perplexities(texts.select("doc_id", "text"), model, unknown).withColumnRenamed("doc_id", "_doc_id")
+    has_words = F.col("text").rlike(r"[^ \t-\r]")
+    rows = texts.select("doc_id", "lang", "trusted", has_words.alias("has_words"))
+    scored = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").withColumn("perplexity", F.when(F.col("has_words"), F.col("perplexity")))
+    scored = write_and_reload(scored.select("doc_id", "lang", "trusted", "perplexity"), scratch_path(spark, "perplexity"))
+    limit = F.percentile_approx("perplexity", quantile, 10000).alias("limit")
+    good = scored.where("trusted = 'held out' and perplexity is not null")
     limits = broadcast_if_small(good.groupBy(F.col("lang").alias("_lang")).agg(limit))
     overall = F.lit(good.agg(limit).first()["limit"]).cast("double")
     joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn("limit", F.coalesce("limit", overall))
-    kept = F.coalesce(F.col("perplexity") <= F.col("limit"), F.col("perplexity").isNotNull() & F.col("limit").isNull())
+    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
     return joined.select("doc_id", "lang", "perplexity", "limit", kept.alias("kept"))
