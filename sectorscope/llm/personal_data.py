@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.llm.spans import clean, count_of, listed, matches
+from sectorscope.llm.spans import clean, collected, count_of, listed, matches
 
 # A match starts where no longer one could, or where the last one ended: this keeps long runs of one kind linear.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -82,11 +82,14 @@ def scored(text: Column) -> list[Column]:
     ]
 
 
-def find_personal_data(docs: DataFrame, *keep: str) -> DataFrame:
-    """``doc_id, found``: what is reported in every document, by kind and then by start (with the columns ``keep``)."""
-    texts = docs.select("doc_id", *keep, clean(docs["text"]).alias("_text"))
-    found = F.filter(F.concat(*scored(F.col("_text"))), lambda s: s["score"] >= REPORTED)
-    return texts.select("doc_id", *keep, found.alias("found"))
+def reported(text: Column) -> Column:
+    """What is reported in a text that ``clean`` has passed, by kind and then by start."""
+    return F.filter(F.concat(*scored(text)), lambda s: s["score"] >= REPORTED)
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``doc_id, found``: what is reported in every document, by kind and then by start."""
+    return docs.select("doc_id", clean(docs["text"]).alias("text")).select("doc_id", reported(F.col("text")).alias("found"))
 
 
 def summed_up(found: DataFrame) -> DataFrame:
@@ -98,22 +101,31 @@ def summed_up(found: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every reported span replaced by its kind in brackets, such as ``[email]``; ``n_chars`` follows."""
-    text = F.col("text")
-    rows = find_personal_data(docs, *[c for c in docs.columns if c != "doc_id"])
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+    text = F.col("row")["text"]
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), clean(docs["text"]).alias("clean"))
+    rows = rows.select("row", reported(F.col("clean")).alias("found"))
 
     def cut(so_far: Column, span: Column) -> Column:
-        plain = F.substring(text, so_far["at"].cast("int") + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)).cast("int"))
-        label = F.when(span["end"] > so_far["at"], F.concat(F.lit("["), span["kind"], F.lit("]"))).otherwise("")
+        first = (so_far["at"] - so_far["base"]).cast("int") + 1
+        plain = F.substr(so_far["rest"], first, F.greatest(span["start"] - so_far["at"], F.lit(0)).cast("int"))
+        label = F.when(span["end"] > so_far["at"], F.concat(F.lit("["), span["kind"], F.lit("]")))
         return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"), F.concat(so_far["parts"], F.array(plain, label)).alias("parts")
+            F.greatest(so_far["at"], span["end"]).alias("at"), so_far["base"].alias("base"), so_far["rest"].alias("rest"),
+            F.array_append(so_far["found"], F.concat(plain, F.coalesce(label, F.lit("")))).alias("found"),
         )
 
-    ordered = F.array_sort(F.transform("found", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    redacted = F.aggregate(
-        ordered, start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"].cast("int") + 1))
-    )
-    changed = rows.withColumn("text", F.when(F.size("found") > 0, redacted).otherwise(text))
+    # What follows the last span is cut out by one without a kind at the end of the text.
+    end = F.struct(F.length(text).cast("bigint").alias("start"), F.length(text).cast("bigint").alias("end"), F.lit(None).cast("string").alias("kind"))
+    ordered = F.array_append(F.array_sort(F.transform("found", lambda s: F.struct(s["start"], s["end"], s["kind"]))), end)
+    # Each block of spans has its own stretch of the text, since cutting a part out of a text reads all of that.
+
+    def stretch(passed: dict[str, Column], block: Column) -> list[Column]:
+        length = F.greatest(F.get(block, F.size(block) - 1)["start"] - passed["at"], F.lit(0))
+        return [passed["at"].alias("base"), F.substr(text, passed["at"].cast("int") + 1, length.cast("int")).alias("rest")]
+
+    parts = collected(ordered, "array<string>", {"at": F.lit(0).cast("bigint")}, cut, stretch)
+    rows = rows.select("row", (F.size("found") > 0).alias("changed"), F.when(F.size("found") > 0, F.array_join(parts, "")).otherwise(text).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("found") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return changed.select(*docs.columns)
+        new["n_chars"] = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row")["n_chars"]).cast("long")
+    return rows.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.llm.spans import INNER, clean, count_of, listed, matches
+from sectorscope.llm.spans import INNER, clean, collected, count_of, listed, matches
 
 SCOPE = 200
 VALUE = "[A-Za-z0-9+/_.=-]"
@@ -58,20 +58,18 @@ def sweep(parts: Column, forward: bool) -> Column:
     """For each part in sweep order: is the nearest counterpart already passed within its scope?"""
     far = F.lit(-(2**40)).cast("bigint")
     sign = 1 if forward else -1
-    start = F.struct(
-        *[far.alias(role) for role in (WHO, SECRET, WHERE)], F.array().cast("array<boolean>").alias("near")
-    )
+    roles = (WHO, SECRET, WHERE)
 
     def step(seen: Column, part: Column) -> Column:
         entry, exit_ = (part["start"], part["end"]) if forward else (-part["end"], -part["start"])
         other = F.when(part["role"] == SECRET, F.greatest(seen[WHO], seen[WHERE])).otherwise(seen[SECRET])
         return F.struct(
-            *[F.when(part["role"] == r, F.greatest(seen[r], exit_)).otherwise(seen[r]).alias(r) for r in (WHO, SECRET, WHERE)],
-            F.array_append(seen["near"], other >= entry - SCOPE).alias("near"),
+            *[F.when(part["role"] == r, F.greatest(seen[r], exit_)).otherwise(seen[r]).alias(r) for r in roles],
+            F.array_append(seen["found"], other >= entry - SCOPE).alias("found"),
         )
 
     ordered = parts if sign > 0 else F.reverse(parts)
-    near = F.aggregate(ordered, start, step, lambda seen: seen["near"])
+    near = collected(ordered, "array<boolean>", {role: far for role in roles}, step)
     return near if sign > 0 else F.reverse(near)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 BORDER, INNER, PLAIN = "\x01", "\x02", "\x03"
 NO_SPANS = "array<struct<start:bigint,end:bigint,text:string>>"
+BLOCK = 128
 
 
 def clean(text: Column) -> Column:
@@ -21,9 +22,37 @@ def clean(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), BORDER + INNER, PLAIN * 2)
 
 
+def bound(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` worked out once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def collected(items: Column, kind: str, start: dict[str, Column], step, enter=lambda passed, block: []) -> Column:
+    """What a fold over ``items`` appends to its field ``found`` (an array of type ``kind``), in order.
+
+    Appending copies an array.  So the items are folded in blocks: once to learn the state in which each block
+    begins, and once more for what it finds.  This keeps the work nearly linear in their number.  ``start`` has
+    the first values of the fields that pass from block to block; ``enter`` makes all others from these and the block.
+    """
+
+    def folded(block: Column, before: Column, finish) -> Column:
+        passed = {name: before[name] for name in start}
+        fields = [value.alias(name) for name, value in passed.items()]
+        return F.aggregate(block, F.struct(*fields, *enter(passed, block), F.array().cast(kind).alias("found")), step, finish)
+
+    def of(whole: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.greatest(F.ceil(F.size(whole) / BLOCK).cast("int") - 1, F.lit(0)))
+        block = lambda i: F.slice(whole, i * BLOCK + 1, BLOCK)
+        state = lambda done: F.struct(*[done[name].alias(name) for name in start])
+        first = F.array(F.struct(*[value.alias(name) for name, value in start.items()]))
+        begins = F.aggregate(numbers, first, lambda known, i: F.array_append(known, folded(block(i), F.get(known, i), state)))
+        return bound(begins, lambda known: F.flatten(F.transform(numbers, lambda i: folded(block(i), F.get(known, i), lambda done: done["found"]))))
+
+    return bound(items, of)
+
+
 def spans_of_parts(parts: Column) -> Column:
     """Spans of the odd parts of a text that was split at the borders."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(False).alias("inside"), F.array().cast(NO_SPANS).alias("found"))
 
     def add(so_far: Column, part: Column) -> Column:
         end = so_far["at"] + F.length(F.replace(part, F.lit(INNER), F.lit("")))
@@ -31,7 +60,8 @@ def spans_of_parts(parts: Column) -> Column:
         found = F.when(so_far["inside"], F.array_append(so_far["found"], span)).otherwise(so_far["found"])
         return F.struct(end.alias("at"), (~so_far["inside"]).alias("inside"), found.alias("found"))
 
-    return F.aggregate(parts, start, add, lambda done: done["found"])
+    start = {"at": F.lit(0).cast("bigint"), "inside": F.lit(False)}
+    return collected(parts, NO_SPANS, start, add)
 
 
 def matches(text: Column, pattern: str, hint: Column | None = None, replacement: str = "$0") -> Column:
