@@ -1,8 +1,8 @@
 """Dictionary matching: whole-word phrases in free text, and email domains by longest suffix.
 
-Phrase matching is an equi-join, never a regex alternation or a ``contains`` theta join: each text
-is cut into its word windows of the lengths that occur in the dictionary, and the windows are
-joined to the normalized dictionary on the phrase text.  The cost is linear in the text and does
+Phrase matching is an equi-join, never a regex alternation or a ``contains`` theta join: the words of
+each text are joined to the first words of the dictionary's phrases, and only where one starts are
+windows of those phrases' lengths cut and joined to the normalized dictionary on the phrase text.  The cost is linear in the text and does
 not grow with the dictionary; a dictionary of proven small size is broadcast, a larger one is
 joined by a shuffle on the phrase without any change here.
 """
@@ -58,6 +58,11 @@ def word_windows(toks: Column, lengths: list[int]) -> Column:
     return F.when(n > 0, F.flatten(per_start))
 
 
+def first_words(norm_dictionary: DataFrame) -> DataFrame:
+    """``(first, n_tokens)``: the words that phrases start with, and how long those phrases are."""
+    return norm_dictionary.select(F.substring_index("phrase", " ", 1).alias("first"), "n_tokens").distinct()
+
+
 def match_phrases(
     df: DataFrame,
     text: str | Column,
@@ -76,10 +81,15 @@ def match_phrases(
     lengths = lengths if lengths is not None else phrase_lengths(dictionary)
     if not lengths:
         lengths = [1]
-    windows = (
+    starts = (
         df.select(*keep, tokens(text_col).alias("_toks"))
-        .select(*keep, F.explode(word_windows(F.col("_toks"), lengths)).alias("_w"))
-        .select(*keep, "_w.pos", "_w.n_tokens", "_w.phrase")
+        .select(*keep, "_toks", F.posexplode("_toks").alias("pos", "first"))
+        .select(*keep, "pos", "first", F.slice("_toks", F.col("pos") + 1, max(lengths)).alias("_next"))
+    )
+    windows = (
+        starts.join(broadcast_if_small(first_words(dictionary)), "first")
+        .where(F.col("n_tokens").isin(lengths) & (F.size("_next") >= F.col("n_tokens")))
+        .select(*keep, "pos", "n_tokens", F.array_join(F.slice("_next", F.lit(1), F.col("n_tokens")), " ").alias("phrase"))
     )
     lookup = broadcast_if_small(dictionary)
     return windows.join(lookup, on=["phrase", "n_tokens"], how="inner").select(

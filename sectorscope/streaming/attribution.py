@@ -16,9 +16,10 @@ from sectorscope.streaming.changes import revision_stream
 def attributed_revisions(revisions: DataFrame, d: Dictionaries) -> DataFrame:
     """``revision_id, login, changed_at, sectors, organizations, countries``, each revision judged by itself.
 
-    Deletes are left out; copies of a revision give one row.  Several values are joined in one cell, '' when none.
+    Deletes are left out; copies of a revision are attributed alike and meet in one row, as both steps give a row per
+    key.  Several values are joined in one cell, '' when none.
     """
-    kept = revisions.where(F.col("change") != DELETE).dropDuplicates(["revision_id"])
+    kept = revisions.where(F.col("change") != DELETE)
     as_profiles = kept.select(
         F.col("revision_id").cast("string").alias("login"), "company", "location", "bio", "author_email",
         F.lit(None).cast("array<string>").alias("socialaccounts"), F.struct("revision_id", "login", "changed_at").alias("_r"),

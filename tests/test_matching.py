@@ -95,3 +95,14 @@ def test_broadcast_only_below_both_bounds(spark):
         assert "BroadcastHashJoin" not in plan(broadcast_if_small(wide, max_rows=100, max_bytes=5_000))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_phrases_that_start_in_the_text_are_cut_from_it(spark):
+    texts = spark.createDataFrame([("a", "in new york, new")], "login string, company string")
+    words = spark.createDataFrame(
+        [("new york", "York Ltd"), ("new york city works", "City Works"), ("new", "New Co")], "phrase string, organization string"
+    )
+    matches = match_phrases(texts, "company", normalize_dictionary(words))
+    assert {(r["pos"], r["organization"]) for r in matches.collect()} == {(1, "York Ltd"), (1, "New Co"), (3, "New Co")}
+    # A list of every run of words would be flattened.
+    assert "flatten(" not in matches._jdf.queryExecution().optimizedPlan().toString()
