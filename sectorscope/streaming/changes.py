@@ -84,32 +84,31 @@ def start_revision_count_stream(
 ) -> tuple[StreamingQuery, VersionedTable]:
     """Hourly counts of distinct revisions per change type, accepting rows ``lateness`` late.
 
-    Copies are dropped within the watermark; the counts of windows touched by a micro-batch are
-    upserted into the result table, and windows behind the watermark are final.
+    Copies are dropped within the watermark, and so are rows behind it, which makes their windows final.  What is
+    left of a micro-batch is counted and added to the result table, so the stream itself remembers revision ids only.
     """
     table = VersionedTable(spark, result_root)
     if table.current_version() == 0:
         table.commit(spark.createDataFrame([], COUNT_SCHEMA), tag="initial")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if table.has_tag(tag):
             return
-        updates = batch.select("window_start", "change", "n_revisions")
-        kept = table.read().join(updates.select("window_start", "change"), ["window_start", "change"], "left_anti")
-        table.commit(kept.unionByName(updates), tag=tag)
+        new = batch.groupBy(F.window("changed_at", WINDOW).start.alias("window_start"), "change").agg(
+            F.count(F.lit(1)).alias("n_revisions")
+        )
+        counts = table.read().unionByName(new).groupBy("window_start", "change").agg(F.sum("n_revisions").alias("n_revisions"))
+        table.commit(counts, tag=tag)
 
-    counts = (
+    unique = (
         revision_stream(spark, source_dir, files_per_batch)
+        .select("revision_id", "change", "changed_at")
         .withWatermark("changed_at", lateness)
         .dropDuplicatesWithinWatermark(["revision_id"])
-        .groupBy(F.window("changed_at", WINDOW), "change")
-        .agg(F.count(F.lit(1)).alias("n_revisions"))
-        .select(F.col("window.start").alias("window_start"), "change", "n_revisions")
     )
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        unique.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
