@@ -43,16 +43,23 @@ class BucketedTable:
         return self.spark.read.parquet(self._current(name)[None])
 
     def commit(
-        self, rows: DataFrame, replaced: list[int] | None = None, check: Callable[[DataFrame], dict[str, str]] | None = None
+        self,
+        rows: DataFrame,
+        replaced: list[int] | None = None,
+        check: Callable[[DataFrame], dict[str, str]] | None = None,
+        fold: list[Column] | None = None,
     ) -> None:
         """Make ``rows`` the content of the ``replaced`` buckets (all when None).
 
         ``check`` gets the written rows before anybody else does.  It raises to refuse them, or returns the names and
-        folders of other tables to be published in the same moment.
+        folders of other tables to be published in the same moment.  ``fold`` makes one row of all rows with a key, by
+        these aggregates.  It happens where the rows are brought together for writing, so it needs no shuffle of its own.
         """
         path = f"{self.root}/rows-{uuid.uuid4().hex[:12]}"
-        rows.limit(0).write.parquet(f"{path}/columns")
-        clustered = cluster_by_part(rows.withColumn("part", self.bucket()), self.num_buckets, self.key)
+        clustered = cluster_by_part(rows.withColumn("part", self.bucket()), self.num_buckets, self.key, salt="_salt" if fold else None)
+        if fold:
+            clustered = clustered.groupBy("part", "_salt", self.key).agg(*fold).drop("_salt")
+        clustered.limit(0).drop("part").write.parquet(f"{path}/columns")
         clustered.write.partitionBy("part").parquet(f"{path}/buckets")
         written = self.spark.read.schema(clustered.schema).parquet(f"{path}/buckets")
         others = check(written.drop("part")) if check else {}

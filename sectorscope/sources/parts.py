@@ -31,20 +31,24 @@ def hash_part(key: str | Column, num_parts: int) -> Column:
     return (F.pmod(F.xxhash64(key_col), F.lit(num_parts)) + 1).cast("int")
 
 
-def cluster_by_part(df: DataFrame, num_parts: int, key: str | None = None) -> DataFrame:
+def cluster_by_part(df: DataFrame, num_parts: int, key: str | None = None, salt: str | None = None) -> DataFrame:
     """``df`` shuffled so that each part's rows sit in a few tasks before a ``partitionBy("part")`` write.
 
     Written as they come, every task would hold rows of every part and write one file per part:
     tasks x parts files.  Here each part is spread over ``shuffle.partitions / num_parts`` tasks by
     a salt, which caps the files near ``spark.sql.shuffle.partitions`` while no part has to fit into
     one task.  The salt is a hash of ``key`` when the rows carry it, else the input task's partition
-    id; both give a retried task the same rows, and neither depends on the column types.
+    id; both give a retried task the same rows, and neither depends on the column types.  With ``salt`` it stays as a
+    column of this name, so that rows grouped by part, salt and key are already where they belong.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = max(1, n // num_parts)
     # The key's hash is taken with another seed than the part's, so the salt is independent of it.
     seed = F.xxhash64(F.lit("salt"), F.col(key)) if key is not None and key in df.columns else F.spark_partition_id()
-    return df.repartition(max(n, num_parts), F.col("part"), F.pmod(seed, F.lit(spread)))
+    salted = F.pmod(seed, F.lit(spread))
+    if salt is not None:
+        df, salted = df.withColumn(salt, salted), F.col(salt)
+    return df.repartition(max(n, num_parts), F.col("part"), salted)
 
 
 class PartRun:

@@ -1,14 +1,17 @@
 """Structured Streaming jobs over the profile change feed.
 
 Both jobs read revision files dropped into a folder, a few files per micro-batch.  The profile state is
-a stored table with one row per login; each micro-batch upserts the logins it names, rewriting only
-their buckets.  The hourly counts are small (one row per hour and change type) and are kept in
+a stored table with one row per revised login; each micro-batch upserts the logins it names, rewriting only
+their buckets.  The profiles that the stream started from never change, so they lie beside it and meet it when
+the state is read.  The hourly counts are small (one row per hour and change type) and are kept in
 a versioned table that each micro-batch replaces by one atomic commit tagged with its batch id, so
 a batch replayed after a restart is recognised and not applied twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sectorscope.plans import changes as ch
 from sectorscope.sources.buckets import BucketedTable
 from sectorscope.sources.logs import VersionedTable
-from sectorscope.sources.tables import PROFILE_SCHEMA, REVISION_SCHEMA
+from sectorscope.sources.tables import PROFILE_SCHEMA, REVISION_SCHEMA, write_table
 
 LATENESS = "30 days"
 WINDOW = "1 hour"
@@ -41,11 +44,11 @@ def start_profile_state_stream(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        feed = ch.fold_state(ch.revision_state_rows(batch, PROFILE_SCHEMA)).persist()
-        touched = [r[0] for r in feed.select(state.bucket()).distinct().collect()]
+        winners = ch.revision_state_rows(batch, PROFILE_SCHEMA).drop("_p").groupBy("login").agg(*ch.winner_folds()).persist()
+        touched = [r[0] for r in winners.select(state.bucket()).distinct().collect()]
         if touched:
-            state.commit(ch.fold_state(state.read(touched).unionByName(feed)), replaced=touched)
-        feed.unpersist()
+            state.commit(state.read(touched).unionByName(winners), replaced=touched, fold=ch.winner_folds())
+        winners.unpersist()
 
     return (
         revision_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(upsert)
@@ -56,13 +59,16 @@ def start_profile_state_stream(
 
 
 def store_profiles(profiles: DataFrame, state: BucketedTable) -> None:
-    """Start the state table with profiles that no revision has touched yet."""
-    state.commit(ch.initial_state(profiles, REVISION_SCHEMA))
+    """Start the state table: the profiles as they are now, and no revisions."""
+    path = write_table(profiles, f"{state.root}/profiles-{uuid.uuid4().hex[:12]}")
+    no_revisions = ch.initial_state(profiles, REVISION_SCHEMA).drop("_p").limit(0)
+    state.commit(no_revisions, check=lambda _: {"profiles": path})
 
 
 def current_profiles(state: BucketedTable) -> DataFrame:
     """The profiles as of the last micro-batch."""
-    return ch.finalize_state(state.read(), PROFILE_SCHEMA)
+    rows = ch.initial_state(state.read_published("profiles"), REVISION_SCHEMA).unionByName(state.read(), allowMissingColumns=True)
+    return ch.finalize_state(ch.fold_state(rows), PROFILE_SCHEMA)
 
 
 COUNT_SCHEMA = T.StructType(

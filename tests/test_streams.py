@@ -3,9 +3,13 @@
 from datetime import datetime, timedelta
 from glob import glob
 
+from pyspark.sql import functions as F
+
+from sectorscope.plans import changes as ch
 from sectorscope.session import scratch_path
-from sectorscope.sources.tables import REVISION_SCHEMA
-from sectorscope.streaming.changes import start_revision_count_stream
+from sectorscope.sources.buckets import BucketedTable
+from sectorscope.sources.tables import REVISION_SCHEMA, read_profiles, read_revisions
+from sectorscope.streaming.changes import current_profiles, start_profile_state_stream, start_revision_count_stream, store_profiles
 
 START = datetime(2026, 1, 1)
 
@@ -26,3 +30,17 @@ def test_hourly_counts_remember_revision_ids_only(spark):
     counts = {((r[0] - START).days, r[1]): r[2] for r in table.read().collect()}
     assert counts == {(0, "update"): 3, (0, "delete"): 1, (50, "update"): 2}
     assert len(glob(f"{root.removeprefix('file:')}/checkpoint/state/*")) == 1
+
+
+def test_profile_state_holds_revised_logins_only(spark, tiny):
+    profiles, revisions, root = read_profiles(spark, tiny), read_revisions(spark, tiny), scratch_path(spark, "state")
+    revisions = revisions.where(F.xxhash64("login") % 3 == 0)
+    state = BucketedTable(spark, f"{root}/table", num_buckets=4)
+    store_profiles(profiles, state)
+    for piece in (1, 0):
+        revisions.where(f"revision_id % 2 = {piece}").coalesce(1).write.mode("append").parquet(f"{root}/drop")
+    start_profile_state_stream(spark, f"{root}/drop", state, f"{root}/checkpoint").awaitTermination()
+    found, expected = current_profiles(state), ch.apply_changes(profiles, revisions)
+    assert found.columns == expected.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert state.read().count() == revisions.select("login").distinct().count() < profiles.count()
