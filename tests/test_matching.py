@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from sectorscope.functions.text import domain_suffixes, email_domain
 from sectorscope.operators.matching import (
     keep_longest,
     match_domains,
@@ -106,3 +107,10 @@ def test_only_phrases_that_start_in_the_text_are_cut_from_it(spark):
     assert {(r["pos"], r["organization"]) for r in matches.collect()} == {(1, "York Ltd"), (1, "New Co"), (3, "New Co")}
     # A list of every run of words would be flattened.
     assert "flatten(" not in matches._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_domain_is_computed_once_for_all_its_suffixes(spark):
+    suffixes = domain_suffixes(email_domain("email"))
+    assert str(suffixes).count("split(") == 1
+    rows = spark.createDataFrame([("a@CS.x.edu.",), ("a@edu",), ("a",), (None,)], "email string").select(suffixes)
+    assert [r[0] for r in rows.collect()] == [["cs.x.edu", "x.edu", "edu"], ["edu"], None, None]
