@@ -3,12 +3,15 @@ company names, and fuzzy resolution of unmatched company texts to dictionary org
 
 None of these emits all pairs of a group.  Alias groups are connected components over the small
 graph of distinct company keys and email domains; spelling variants pair texts only through keys
-whose group size is bounded by the text length; fuzzy resolution joins only the rarest trigrams of
-each text to those of the dictionary phrases (exact prefix filtering), then scores the candidates.
+whose group size is bounded by the text length; fuzzy resolution compares slices of the texts with
+blocks of the dictionary, each pair of them in one task that gives one phrase per text.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -317,6 +320,10 @@ def squashed(text: Column) -> Column:
 # that still counts as the same organization.
 GRAM = 3
 MIN_SIMILARITY = 0.6
+# Texts and dictionary phrases that one task compares, about.
+SLICE_TEXTS = 5_000
+BLOCK_PHRASES = 20_000
+CLOSEST_SCHEMA = pa.schema({"text": pa.string(), "phrase": pa.string(), "similarity": pa.float64()})
 
 
 def char_grams(text: str | Column, n: int = GRAM) -> Column:
@@ -327,61 +334,65 @@ def char_grams(text: str | Column, n: int = GRAM) -> Column:
     )
 
 
-def _prefix(grams: DataFrame, key: str, size: str, alpha: float) -> DataFrame:
-    """The first grams of each set in the global order (rarest first): as many as prefix filtering
-    needs so that two sets reaching the overlap bound ``alpha * size`` share one of them.
+def closest_phrases(texts: pa.Table, phrases: pa.Table) -> pa.Table:
+    """Each text's most similar phrase, the smallest of equals, through the lists of phrases that hold a trigram.
 
-    ``grams`` holds ``key``, ``size``, ``gram`` and ``df`` (the gram's dictionary frequency).  The
-    bound is rounded down by a hair, so floating point can only make a prefix longer, never shorter.
+    Both tables hold the distinct trigrams of each text.  Texts that share none with any phrase are left out.
     """
-    keep = F.col(size) - F.ceil(F.lit(alpha) * F.col(size) - F.lit(1e-9)) + 1
-    order = Window.partitionBy(key).orderBy(F.col("df"), F.col("gram"))
-    return grams.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= keep).drop("_r")
+    if not texts.num_rows or not phrases.num_rows:
+        return pa.table({"text": [], "phrase": [], "similarity": []}, CLOSEST_SCHEMA)
+    phrases = phrases.sort_by("phrase").combine_chunks()
+    held = pc.list_flatten(phrases["grams"]).combine_chunks()
+    known = held.unique()
+    ids = pc.index_in(held, value_set=known).to_numpy(zero_copy_only=False)
+    sizes = pc.list_value_length(phrases["grams"]).to_numpy()
+    holders = np.split(np.repeat(np.arange(len(sizes)), sizes)[np.argsort(ids, kind="stable")], np.cumsum(np.bincount(ids))[:-1])
+
+    wanted = pc.fill_null(pc.index_in(pc.list_flatten(texts["grams"]), value_set=known), -1).to_numpy()
+    lengths = pc.list_value_length(texts["grams"]).to_numpy()
+    found, chosen, similarities = [], [], []
+    for i, grams in enumerate(np.split(wanted, np.cumsum(lengths)[:-1])):
+        lists = [holders[g] for g in grams.tolist() if g >= 0]
+        if lists:
+            similarity = 2.0 * np.bincount(np.concatenate(lists), minlength=len(sizes)) / (lengths[i] + sizes)
+            best = int(similarity.argmax())
+            found.append(i)
+            chosen.append(best)
+            similarities.append(similarity[best])
+    columns = [texts["text"].take(pa.array(found, pa.int64())), phrases["phrase"].take(pa.array(chosen, pa.int64())), similarities]
+    return pa.table(dict(zip(CLOSEST_SCHEMA.names, columns)), CLOSEST_SCHEMA)
 
 
 def fuzzy_resolve(texts: DataFrame, dictionary: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Closest dictionary phrase of each text by Dice similarity of character trigram sets.
 
     ``texts`` holds ``text`` (normalized) and any other columns to keep; ``dictionary`` is a
-    normalized dictionary (``phrase`` plus value columns).  The search is exact for every pair at
-    or above ``min_similarity`` and has no cross join: by prefix filtering, two trigram sets with
-    Dice similarity t or more share a trigram among the first |x| - ceil(t / (2 - t) * |x|) + 1 of
-    each set, trigrams ordered rarest first by their dictionary frequency.  So only prefix trigrams
-    are joined (rare ones, with short posting lists), and each candidate pair is then scored on its
-    whole sets.  One row per text whose best similarity is at least ``min_similarity``: the text's
-    columns, ``phrase``, the value columns and ``similarity``; ties go to the smaller phrase.
+    normalized dictionary (``phrase`` plus value columns).  The search is exact at any threshold.
+    Texts are cut into slices and phrases into blocks of bounded size; a task compares one slice
+    with one block and gives one phrase per text, so pairs of texts and phrases are never moved.
+    One row per text whose best similarity is at least ``min_similarity``: the text's columns,
+    ``phrase``, the value columns and ``similarity``; ties go to the smaller phrase.
     """
-    alpha = min_similarity / (2.0 - min_similarity)
     values = [c for c in dictionary.columns if c not in ("phrase", "n_tokens")]
-    # The dictionary side is small and used several times: materialized once, in the checkpoint folder.
     ensure_checkpoint_dir(dictionary.sparkSession)
-    phrases = (
-        dictionary.select("phrase").distinct().select("phrase", char_grams("phrase").alias("_pg")).checkpoint(eager=True)
-    )
-    phrase_grams = phrases.select("phrase", F.size("_pg").alias("n_phrase"), F.explode("_pg").alias("gram"))
-    frequency = phrase_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).checkpoint(eager=True)
-    phrase_prefix = (
-        _prefix(phrase_grams.join(frequency, "gram"), "phrase", "n_phrase", alpha).select("gram", "phrase")
-        .checkpoint(eager=True)
-    )
-
-    probe = texts.select("text").distinct().select("text", char_grams("text").alias("_g"))
-    text_grams = probe.select("text", F.size("_g").alias("n_text"), F.explode("_g").alias("gram")).join(
-        broadcast_if_small(frequency), "gram", "left"
-    ).withColumn("df", F.coalesce("df", F.lit(0)))
-    text_prefix = _prefix(text_grams, "text", "n_text", alpha).select("text", "gram")
-
-    candidates = text_prefix.join(broadcast_if_small(phrase_prefix), "gram").select("text", "phrase").distinct()
-    shared = F.size(F.array_intersect("_g", "_pg"))
-    scored = (
-        candidates.join(probe, "text")
-        .join(broadcast_if_small(phrases), "phrase")
-        .select("text", "phrase", (2.0 * shared / (F.size("_g") + F.size("_pg"))).alias("similarity"))
+    phrases = dictionary.select("phrase").where("phrase IS NOT NULL").distinct().checkpoint(eager=True)
+    probe = texts.select("text").where("text IS NOT NULL").distinct().checkpoint(eager=True)
+    blocks, slices = phrases.count() // BLOCK_PHRASES + 1, probe.count() // SLICE_TEXTS + 1
+
+    def dealt(side: DataFrame, key: str, own: str, parts: int, other: str, copies: int) -> DataFrame:
+        """Each row in one part of its own side, once for every part of the other."""
+        part, each = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        return side.select(key, part.alias(own), each.alias(other)).withColumn("grams", char_grams(key))
+
+    best = (
+        dealt(probe, "text", "slice", slices, "block", blocks).groupBy("slice", "block")
+        .cogroup(dealt(phrases, "phrase", "block", blocks, "slice", slices).groupBy("slice", "block"))
+        .applyInArrow(closest_phrases, "text string, phrase string, similarity double")
         .where(F.col("similarity") >= min_similarity)
-    )
-    best = scored.groupBy("text").agg(
-        F.min_by("phrase", F.struct(F.lit(0.0) - F.col("similarity"), F.col("phrase"))).alias("phrase"),
-        F.max("similarity").alias("similarity"),
+        .groupBy("text").agg(
+            F.min_by("phrase", F.struct(F.lit(0.0) - F.col("similarity"), F.col("phrase"))).alias("phrase"),
+            F.max("similarity").alias("similarity"),
+        )
     )
     entry = dictionary.groupBy("phrase").agg(F.min(F.struct(*values)).alias("_v"))
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.operators.components import connected_components
 from sectorscope.operators.matching import normalize_dictionary
+from sectorscope.plans import organizations
 from sectorscope.plans.organizations import (
     alias_groups,
     char_grams,
@@ -190,6 +191,31 @@ def test_fuzzy_resolution_equals_brute_force(spark, tiny, threshold):
     assert "qqqq" not in got
 
 
+def test_fuzzy_resolution_moves_one_row_per_text_and_block(spark, monkeypatch):
+    monkeypatch.setattr(organizations, "SLICE_TEXTS", 20)
+    monkeypatch.setattr(organizations, "BLOCK_PHRASES", 50)
+    # Made-up names that all share trigrams, so that every text resembles every phrase a little.
+    phrases = [f"institute of science {i * 7919 % 1000:03}" for i in range(100)]
+    texts = [f"institute of sciense {i * 7919 % 1000:03}" for i in range(0, 100, 2)]
+    dictionary = spark.createDataFrame([(p, p.upper()) for p in phrases], "phrase string, organization string")
+    compared = spark.sparkContext.accumulator(0)
+    one_block = organizations.closest_phrases
+
+    def counted(left, right):
+        out = one_block(left, right)
+        compared.add(out.num_rows)
+        return out
+
+    monkeypatch.setattr(organizations, "closest_phrases", counted)
+    found = fuzzy_resolve(spark.createDataFrame([(t,) for t in texts], "text string"), dictionary, 0.0).collect()
+    expected = {}
+    for t in texts:
+        a = trigram_set(t)
+        expected[t] = min((-2 * len(a & trigram_set(p)) / (len(a) + len(trigram_set(p))), p) for p in phrases)[1].upper()
+    assert {r["text"]: r["organization"] for r in found} == expected
+    assert compared.value == 3 * len(texts)
+
+
 def test_fuzzy_resolution_plan_has_no_cross_join(spark, tiny):
     orgs = normalize_dictionary(read_table(spark, tiny, "organizations"), values=["organization", "sector"])
     df = spark.createDataFrame([("univ of gozedyor",)], "text string")
