@@ -3,6 +3,7 @@
 import random
 import re
 
+from sectorscope.llm import ngram_join
 from sectorscope.llm.ngram_join import near_duplicate_groups, one_of_each
 
 
@@ -46,3 +47,12 @@ def test_empty_table_and_one_of_each(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "A b  c"), (3, None)], "doc_id long, text string")
     assert near_duplicate_groups(docs.limit(0)).collect() == []
     assert {r["doc_id"] for r in one_of_each(docs).collect()} == {1, 3}
+
+
+def test_only_ids_are_broadcast(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(ngram_join, "broadcast_if_small", lambda df: sent.append(df.dtypes) or df)
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(4)], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicate_groups(docs).collect()} == {0}
+    assert sent and all(len(columns) <= 2 and {kind for _, kind in columns} == {"bigint"} for columns in sent)
