@@ -56,3 +56,18 @@ def test_only_ids_are_broadcast(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(4)], "doc_id long, text string")
     assert {r["component_id"] for r in near_duplicate_groups(docs).collect()} == {0}
     assert sent and all(len(columns) <= 2 and {kind for _, kind in columns} == {"bigint"} for columns in sent)
+
+
+def test_a_shared_passage_makes_no_candidates(spark, monkeypatch):
+    """Made-up texts that share a passage and have no links, beside one linked pair."""
+    written = []
+    monkeypatch.setattr(ngram_join, "write_and_reload", lambda df, path: written.append((path, df.checkpoint())) or written[-1][1])
+    passage = [f"shared{i}" for i in range(40)]
+    texts = {i: passage + [f"own{i}x{j}" for j in range(260)] for i in range(150)}
+    texts[150] = texts[7][:-5] + ["other"]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == {
+        (i, len(words) - 4, 7 if i == 150 else i) for i, words in texts.items()
+    }
+    subsets = next(df for path, df in written if "/subsets-" in path)
+    assert subsets.select("class").distinct().count() < 10
